@@ -61,13 +61,16 @@ ANALYZED_COLUMNS = [
 class Sources:
     """The input tables of one data folder, read lazily with declared schemas."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, feed: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._feed = feed
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
+        if name == "book_reviews" and self._feed is not None:
+            return self._feed
         return read_table(self.spark, self.data_dir, name)
 
     def current_reviews(self) -> DataFrame:
@@ -150,9 +153,11 @@ class Enrichment:
     never reads a partly written table.  Otherwise every stage is rebuilt.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, job: str, resume: bool = False):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, job: str, resume: bool = False, feed: DataFrame | None = None
+    ):
         self.spark = spark
-        self.src = Sources(spark, data_dir)
+        self.src = Sources(spark, data_dir, feed)
         self.ws = Workspace(spark, job, data_dir)
         self.resume = resume
         self._cache: dict[str, DataFrame] = {}
