@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 from bookpulse.functions import lists, names, text
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row of ``df``.
-
-    An equi-join on a constant key against the broadcast single row.
-    """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "inner"
-    ).drop("_one")
-
-
 def parsed_lists(catalog: DataFrame, columns=("authors", "categories")) -> DataFrame:
     """One row per distinct (column, raw) with the parsed array."""
     stacked = None
@@ -105,13 +95,13 @@ def recovery_report(recovered: DataFrame, n: int = 10, key: str = "Title") -> Da
         F.min_by(F.struct("review_id", "authors", "authors_gabarito"), F.col("review_id")).alias("_ex")
     )
     examples = per_title.orderBy(key).limit(n)
-    total = recovered.agg(F.count(F.lit(1)).alias("recoverable_rows"))
-    return attach_one_row(examples, total).select(
+    total = recovered.agg(F.count(F.lit(1))).collect()[0][0]
+    return examples.select(
         key,
         F.col("_ex.review_id").alias("review_id"),
         F.col("_ex.authors").alias("authors"),
         F.col("_ex.authors_gabarito").alias("authors_gabarito"),
-        "recoverable_rows",
+        F.lit(total).cast("bigint").alias("recoverable_rows"),
     )
 
 
@@ -162,19 +152,24 @@ def mapping_accuracy(audit: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def coverage_counts(feed: DataFrame, clean: DataFrame, min_ratings: int = 30) -> DataFrame:
-    """Feed rows, distinct reviews, clean rows, known-reader rows, eligible rows."""
-    f = feed.agg(
-        F.count(F.lit(1)).alias("feed_rows"),
-        F.count_distinct("review_id").alias("reviews"),
-    )
-    known = F.col("User_id") != "Unknown"
-    c = clean.agg(
-        F.count(F.lit(1)).alias("clean_rows"),
-        F.count_if(known).alias("known_user_rows"),
-        F.count_if(known & (F.col("ratingsCount") >= min_ratings)).alias("eligible_rows"),
-    )
-    return attach_one_row(f, c).select(
-        *[F.col(x).cast("bigint") for x in ["feed_rows", "reviews", "clean_rows", "known_user_rows", "eligible_rows"]]
+    """Feed rows, distinct reviews, clean rows, known-reader rows, eligible rows.
+
+    Both inputs are stacked with a marker and counted in one aggregate.
+    """
+    stacked = feed.select(
+        F.lit(True).alias("_feed"),
+        "review_id",
+        F.lit(None).cast("string").alias("User_id"),
+        F.lit(None).cast("bigint").alias("ratingsCount"),
+    ).unionByName(clean.select(F.lit(False).alias("_feed"), "review_id", "User_id", "ratingsCount"))
+    is_feed = F.col("_feed")
+    known = ~is_feed & (F.col("User_id") != "Unknown")
+    return stacked.agg(
+        F.count_if(is_feed).cast("bigint").alias("feed_rows"),
+        F.count_distinct(F.when(is_feed, F.col("review_id"))).cast("bigint").alias("reviews"),
+        F.count_if(~is_feed).cast("bigint").alias("clean_rows"),
+        F.count_if(known).cast("bigint").alias("known_user_rows"),
+        F.count_if(known & (F.col("ratingsCount") >= min_ratings)).cast("bigint").alias("eligible_rows"),
     )
 
 

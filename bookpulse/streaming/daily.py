@@ -54,21 +54,17 @@ def day_counts(pairs: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFr
         (F.unix_date(F.col("day")).cast("bigint") + 1 + allowance_days) * 86400
     )
     on_time = F.col("arrival") <= deadline
-    latest = first.agg(F.max("arrival").alias("_seen"))
+    seen = first.agg(F.max("arrival")).collect()[0][0]
     counts = first.groupBy("day").agg(
         F.count_if(on_time).cast("bigint").alias("reviews"),
         F.count_if(~on_time).cast("bigint").alias("late_reviews"),
     )
-    final = deadline < F.col("_seen")
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(latest.withColumn("_one", F.lit(1))), "_one")
-        .select(
-            F.date_format("day", "yyyy-MM-dd").alias("day"),
-            "reviews",
-            "late_reviews",
-            final.alias("final"),
-        )
+    final = (deadline < F.lit(seen)) if seen is not None else F.lit(False)
+    return counts.select(
+        F.date_format("day", "yyyy-MM-dd").alias("day"),
+        "reviews",
+        "late_reviews",
+        final.alias("final"),
     )
 
 
