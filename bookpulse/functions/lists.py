@@ -8,6 +8,8 @@ one extracting one, so it runs inside whole-stage code generation.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookpulse.functions.columns import let
+
 # Raw values that mean "unknown" whatever their case (compared untrimmed).
 UNKNOWN_SPELLINGS = ["unknown", "nan", "none", "", "['unknown']", '["unknown"]']
 
@@ -40,14 +42,14 @@ def parse_list(raw: Column) -> Column:
       ``unknown`` in any case gives ``['unknown']``; ``[]`` gives ``[]``;
     * anything else (a bare name, trailing text, null) -> null.
     """
+    def choose(items: Column) -> Column:
+        single_unknown = (F.size(items) == 1) & (F.lower(F.get(items, 0)) == "unknown")
+        return F.when(single_unknown, F.array(F.lit("unknown"))).otherwise(items)
+
     items = F.transform(F.regexp_extract_all(raw, F.lit(_ITEM), 0), _unescape)
-    single_unknown = (F.size(items) == 1) & (F.lower(F.get(items, 0)) == "unknown")
     return (
         F.when(F.lower(raw).isin(UNKNOWN_SPELLINGS), F.array(F.lit("unknown")))
-        .when(
-            raw.rlike(LIST_PATTERN),
-            F.when(single_unknown, F.array(F.lit("unknown"))).otherwise(items),
-        )
+        .when(raw.rlike(LIST_PATTERN), let(items, choose))
         .otherwise(F.lit(None).cast("array<string>"))
     )
 

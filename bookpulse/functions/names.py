@@ -10,6 +10,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookpulse.functions.columns import let
+
 # Letters whose ASCII spelling takes more than one letter, or that have no
 # decomposition to a base letter (lower case; names are lower-cased first).
 MULTI_LETTER_FOLDS = {
@@ -85,17 +87,17 @@ def normalize_author(name: Column) -> Column:
     s = F.regexp_replace(s, r"(?d)\(.*?\)", "")
     s = F.regexp_replace(s, r"(?U)[^a-z" + _WS + r"\-]", "")
     s = F.replace(s, F.lit("-"), F.lit(" "))
+
+    def arrange(tokens: Column) -> Column:
+        initials = F.filter(tokens, lambda t: F.length(t) == 1)
+        others = F.filter(tokens, lambda t: F.length(t) > 1)
+        reordered = F.trim(F.concat(F.array_join(initials, ""), F.lit(" "), F.array_join(others, " ")))
+        return F.when((F.size(tokens) > 1) & F.exists(tokens, lambda t: F.length(t) == 1), reordered).otherwise(
+            F.array_join(tokens, " ")
+        )
+
     tokens = F.filter(F.split(s, r"(?U)[" + _WS + "]+"), lambda t: t != "")
-    initials = F.filter(tokens, lambda t: F.length(t) == 1)
-    others = F.filter(tokens, lambda t: F.length(t) > 1)
-    reordered = F.trim(
-        F.concat(F.array_join(initials, ""), F.lit(" "), F.array_join(others, " "))
-    )
-    return (
-        F.when(name.isNull(), F.lit(None).cast("string"))
-        .when((F.size(tokens) > 1) & (F.size(initials) > 0), reordered)
-        .otherwise(F.array_join(tokens, " "))
-    )
+    return F.when(name.isNull(), F.lit(None).cast("string")).otherwise(let(tokens, arrange))
 
 
 def normalize_author_list(arr: Column) -> Column:

@@ -22,6 +22,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookpulse.functions.columns import let
+
 # Constants of the VADER method.
 BOOSTER_STEP = 0.293
 DISTANCE_SCALES = [1.0, 0.95, 0.9]
@@ -84,23 +86,22 @@ def compound_score(clean_summary: Column, lexicon: Iterable) -> Column:
     kind_map = _string_map(kinds)
     valence_map = _double_map(valences)
 
-    tokens = scoring_tokens(clean_summary)
-    token_kinds = F.transform(tokens, lambda t: F.try_element_at(kind_map, t))
-    start = F.transform(
-        tokens,
-        lambda t: F.when(
-            F.try_element_at(kind_map, t) == "word", F.try_element_at(valence_map, t)
-        ),
-    )
+    def score_tokens(tokens: Column) -> Column:
+        def score_kinds(token_kinds: Column) -> Column:
+            start = F.transform(
+                tokens,
+                lambda t: F.when(F.try_element_at(kind_map, t) == "word", F.try_element_at(valence_map, t)),
+            )
 
-    def scored(v: Column, i: Column) -> Column:
-        def kind_at(d: int) -> Column:
-            return F.when(i >= d, F.try_element_at(token_kinds, i - F.lit(d - 1)))
+            def scored(v: Column, i: Column) -> Column:
+                def kind_at(d: int) -> Column:
+                    return F.when(i >= d, F.try_element_at(token_kinds, i - F.lit(d - 1)))
 
-        return adjust_valence(v, kind_at)
+                return adjust_valence(v, kind_at)
 
-    adjusted = F.transform(start, scored)
-    total = F.aggregate(
-        adjusted, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0))
-    )
-    return compound_from_sum(total)
+            adjusted = F.transform(start, scored)
+            return F.aggregate(adjusted, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
+
+        return let(F.transform(tokens, lambda t: F.try_element_at(kind_map, t)), score_kinds)
+
+    return compound_from_sum(let(scoring_tokens(clean_summary), score_tokens))

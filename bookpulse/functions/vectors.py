@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookpulse.functions.columns import let
+
 
 def _as_double(x: Column) -> Column:
     return x.cast("double")
@@ -30,15 +32,21 @@ def norm(a: Column) -> Column:
     return F.sqrt(squared_norm(a))
 
 
-def unit(a: Column, norm_col: Column | None = None) -> Column:
-    """Vector divided by its norm, as ``array<float>``; zero stays zero."""
+def unit(a: Column, norm_col: Column | None = None, precision: str = "float") -> Column:
+    """Vector divided by its norm; zero stays zero.
+
+    Stored vectors are ``array<float>``; ``precision="double"`` keeps the
+    quotient in double, for query vectors used in further arithmetic.
+    """
     n = norm(a) if norm_col is None else norm_col
-    return F.when(a.isNull(), F.lit(None)).otherwise(
-        F.transform(
+
+    def scale(n_once: Column) -> Column:
+        return F.transform(
             a,
-            lambda x: F.when(n == 0, _as_double(x)).otherwise(_as_double(x) / n).cast("float"),
+            lambda x: F.when(n_once == 0, _as_double(x)).otherwise(_as_double(x) / n_once).cast(precision),
         )
-    )
+
+    return F.when(a.isNull(), F.lit(None)).otherwise(let(n, scale))
 
 
 def squared_distance(a: Column, b: Column) -> Column:

@@ -22,7 +22,7 @@ def is_test(review_id: F.Column) -> F.Column:
     return F.pmod(review_id, F.lit(TEST_MODULUS)) == 0
 
 
-def rating_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
+def rating_pipeline(num_features: int = 1 << 16, reg: float = 0.02) -> Pipeline:
     """Unigrams and bigrams -> hashed TF-IDF -> logistic regression."""
     tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=" ", toLowercase=False)
     bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
@@ -32,7 +32,7 @@ def rating_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeline:
     idf2 = IDF(inputCol="_tf2", outputCol="_idf2", minDocFreq=2)
     features = VectorAssembler(inputCols=["_idf1", "_idf2"], outputCol="_features")
     lr = LogisticRegression(
-        featuresCol="_features", labelCol="_label", maxIter=100, regParam=reg, elasticNetParam=0.0
+        featuresCol="_features", labelCol="_label", maxIter=50, regParam=reg, elasticNetParam=0.0
     )
     return Pipeline(stages=[tokens, bigrams, tf1, tf2, idf1, idf2, features, lr])
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.functions import lists, names, text
+from bookpulse.functions.columns import let
 from bookpulse.sources.tables import fits
 
 # Text columns that get the word 'Unknown' in place of null.
@@ -37,18 +38,20 @@ def prepare_catalog(catalog: DataFrame) -> DataFrame:
     ``authors_list``/``categories_list`` are the unfilled parses;
     ``clean_authors_list`` normalizes every author name.
     """
-    authors = lists.parse_list(F.col("authors"))
-    return catalog.select(
+    parsed = catalog.select(
         "Title",
         "description",
         "publisher",
         "publishedDate",
         "authors",
         "categories",
-        authors.alias("authors_list"),
-        names.normalize_author_list(authors).alias("clean_authors_list"),
+        lists.parse_list(F.col("authors")).alias("authors_list"),
         lists.parse_list(F.col("categories")).alias("categories_list"),
     )
+    return parsed.withColumn(
+        "clean_authors_list",
+        let(F.col("authors_list"), names.normalize_author_list),
+    )
 
 
 def join_catalog(reviews: DataFrame, catalog: DataFrame, on: str = "Title") -> DataFrame:

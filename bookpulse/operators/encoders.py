@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.functions import text, vectors
+from bookpulse.functions.columns import let
 from bookpulse.functions.lists import parse_list
 
 Encoder = Callable[[Column], Column]
@@ -38,13 +39,15 @@ def hashing_encoder(dim: int = 32, seed: int = 42) -> Encoder:
         def sign(t: Column) -> Column:
             return F.when(F.pmod(F.xxhash64(F.lit(seed + 1), t), F.lit(2)) == 0, 1.0).otherwise(-1.0)
 
-        raw = F.transform(
-            F.sequence(F.lit(0), F.lit(dim - 1)),
-            lambda i: F.aggregate(
-                F.filter(tokens, lambda t: bucket(t) == i), F.lit(0.0), lambda acc, t: acc + sign(t)
-            ),
-        )
-        return vectors.unit(raw)
+        def hashed(toks: Column) -> Column:
+            return F.transform(
+                F.sequence(F.lit(0), F.lit(dim - 1)),
+                lambda i: F.aggregate(
+                    F.filter(toks, lambda t: bucket(t) == i), F.lit(0.0), lambda acc, t: acc + sign(t)
+                ),
+            )
+
+        return vectors.unit(let(tokens, hashed))
 
     return encode
 

@@ -8,9 +8,9 @@ updated by difference, the anchors re-chosen and the vocabulary re-mapped
 Finally only authors and genres touched by changed rows are re-aggregated;
 every other mart row is kept as it was.  The result equals a full rebuild.
 
-The state of one refresh lives in a version folder; a small pointer table is
-written last, so a stopped refresh leaves the previous version current and a
-rerun redoes the same refresh.
+The state of one refresh lives in a version folder; its entry in a commit
+log is written last, so a stopped refresh leaves the previous version
+current and a rerun redoes the same refresh.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bookpulse.operators import cleaning, metrics, scoring, taxonomy
 from bookpulse.plans.pipeline import ANCHORS, MAPPED_COLUMNS, THRESHOLD, Enrichment, Sources, marts_stage
 from bookpulse.sources import feed
-from bookpulse.sources.tables import Workspace, is_complete, write_table
+from bookpulse.sources.tables import CommitLog, Workspace, write_table
 
 STATE_TABLES = ["current", "clean", "term_counts", "mapping", "scored", "author_metrics", "genre_metrics"]
 
@@ -35,13 +35,12 @@ class MartState:
         self.spark = spark
         self.folder = folder
 
-    def _pointer(self) -> str:
-        return os.path.join(self.folder, "_current")
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, os.path.join(self.folder, "commits"))
 
     def version(self) -> int | None:
-        if not is_complete(self.spark, self._pointer()):
-            return None
-        return self.spark.read.parquet(self._pointer()).collect()[0]["version"]
+        last = self._log().last()
+        return None if last is None else int(last["version"])
 
     def path(self, version: int, name: str) -> str:
         return os.path.join(self.folder, f"v{version:09d}", name)
@@ -54,7 +53,7 @@ class MartState:
         for name in STATE_TABLES:
             write_table(tables[name], self.path(version, name))
             out[name] = self.spark.read.parquet(self.path(version, name))
-        write_table(self.spark.createDataFrame([(version,)], "version bigint"), self._pointer())
+        self._log().append(version, self.spark.createDataFrame([(True,)], "committed boolean"))
         return out
 
 

@@ -248,7 +248,7 @@ def search_ip(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Enrichment(spark, data_dir, "search_ip")
     table = run.persist(neighbours.eligible_unit_vectors(run.clean(), run.src.review_vectors), "review_vectors_unit")
     queries = run.src.aspect_prompts.select(
-        F.col("aspect").alias("query_id"), vectors.unit(F.col("text_embedding")).alias("q")
+        F.col("aspect").alias("query_id"), vectors.unit(F.col("text_embedding"), precision="double").alias("q")
     )
     return neighbours.search_ip(table, queries, k=10).select(
         F.col("query_id").alias("aspect"), "rank", "review_id", "score"

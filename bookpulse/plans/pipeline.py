@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.operators import cleaning, interview, metrics, scoring, taxonomy
 from bookpulse.sources import feed
-from bookpulse.sources.tables import Workspace, is_complete, read_table, write_table
+from bookpulse.sources.tables import Workspace, input_fingerprint, is_complete, read_table, write_complete
 
 ANCHORS = 50
 THRESHOLD = 0.30
@@ -158,7 +158,9 @@ class Enrichment:
     ):
         self.spark = spark
         self.src = Sources(spark, data_dir, feed)
-        self.ws = Workspace(spark, job, data_dir)
+        # resumed stages are only reused for the same input files
+        version = input_fingerprint(spark, data_dir) if resume else ""
+        self.ws = Workspace(spark, job, data_dir, version=version)
         self.resume = resume
         self._cache: dict[str, DataFrame] = {}
 
@@ -167,7 +169,7 @@ class Enrichment:
             return self._cache[name]
         path = self.ws.table(name)
         if not (self.resume and is_complete(self.spark, path)):
-            write_table(build(), path)
+            write_complete(self.spark, build(), path)
         df = self.spark.read.parquet(path)
         self._cache[name] = df
         return df

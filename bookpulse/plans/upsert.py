@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.sources.feed import load_day, merge_latest
-from bookpulse.sources.tables import is_complete, write_table
+from bookpulse.sources.tables import CommitLog, write_table
 
 UPSERT_COLUMNS = ["review_id", "Id", "Title", "User_id", "score", "summary", "text", "loaded_at"]
 
@@ -35,16 +35,12 @@ class DailyUpsert:
         self.path = path
         self.days_per_commit = days_per_commit
 
-    def _log_path(self) -> str:
-        return os.path.join(self.path, "_commits")
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, os.path.join(self.path, "commits"))
 
     def committed(self) -> list[tuple[int, object]]:
         """(version, last day) of every committed merge, in order."""
-        log = self._log_path()
-        if not is_complete(self.spark, log):
-            return []
-        rows = self.spark.read.parquet(log).orderBy("version").collect()
-        return [(r["version"], r["last_day"]) for r in rows]
+        return [(int(r["version"]), r["last_day"]) for r in self._log().entries()]
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"v{version:06d}")
@@ -55,10 +51,8 @@ class DailyUpsert:
             return None
         return self.spark.read.parquet(self._version_path(log[-1][0]))
 
-    def _commit(self, version: int, last_day, history: list) -> None:
-        entries = history + [(version, last_day)]
-        df = self.spark.createDataFrame(entries, "version int, last_day date")
-        write_table(df, self._log_path())
+    def _commit(self, version: int, last_day) -> None:
+        self._log().append(version, self.spark.createDataFrame([(last_day,)], "last_day date"))
 
     def run(self, feed: DataFrame) -> DataFrame:
         """Apply every pending daily batch of ``feed``; returns the table."""
@@ -77,8 +71,7 @@ class DailyUpsert:
             merged = merge_latest(target, batch.drop("_day"), UPSERT_COLUMNS)
             version += 1
             write_table(merged, self._version_path(version))
-            self._commit(version, group[-1], history)
-            history = history + [(version, group[-1])]
+            self._commit(version, group[-1])
             target = self.spark.read.parquet(self._version_path(version))
         if target is None:
             empty = merge_latest(None, staged.drop("_day").limit(0), UPSERT_COLUMNS)

@@ -12,7 +12,9 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.sources.schemas import SCHEMAS
@@ -76,12 +78,60 @@ def write_table(df: DataFrame, path: str, compression: str = "zstd") -> None:
     df.write.mode("overwrite").option("compression", compression).parquet(path)
 
 
+def _marker(path: str) -> str:
+    return path.rstrip("/") + ".state"
+
+
+def _set_marker(spark: SparkSession, path: str, done: bool) -> None:
+    write_table(spark.createDataFrame([(done,)], "done boolean"), _marker(path))
+
+
+def write_complete(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write a table between two marker writes, so a reader can tell a
+    finished table from one a stopped run left half written."""
+    _set_marker(spark, path, False)
+    write_table(df, path)
+    _set_marker(spark, path, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    """True when ``path`` was written by :func:`write_complete` to the end."""
+    try:
+        rows = spark.read.parquet(_marker(path)).collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        raise
+    return bool(rows) and bool(rows[0]["done"])
+
+
+class CommitLog:
+    """Append-only log of committed versions, one folder per entry.
+
+    An entry becomes visible only when its write commits, and entries are
+    never rewritten, so a stop at any point leaves the log consistent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def append(self, version: int, entry: DataFrame) -> None:
+        write_table(entry, os.path.join(self.path, f"version={version}"))
+
+    def entries(self) -> list:
+        """Committed entries in version order (empty when none)."""
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return []
+            raise
+        return df.orderBy("version").collect()
+
+    def last(self):
+        entries = self.entries()
+        return entries[-1] if entries else None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -99,15 +149,18 @@ def shared_root(spark: SparkSession) -> str:
 class Workspace:
     """Where one job keeps its tables.
 
-    ``stable`` folders are derived from the job name and the input folder, so
-    rerunning a job replaces its tables.  ``scratch`` folders are unique to one
-    run and hold intermediate results used to cut long lineage.
+    Table folders are derived from the job name and the input folder (and an
+    optional version), so rerunning a job replaces its tables.  Scratch
+    folders are unique to one run and hold intermediate results used to cut
+    long lineage.
     """
 
-    def __init__(self, spark: SparkSession, job: str, data_dir: str, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, job: str, data_dir: str, root: str | None = None, version: str = ""
+    ):
         self.spark = spark
         self.root = root or shared_root(spark)
-        digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{version}".encode()).hexdigest()[:12]
         self.base = os.path.join(self.root, "bookpulse", digest, job)
         self.run = uuid.uuid4().hex[:12]
 
@@ -130,6 +183,23 @@ class Workspace:
         return self.spark.read.parquet(path)
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the Parquet files under ``data_dir`` (paths, sizes, times).
+
+    File contents are not read; the per-file hashes are combined in one
+    aggregate, so only a single row reaches the driver.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(data_dir)
+        .select(F.xxhash64("path", "modificationTime", "length").alias("h"))
+    )
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x")).collect()[0]
+    return f"{row['n']}-{row['x']}"
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     """Collect a small reference table, refusing one over ``limit`` rows.
 

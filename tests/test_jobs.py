@@ -132,3 +132,18 @@ def test_plans_have_no_cartesian_product(spark, sf001):
 def test_scans_are_pruned(spark, sf001):
     plan = plan_text(jobs.rating_label(spark, sf001))
     assert "ReadSchema: struct<review_id:bigint,score:double,loaded_at:timestamp>" in plan
+
+
+def _folders(data_root):
+    names = ["sf0.001", "sf0.01", "odd"]
+    return [os.path.join(data_root, n) for n in names if os.path.isdir(os.path.join(data_root, n))]
+
+
+def test_marts_match_brute_force(spark, data_root):
+    import brute_force
+
+    for folder in _folders(data_root):
+        authors = [tuple(r) for r in jobs.author_metrics(spark, folder).collect()]
+        assert mismatches(authors, brute_force.author_metrics(folder)) == [], folder
+        genres = [tuple(r) for r in jobs.genre_metrics(spark, folder).collect()]
+        assert mismatches(genres, brute_force.genre_metrics(folder)) == [], folder
