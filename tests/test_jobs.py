@@ -147,3 +147,21 @@ def test_marts_match_brute_force(spark, data_root):
         assert mismatches(authors, brute_force.author_metrics(folder)) == [], folder
         genres = [tuple(r) for r in jobs.genre_metrics(spark, folder).collect()]
         assert mismatches(genres, brute_force.genre_metrics(folder)) == [], folder
+
+
+def test_row_rules_match_brute_force(spark, data_root):
+    import brute_force
+
+    for folder in _folders(data_root):
+        want = brute_force.row_rules(folder)
+        parsed = {(r.column, r.raw): r.parsed for r in jobs.parse_list_column(spark, folder).collect()}
+        assert parsed == want["parsed"], folder
+        names = {r.name: r.clean_name for r in jobs.normalize_authors(spark, folder).collect()}
+        assert {n: names[n] for n in want["names"]} == want["names"], folder
+        texts = {r.review_id: (r.clean_text, r.clean_summary) for r in jobs.clean_text(spark, folder).collect()}
+        assert texts == want["texts"], folder
+        comp = {r.review_id: r.compound for r in jobs.sentiment_compound(spark, folder).collect()}
+        assert comp.keys() == want["sentiments"].keys()
+        assert all(abs(comp[k] - v) < 1e-9 for k, v in want["sentiments"].items()), folder
+        terms = {r.raw: r.term for r in jobs.clean_category_terms(spark, folder).collect()}
+        assert terms == want["terms"], folder
