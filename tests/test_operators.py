@@ -224,3 +224,22 @@ def test_stop_words_inline_and_join_agree(spark, inline, monkeypatch):
     stops = spark.createDataFrame([("the",), ("is",), ("a",)], "word string")
     got = {r.review_id: (r.clean_text, r.clean_summary) for r in cleaning.clean_text_columns(reviews, stops).collect()}
     assert got == {1: ("plot not good", "bad end"), 2: (None, ""), 3: ("", "x")}
+
+
+def test_read_csv_lenient(spark, tmp_path):
+    from bookpulse.sources.schemas import BOOK_REVIEWS
+    from bookpulse.sources.tables import read_csv_lenient
+
+    # made-up rows for the test: columns out of order, a quoted multi-line
+    # cell with doubled quotes, and a score that is not a number
+    path = tmp_path / "reviews.csv"
+    path.write_text(
+        "text,score,review_id,Title\n"
+        '"Line one\nline ""two""",4.0,1,A\n'
+        "plain,not-a-number,2,B\n"
+    )
+    df = read_csv_lenient(spark, str(path), BOOK_REVIEWS)
+    assert df.columns == ["review_id", "Title", "score", "text"]
+    rows = {r.review_id: r for r in df.collect()}
+    assert rows[1].text == 'Line one\nline "two"' and rows[1].score == 4.0
+    assert rows[2].score is None and rows[2].Title == "B"
