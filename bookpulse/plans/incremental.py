@@ -29,7 +29,11 @@ STATE_TABLES = ["current", "clean", "term_counts", "mapping", "scored", "author_
 
 
 class MartState:
-    """Versioned tables of one incremental mart pipeline."""
+    """Versioned tables of one incremental mart pipeline.
+
+    A commit records where each state table of the version lives; tables are
+    never copied, so a refresh writes only what it recomputed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,32 +46,26 @@ class MartState:
         last = self._log().last()
         return None if last is None else int(last["version"])
 
-    def path(self, version: int, name: str) -> str:
-        return os.path.join(self.folder, f"v{version:09d}", name)
-
     def tables(self, version: int) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(self.path(version, n)) for n in STATE_TABLES}
+        entry = [r for r in self._log().entries() if int(r["version"]) == version][0]
+        return {n: self.spark.read.parquet(entry[n]) for n in STATE_TABLES}
 
-    def commit(self, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        out = {}
-        for name in STATE_TABLES:
-            write_table(tables[name], self.path(version, name))
-            out[name] = self.spark.read.parquet(self.path(version, name))
-        self._log().append(version, self.spark.createDataFrame([(True,)], "committed boolean"))
-        return out
+    def commit(self, version: int, paths: dict[str, str]) -> dict[str, DataFrame]:
+        row = self.spark.createDataFrame([tuple(paths[n] for n in STATE_TABLES)], ", ".join(f"{n} string" for n in STATE_TABLES))
+        self._log().append(version, row)
+        return self.tables(version)
 
 
-def _initial_tables(run: Enrichment) -> dict[str, DataFrame]:
-    fold = run.genres()
+def _initial_paths(run: Enrichment, write) -> dict[str, str]:
     marts = marts_stage(run.analyzed())
     return {
-        "current": run.current(),
-        "clean": run.clean(),
-        "term_counts": fold.counts,
-        "mapping": fold.mapping,
-        "scored": run.analyzed(),
-        "author_metrics": marts.authors,
-        "genre_metrics": marts.genres,
+        "current": run.ws.table("current_reviews"),
+        "clean": run.ws.table("clean_reviews"),
+        "term_counts": run.ws.table("term_counts"),
+        "mapping": run.ws.table("genre_mapping"),
+        "scored": run.ws.table("scored_reviews"),
+        "author_metrics": write(marts.authors, "author_metrics"),
+        "genre_metrics": write(marts.genres, "genre_metrics"),
     }
 
 
@@ -193,21 +191,27 @@ def refresh_marts(
     current_version = state.version()
     if current_version is not None and version <= current_version:
         return state.tables(current_version)
-    run_dir = os.path.join(folder, f"_work_v{version:09d}")
+    run_dir = os.path.join(folder, f"v{version:09d}")
+    written: dict[str, str] = {}
 
-    def scratch(df: DataFrame, name: str) -> DataFrame:
+    def write(df: DataFrame, name: str) -> str:
         path = os.path.join(run_dir, name)
         write_table(df, path)
-        return spark.read.parquet(path)
+        written[name] = path
+        return path
+
+    def scratch(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write(df, name))
 
     deliveries = scratch(deliveries, "deliveries")
     if current_version is None:
         run = Enrichment(spark, data_dir, "refresh_base", feed=deliveries)
         run.ws.base = run_dir
-        return state.commit(version, _initial_tables(run))
+        return state.commit(version, _initial_paths(run, write))
     src = Sources(spark, data_dir)
     new = refresh(spark, src, state.tables(current_version), deliveries, scratch)
-    return state.commit(version, new)
+    paths = {n: written[n] if n in written else write(new[n], n) for n in STATE_TABLES}
+    return state.commit(version, paths)
 
 
 def default_cutoff(feed_rows: DataFrame):
