@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from bookpulse.operators import cleaning, metrics, scoring, taxonomy
 from bookpulse.plans.pipeline import ANCHORS, MAPPED_COLUMNS, THRESHOLD, Enrichment, Sources, marts_stage
 from bookpulse.sources import feed
-from bookpulse.sources.tables import CommitLog, Workspace, write_table
+from bookpulse.sources.tables import CommitLog, Workspace, input_fingerprint, write_table
 
 STATE_TABLES = ["current", "clean", "term_counts", "mapping", "scored", "author_metrics", "genre_metrics"]
+# Layout of the state folders; part of the workspace key so that state
+# written in another layout is never read.
+STATE_LAYOUT = "mart-state-2"
 
 
 class MartState:
@@ -225,7 +228,9 @@ def refresh_job(spark: SparkSession, data_dir: str, cutoff_micros: int | None =
     The refresh reads only deliveries with loaded_at after the cutoff.
     """
     src = Sources(spark, data_dir)
-    ws = Workspace(spark, "refresh_marts_incremental", data_dir)
+    # a committed refresh is reused only for the same input files
+    version = f"{STATE_LAYOUT}|{input_fingerprint(spark, data_dir)}"
+    ws = Workspace(spark, "refresh_marts_incremental", data_dir, version=version)
     cutoff = default_cutoff(src.book_reviews) if cutoff_micros is None else cutoff_micros
     cut = F.timestamp_micros(F.lit(cutoff))
     folder = os.path.join(ws.base, f"cutoff={cutoff}")
