@@ -5,6 +5,7 @@ import shutil
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookpulse.operators import scoring
@@ -165,3 +166,25 @@ def test_row_rules_match_brute_force(spark, data_root):
         assert all(abs(comp[k] - v) < 1e-9 for k, v in want["sentiments"].items()), folder
         terms = {r.raw: r.term for r in jobs.clean_category_terms(spark, folder).collect()}
         assert terms == want["terms"], folder
+
+
+def test_length_quantiles_within_rank_window(spark, sf01):
+    got = {r.categories_clean: (r.p50, r.p90, r.p99) for r in jobs.approx_text_length_quantiles(spark, sf01).collect()}
+    analyzed = jobs.analyze_reviews(spark, sf01).select("review_id", "categories_clean").distinct()
+    texts = spark.read.parquet(table_path(sf01, "book_reviews"))
+    current = texts.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("review_id").orderBy(F.col("loaded_at").desc()))
+    ).filter("_n = 1")
+    lengths = (
+        analyzed.join(current.filter(F.col("text").isNotNull()).select("review_id", F.length("text").alias("n")), "review_id")
+        .groupBy("categories_clean")
+        .agg(F.sort_array(F.collect_list("n")).alias("ns"))
+        .collect()
+    )
+    assert {r.categories_clean for r in lengths} == set(got)
+    for r in lengths:
+        n = len(r.ns)
+        for q, value in zip((0.5, 0.9, 0.99), got[r.categories_clean]):
+            target = int(np.ceil(q * n))
+            positions = [i + 1 for i, v in enumerate(r.ns) if v == value]
+            assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
