@@ -188,3 +188,18 @@ def test_length_quantiles_within_rank_window(spark, sf01):
             target = int(np.ceil(q * n))
             positions = [i + 1 for i, v in enumerate(r.ns) if v == value]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+
+
+def test_upsert_is_latest_version_and_replay_safe(spark, sf001):
+    import brute_force
+
+    feed = brute_force.read(sf001, "book_reviews")
+    latest = brute_force.current_reviews(sf001).set_index("review_id")
+    versions = feed.groupby("review_id")["loaded_at"].nunique()
+    for _ in range(2):  # the second run replays every committed day
+        got = {r.review_id: (r.score, r.loaded_at, r.versions) for r in jobs.upsert_reviews(spark, sf001).collect()}
+        assert set(got) == set(latest.index)
+        for rid, (score, loaded_at, n) in got.items():
+            want_score = latest.loc[rid, "score"]
+            assert (score is None and np.isnan(want_score)) or score == want_score
+            assert n == versions[rid]
