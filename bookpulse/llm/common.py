@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.sources.tables import shared_root, table_path, write_table
@@ -69,3 +69,21 @@ class RunFolder:
                 path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, name))
                 path.getFileSystem(conf).delete(path, True)
                 self._made.discard(name)
+
+
+def save_ranked(df: DataFrame, by: list[str], order: list[str], run: RunFolder, name: str) -> DataFrame:
+    """``df`` written in order, with ``rank`` from 0 within each group of ``by``.
+
+    The rows are range-partitioned by ``by`` and ``order``; a row's rank is its
+    place in its partition plus what earlier partitions hold of its group, so
+    a group of any size is ranked by many tasks.
+    """
+    row = F.monotonically_increasing_id()
+    placed = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order).withColumn("_at", row)
+    placed = run.save(placed, name)
+    part = F.shiftright("_at", 33)
+    held = placed.groupBy(*by, part.alias("_part")).agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy(*by).orderBy("_part")) - F.col("_n")
+    starts = held.select(*by, "_part", (before - F.col("_first")).alias("_shift"))
+    ranked = placed.withColumn("_part", part).join(starts, [*by, "_part"])
+    return ranked.withColumn("rank", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")

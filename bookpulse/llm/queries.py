@@ -9,8 +9,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from bookpulse.llm import exact_dedup, language_id, mixing, packing, simhash
+from pyspark.sql import functions as F
+
+from bookpulse.llm import (
+    curve_neighbours,
+    exact_dedup,
+    language_id,
+    mixing,
+    ngram_model,
+    packing,
+    page_text,
+    repeated_passages,
+    secret_scan,
+    simhash,
+)
 from bookpulse.llm.common import RunFolder, fold, read
 
 #: Tokens in a packed sequence.
@@ -50,3 +62,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     filters = language_id.learn_filters(docs.where(~held_out))
     found = language_id.identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), filters)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, found by patterns and by how random a string looks."""
+    docs = read(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train_ratios(docs))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return curve_neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), RunFolder(spark, "neighbours"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read(spark, data_dir, "pages"), RunFolder(spark, "page-text"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when passages of 200 bytes that occur again are removed."""
+    return repeated_passages.remove_repeated(read(spark, data_dir, "documents"), RunFolder(spark, "passages"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of all documents; a seventh of them is held out from training."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", fold(docs["doc_id"], 7) == 2)
+    model = ngram_model.train(docs.where("NOT held_out"), RunFolder(spark, "language-model"))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "lm.n_tokens",
+        "lm.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "lm.base_score",
+        "lm.score",
+        F.pow(F.lit(10.0), -F.col("lm.score") / F.col("lm.n_tokens")).alias("perplexity"),
+    )
