@@ -27,6 +27,9 @@ _hash = partial(xxhash.xxh64_intdigest, seed=0)
 END = np.array([_hash(b"\n")], np.uint64)
 #: Characters of training text for each shard of the model.
 SHARD_CHARACTERS = 32_000_000
+#: Characters that a task counts or scores at a time.
+COUNTED_CHARACTERS = 16_000_000
+SCORED_CHARACTERS = 4_000_000
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -181,6 +184,13 @@ class BigramModel:
         return np.minimum(found, self.shards - 1)
 
 
+def _portions(texts: pd.Series, characters: int):
+    """Slices of a batch with about so many characters, which bounds the arrays made from them."""
+    part = texts.str.len().fillna(0).cumsum() // characters
+    for _, portion in texts.groupby(part.to_numpy(), sort=False):
+        yield portion
+
+
 def _texts_together(texts: pd.Series):
     """Word keys of many texts in one array, and where each text ends."""
     keys = [word_keys(t) for t in texts]
@@ -204,8 +214,9 @@ def train(texts: DataFrame, run: RunFolder) -> BigramModel:
 
     def count_words(batches):
         for batch in batches:
-            keys, counts = np.unique(_texts_together(batch["text"])[0], return_counts=True)
-            yield _dealt(model.shard_of_key(keys), keys, counts)
+            for texts in _portions(batch["text"], COUNTED_CHARACTERS):
+                keys, counts = np.unique(_texts_together(texts)[0], return_counts=True)
+                yield _dealt(model.shard_of_key(keys), keys, counts)
 
     def store_words(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         keys, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
@@ -225,9 +236,10 @@ def train(texts: DataFrame, run: RunFolder) -> BigramModel:
 
     def count_pairs(batches):
         for batch in batches:
-            keys, ends = _texts_together(batch["text"])
-            pairs, counts = np.unique(model.pairs(model.word_ids(keys)[0], ends), return_counts=True)
-            yield _dealt(model.shard_of_pair(pairs), pairs, counts)
+            for texts in _portions(batch["text"], COUNTED_CHARACTERS):
+                keys, ends = _texts_together(texts)
+                pairs, counts = np.unique(model.pairs(model.word_ids(keys)[0], ends), return_counts=True)
+                yield _dealt(model.shard_of_pair(pairs), pairs, counts)
 
     def store_pairs(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         pairs, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
@@ -276,6 +288,9 @@ def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([score_portion(t) for t in _portions(texts, SCORED_CHARACTERS)], ignore_index=True)
+
+    def score_portion(texts: pd.Series) -> pd.DataFrame:
         keys, ends = _texts_together(texts)
         starts = np.append(0, ends[:-1] + 1)
         if model.tokens:
