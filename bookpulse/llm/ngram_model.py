@@ -26,10 +26,12 @@ _hash = partial(xxhash.xxh64_intdigest, seed=0)
 #: No word holds white space, so this never meets one.
 END = np.array([_hash(b"\n")], np.uint64)
 #: Characters of training text for each shard of the model.
-SHARD_CHARACTERS = 32_000_000
+SHARD_CHARACTERS = 16_000_000
 #: Characters that a task counts or scores at a time.
 COUNTED_CHARACTERS = 16_000_000
 SCORED_CHARACTERS = 4_000_000
+#: Word pairs from which facts about words are gathered at a time.
+PAIRS_TOGETHER = 500_000
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -245,14 +247,21 @@ def train(texts: DataFrame, run: RunFolder) -> BigramModel:
         pairs, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
         save_array(folder, f"pairs-{key[0]}", pairs)
         save_array(folder, f"pair-counts-{key[0]}", counts.astype(np.uint32))
+        rows = [pd.DataFrame({"shard": [], "data": []})]
+        for at in range(0, len(pairs), PAIRS_TOGETHER):
+            rows.append(facts_of(pairs[at : at + PAIRS_TOGETHER], counts[at : at + PAIRS_TOGETHER]))
+        out = pd.concat(rows, ignore_index=True)
+        out["n"] = [_count_row(counts)] + [[0, 0, 0, 0]] * (len(out) - 1)
+        return out
+
+    def facts_of(pairs: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        """What these pairs add to the facts about their first and second words."""
         base, one = np.uint64(model.words + 2), np.ones(len(pairs), np.uint64)
         none = np.zeros_like(one)
         before = np.stack([pairs // base, counts, counts == 1, counts == 2, counts > 2, none]).astype(np.uint64)
         after = np.stack([pairs % base, none, none, none, none, one])
         words, facts = summed([before, after])
-        out = _dealt(model.shard_of_id(words), words, *facts)
-        out["n"] = [_count_row(counts)] + [[0, 0, 0, 0]] * (len(out) - 1)
-        return out
+        return _dealt(model.shard_of_id(words), words, *facts)
 
     def store_facts(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         words, facts = summed([unpack_columns(d, 6) for d in parts["data"]])
