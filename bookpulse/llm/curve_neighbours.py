@@ -53,7 +53,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     Distances need equal lengths: vectors of another length than most are left out.
     """
-    values = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
+    values = vectors.select("vec_id", "embedding").where(
         "vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
         " AND exists(embedding, x -> x <> 0)"
     )
@@ -63,7 +63,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's ``k`` nearest rows of ``block`` other than itself, ties to the smaller id."""
-    a, b = np.stack(queries["embedding"]), np.stack(block["embedding"])
+    a, b = (np.stack(side["embedding"]).astype(np.float64) for side in (queries, block))
     ids, found = block["vec_id"].to_numpy(), []
     rough = (b**2).sum(axis=1) - 2 * a @ b.T
     rough[queries["vec_id"].to_numpy()[:, None] == ids[None, :]] = np.inf
@@ -108,7 +108,7 @@ def nearest_neighbours(
 
     def place(batches):
         for batch in batches:
-            points = np.stack(batch["embedding"])
+            points = np.stack(batch["embedding"]).astype(np.float64)
             for curve in range(curves):
                 # from -reach..reach to 0..1, shifted within a cube of twice the size
                 unit = (np.clip(points @ axes[curve] / reach, -1, 1) + 1) / 2
@@ -117,7 +117,9 @@ def nearest_neighbours(
                 cells = ((unit + shifts[curve]) / 2 * ((1 << DEPTH) - 1)).astype(np.int64)
                 yield batch.assign(curve=curve, key=hilbert_index(cells, DEPTH))[["curve", "key", "vec_id", "embedding"]]
 
-    on_curves = vectors.mapInPandas(place, "curve int, key long, vec_id long, embedding array<double>")
+    # the copies keep the type of the vectors: single precision takes half the room
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    on_curves = vectors.mapInPandas(place, f"curve int, key long, vec_id long, embedding {kind}")
     ranked = save_ranked(on_curves, ["curve"], ["key", "vec_id"], run, "curves")
     block = F.floor(F.col("rank") / block_rows)
     first, last = (F.floor(F.greatest(F.lit(0), F.col("rank") + d) / block_rows) for d in (-window, window))

@@ -28,7 +28,7 @@ def test_recall_against_all_distances(spark, data_root, run):
     table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
     expected = exact([(r["vec_id"], r["embedding"]) for r in table.collect()])
     found = {}
-    for r in nearest_neighbours(table, run, least_window=0).collect():
+    for r in nearest_neighbours(table, run, least_window=0, block_rows=100).collect():
         found.setdefault(r["query_id"], set()).add(r["vec_id"])
     assert found.keys() == expected.keys()
     assert np.mean([len(found[q] & set(expected[q])) / 10 for q in expected]) >= 0.9
