@@ -13,25 +13,38 @@ from bookpulse.functions.columns import let
 # Raw values that mean "unknown" whatever their case (compared untrimmed).
 UNKNOWN_SPELLINGS = ["unknown", "nan", "none", "", "['unknown']", '["unknown"]']
 
-_SINGLE = r"'(?:[^'\\]|\\[\s\S])*'"
-_DOUBLE = r'"(?:[^"\\]|\\[\s\S])*"'
+# Possessive quantifiers keep long items and long lists from filling the stack.
+_SINGLE = r"'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'"
+_DOUBLE = r'"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"'
 _ITEM = f"(?:{_SINGLE}|{_DOUBLE})"
 # A bracketed list of quoted strings; white space around items and one
 # trailing comma are allowed, as in a literal list.
-LIST_PATTERN = rf"^[ \t]*\[\s*(?:{_ITEM}\s*,\s*)*(?:{_ITEM}\s*,?\s*)?\]\s*$"
+LIST_PATTERN = rf"^[ \t]*\[\s*+(?:{_ITEM}\s*+(?:,\s*+{_ITEM}\s*+)*+,?\s*+)?\]\s*$"
 
-_PLACEHOLDER = "\u0000"
+# A stretch without escapes, or one escape.
+_PIECE = r"[^\\]++|\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[\s\S]"
+# Escapes of one letter in string literals, and what they stand for.
+_ESCAPES = {
+    "\\\\": "\\", "\\'": "'", '\\"': '"', "\\n": "\n", "\\t": "\t", "\\r": "\r",
+    "\\a": "\a", "\\b": "\b", "\\f": "\f", "\\v": "\v", "\\\n": "",
+}
+
+
+def _resolve(piece: Column) -> Column:
+    """One piece of a quoted string with its escape resolved; unknown escapes stay as they are."""
+    digits = F.lpad(F.substring(piece, F.lit(3), F.length(piece)), 8, "0")
+    coded = F.decode(F.unhex(digits), "UTF-32")
+    out = F.when(F.length(piece).isin(4, 6, 10) & piece.rlike(r"^\\[xuU][0-9a-fA-F]+$"), coded)
+    for escape, character in _ESCAPES.items():
+        out = out.when(piece == escape, F.lit(character))
+    return out.otherwise(piece)
 
 
 def _unescape(quoted: Column) -> Column:
     """Strip the quotes of one extracted item and resolve backslash escapes."""
     body = F.substring(quoted, F.lit(2), F.length(quoted) - F.lit(2))
-    body = F.replace(body, F.lit("\\\\"), F.lit(_PLACEHOLDER))
-    body = F.regexp_replace(body, r"\\(['\"])", "$1")
-    body = F.replace(body, F.lit("\\n"), F.lit("\n"))
-    body = F.replace(body, F.lit("\\t"), F.lit("\t"))
-    body = F.replace(body, F.lit("\\r"), F.lit("\r"))
-    return F.replace(body, F.lit(_PLACEHOLDER), F.lit("\\"))
+    pieces = F.transform(F.regexp_extract_all(body, F.lit(_PIECE), F.lit(0)), _resolve)
+    return F.when(F.contains(body, F.lit("\\")), F.array_join(pieces, "")).otherwise(body)
 
 
 def parse_list(raw: Column) -> Column:

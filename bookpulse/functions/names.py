@@ -34,18 +34,22 @@ SINGLE_LETTER_FOLDS = {
     "ƒ": "f",
 }
 
+# Hyphens, dashes and the minus sign.
+DASHES = "\u2010\u2011\u2012\u2013\u2014\u2015\u2212"
+
 _WS = r"\s\x{1c}-\x{1f}"
 
 
 def _latin_fold_table() -> tuple[str, str]:
     """``translate`` arguments folding accented Latin letters to ASCII.
 
-    Built from the Unicode decompositions of the Latin-1 Supplement and Latin
-    Extended-A/B blocks: a letter whose compatibility decomposition starts
-    with one ASCII letter maps to it.  Combining marks are deleted.
+    Built from the Unicode decompositions of the Latin blocks (Latin-1
+    Supplement, Extended-A, Extended-B and Extended Additional): a letter whose compatibility decomposition starts
+    with one ASCII letter maps to it.  Dashes become hyphens, and combining
+    marks are deleted.
     """
-    source, target = [], []
-    for cp in range(0x00C0, 0x0250):
+    source, target = list(DASHES), ["-"] * len(DASHES)
+    for cp in [0x00AA, 0x00BA, *range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         if ch in MULTI_LETTER_FOLDS or ch.lower() in MULTI_LETTER_FOLDS:
             continue

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookpulse.functions import lists, names, text
 from bookpulse.functions.columns import let
-from bookpulse.sources.tables import fits
+from bookpulse.sources.tables import collect_bounded
 
 # Text columns that get the word 'Unknown' in place of null.
 FILL_TEXT_COLUMNS = [
@@ -27,9 +27,8 @@ FILL_TEXT_COLUMNS = [
 ]
 UNKNOWN = "Unknown"
 
-# Largest stop-word list inlined into the cleaning expression; a longer one
-# is applied with an anti-join instead.
-MAX_INLINE_STOP_WORDS = 20_000
+# Largest stop-word list; it is part of the cleaning expression.
+MAX_STOP_WORDS = 20_000
 
 
 def prepare_catalog(catalog: DataFrame) -> DataFrame:
@@ -92,50 +91,23 @@ def drop_unknown_authors(df: DataFrame, col: str = "clean_authors") -> DataFrame
     return df.filter((F.size(a) > 0) & ~lists.has_unknown(a))
 
 
-def stop_word_list(stop_words: DataFrame) -> list[str] | None:
-    """The stop words as a list when short enough to inline, else None."""
-    words = stop_words.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
-    if not fits(words, MAX_INLINE_STOP_WORDS):
-        return None
-    return sorted(r.word for r in words.collect())
+def stop_word_list(stop_words: DataFrame) -> list[str]:
+    """The distinct stop words; more than MAX_STOP_WORDS are refused."""
+    words = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
+    return sorted(r.word for r in collect_bounded(words, MAX_STOP_WORDS, "stop-word list"))
 
 
 def clean_text_columns(
-    reviews: DataFrame,
-    stop_words: DataFrame,
-    columns: dict[str, str] | None = None,
-    key: str = "review_id",
+    reviews: DataFrame, stop_words: DataFrame, columns: dict[str, str] | None = None
 ) -> DataFrame:
     """Add cleaned versions of text columns (default text and summary).
 
     Lower-case, keep a-z and white space, split, drop stop words, join with
-    one space.  A short stop-word list is inlined as a hash-set lookup; a
-    long one is removed with a token-level anti-join keyed by ``key``.
+    one space.
     """
     columns = columns or {"text": "clean_text", "summary": "clean_summary"}
     words = stop_word_list(stop_words)
-    if words is not None:
-        return reviews.select(
-            "*", *[text.clean_text(F.col(src), words).alias(dst) for src, dst in columns.items()]
-        )
-    out = reviews
-    stops = stop_words.select(F.col("word").alias("_token")).distinct()
-    for src, dst in columns.items():
-        tokens = reviews.select(
-            key, F.posexplode(text.clean_tokens(F.col(src))).alias("_pos", "_token")
-        )
-        kept = (
-            tokens.join(stops, "_token", "left_anti")
-            .groupBy(key)
-            .agg(F.array_sort(F.collect_list(F.struct("_pos", "_token"))).alias("_kept"))
-            .select(key, F.array_join(F.transform("_kept", lambda x: x["_token"]), " ").alias("_clean"))
-        )
-        out = (
-            out.join(kept, key, "left")
-            .withColumn(dst, F.when(F.col(src).isNotNull(), F.coalesce(F.col("_clean"), F.lit(""))))
-            .drop("_clean")
-        )
-    return out
+    return reviews.select("*", *[text.clean_text(F.col(src), words).alias(dst) for src, dst in columns.items()])
 
 
 def clean_reviews(reviews: DataFrame, catalog: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -7,18 +7,18 @@ aspect prompt (topic closeness, not approval).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.functions import labels, sentiment, text, vectors
 from bookpulse.operators.cleaning import eligible
-from bookpulse.sources.tables import collect_bounded, fits
+from bookpulse.sources.tables import collect_bounded
 
 ASPECTS = ["plot", "style", "pacing"]
 VECTOR_DIM = 32
 
-# Reference tables inlined into expressions; bigger ones take a join path.
-MAX_INLINE_LEXICON = 50_000
+# Reference tables inlined into expressions; bigger ones are refused.
+MAX_LEXICON = 50_000
 MAX_PROMPTS = 64
 
 
@@ -83,44 +83,15 @@ def vector_features(review_vectors: DataFrame, aspect_prompts: DataFrame, dim: i
     )
 
 
-def lexicon_rows(lexicon: DataFrame) -> list | None:
-    """The lexicon as (token, valence, kind) rows when small enough to inline."""
-    lex = lexicon.select("token", "valence", "kind").where(F.col("token").isNotNull())
-    if not fits(lex, MAX_INLINE_LEXICON):
-        return None
-    return [(r.token, r.valence, r.kind) for r in lex.collect()]
+def lexicon_rows(lexicon: DataFrame) -> list:
+    """The lexicon as (token, valence, kind) rows; more than MAX_LEXICON are refused."""
+    rows = lexicon.select("token", "valence", "kind").where(F.col("token").isNotNull())
+    return [(r.token, r.valence, r.kind) for r in collect_bounded(rows, MAX_LEXICON, "sentiment lexicon")]
 
 
-def sentiment_compound(df: DataFrame, lexicon: DataFrame, col: str, key: str = "review_id", out: str = "compound") -> DataFrame:
-    """Add the compound score of a cleaned text column.
-
-    A small lexicon is inlined and each row scored on its own; a large one
-    is joined to positioned tokens and the per-token valences summed by
-    ``key``.
-    """
-    rows = lexicon_rows(lexicon)
-    if rows is not None:
-        return df.withColumn(out, sentiment.compound_score(F.col(col), rows))
-    return _compound_by_join(df, lexicon, col, key, out)
-
-
-def _compound_by_join(df: DataFrame, lexicon: DataFrame, col: str, key: str, out: str) -> DataFrame:
-    tokens = df.select(key, F.posexplode(sentiment.scoring_tokens(F.col(col))).alias("_pos", "token"))
-    lex = lexicon.select("token", "valence", "kind")
-    w = Window.partitionBy(key).orderBy("_pos")
-    marked = tokens.join(lex, "token", "left").select(
-        key,
-        "_pos",
-        F.when(F.col("kind") == "word", F.col("valence")).alias("_v"),
-        *[F.lag("kind", d).over(w).alias(f"_k{d}") for d in (1, 2, 3)],
-    )
-    adjusted = sentiment.adjust_valence(F.col("_v"), lambda d: F.col(f"_k{d}"))
-    sums = marked.groupBy(key).agg(F.sum(F.coalesce(adjusted, F.lit(0.0))).alias("_s"))
-    return (
-        df.join(sums, key, "left")
-        .withColumn(out, sentiment.compound_from_sum(F.coalesce(F.col("_s"), F.lit(0.0))))
-        .drop("_s")
-    )
+def sentiment_compound(df: DataFrame, lexicon: DataFrame, col: str, out: str = "compound") -> DataFrame:
+    """Add the compound score of a cleaned text column; each row is scored on its own."""
+    return df.withColumn(out, sentiment.compound_score(F.col(col), lexicon_rows(lexicon)))
 
 
 def sentiment_text(df: DataFrame, lexicon: DataFrame, col: str = "clean_summary") -> DataFrame:

@@ -178,6 +178,9 @@ class Enrichment:
         return self._stage(name, lambda: df)
 
     def current(self) -> DataFrame:
+        """Current reviews: the ingested table where this run has one, else cut from the feed."""
+        if "ingested_reviews" in self._cache:
+            return self._cache["ingested_reviews"]
         return self._stage("current_reviews", self.src.current_reviews)
 
     def clean(self) -> DataFrame:
@@ -218,7 +221,8 @@ class Enrichment:
 
     def run(self) -> DataFrame:
         """Ingest, clean, fold genres and score, in order; scored rows."""
-        self.current()
+        self._stage("ingested_reviews", lambda: feed.ingest_reviews(self.src.book_reviews))
+        self._stage("unusable_times", lambda: feed.unusable_time(self.src.book_reviews))
         self.clean()
         self.genres()
         analyzed = self.analyzed()

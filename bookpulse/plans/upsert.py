@@ -1,12 +1,11 @@
-"""Merge review deliveries into a keyed review table, one load day at a time.
-
-Deliveries that share the UTC calendar day of ``loaded_at`` form a batch.
-Batches are merged in day order; a merge keeps, per review_id, the delivery
-with the greatest loaded_at.  Each commit writes a new version folder of
-the table and, only after that write finished, a log entry naming the last
-day it covers.  A restart reads the log and continues after the last
-committed day; re-applying a committed day changes nothing because a
-delivery that is not newer than the stored version is ignored.
+"""Merge review deliveries into a keyed review table, in load order.
+
+Deliveries are kept once each in an append-only change log, one folder per
+commit, and a log entry names the last UTC load day that the commit covers.
+The table is the latest delivery of every review over all committed folders.
+A later run takes up again at the last committed day, because more deliveries
+of that day may have come since; those already logged are skipped, so a replay
+changes nothing and a stop before the log entry loses nothing.
 """
 
 from __future__ import annotations
@@ -20,60 +19,41 @@ from bookpulse.sources.feed import load_day, merge_latest
 from bookpulse.sources.tables import CommitLog, write_table
 
 UPSERT_COLUMNS = ["review_id", "Id", "Title", "User_id", "score", "summary", "text", "loaded_at"]
+DELIVERY = ["review_id", "loaded_at"]
 
 
 class DailyUpsert:
-    """Versioned review table with a commit log.
-
-    ``days_per_commit`` groups consecutive pending days into one commit (the
-    merged result is the same as one commit per day, since batches are
-    applied in order); ``None`` commits all pending days at once.
-    """
+    """The change log under ``path`` and the review table that follows from it."""
 
-    def __init__(self, spark: SparkSession, path: str, days_per_commit: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.days_per_commit = days_per_commit
+        self.log = CommitLog(spark, os.path.join(path, "commits"))
 
-    def _log(self) -> CommitLog:
-        return CommitLog(self.spark, os.path.join(self.path, "commits"))
+    def _folder(self, version: int) -> str:
+        return os.path.join(self.path, "deliveries", f"v{version:06d}")
 
     def committed(self) -> list[tuple[int, object]]:
-        """(version, last day) of every committed merge, in order."""
-        return [(int(r["version"]), r["last_day"]) for r in self._log().entries()]
-
-    def _version_path(self, version: int) -> str:
-        return os.path.join(self.path, f"v{version:06d}")
-
-    def current(self) -> DataFrame | None:
-        log = self.committed()
-        if not log:
-            return None
-        return self.spark.read.parquet(self._version_path(log[-1][0]))
+        """(version, last load day) of every commit, in order."""
+        return [(int(r["version"]), r["last_day"]) for r in self.log.entries()]
 
-    def _commit(self, version: int, last_day) -> None:
-        self._log().append(version, self.spark.createDataFrame([(last_day,)], "last_day date"))
+    def deliveries(self, history: list[tuple[int, object]]) -> DataFrame:
+        return self.spark.read.parquet(*(self._folder(version) for version, _ in history))
 
     def run(self, feed: DataFrame) -> DataFrame:
-        """Apply every pending daily batch of ``feed``; returns the table."""
-        days_col = load_day(F.col("loaded_at"))
-        staged = feed.select(*UPSERT_COLUMNS).withColumn("_day", days_col)
+        """Log what ``feed`` holds from the last committed day on; returns the table."""
+        pending = feed.select(*UPSERT_COLUMNS).dropDuplicates(DELIVERY)
         history = self.committed()
-        last_day = history[-1][1] if history else None
-        pending = staged if last_day is None else staged.filter(F.col("_day") > F.lit(last_day))
-        days = [r["_day"] for r in pending.select("_day").distinct().orderBy("_day").collect()]
-        step = self.days_per_commit or max(1, len(days))
-        target = self.current()
-        version = history[-1][0] if history else 0
-        for start in range(0, len(days), step):
-            group = days[start : start + step]
-            batch = pending.filter((F.col("_day") >= F.lit(group[0])) & (F.col("_day") <= F.lit(group[-1])))
-            merged = merge_latest(target, batch.drop("_day"), UPSERT_COLUMNS)
-            version += 1
-            write_table(merged, self._version_path(version))
-            self._commit(version, group[-1])
-            target = self.spark.read.parquet(self._version_path(version))
-        if target is None:
-            empty = merge_latest(None, staged.drop("_day").limit(0), UPSERT_COLUMNS)
-            return empty
-        return target.select(*UPSERT_COLUMNS, "versions")
+        version = 1
+        if history:
+            version, last_day = history[-1][0] + 1, history[-1][1]
+            since = lambda df: df.where(load_day(F.col("loaded_at")) >= F.lit(last_day))
+            known = since(self.deliveries(history)).select(*DELIVERY)
+            pending = since(pending).join(known, DELIVERY, "left_anti")
+        write_table(pending, self._folder(version))
+        day = self.spark.read.parquet(self._folder(version)).agg(F.max(load_day(F.col("loaded_at"))).alias("d")).head()["d"]
+        if day is not None:
+            self.log.append(version, self.spark.createDataFrame([(day,)], "last_day date"))
+            history = [*history, (version, day)]
+        rows = self.deliveries(history) if history else pending
+        return merge_latest(None, rows, UPSERT_COLUMNS).select(*UPSERT_COLUMNS, "versions")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +98,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     try:
         rows = spark.read.parquet(_marker(path)).collect()
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        # a run that stopped while it wrote a marker leaves an empty folder
+        if any(sign in str(err) for sign in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return False
         raise
     return bool(rows) and bool(rows[0]["done"])
@@ -150,9 +150,7 @@ class Workspace:
     """Where one job keeps its tables.
 
     Table folders are derived from the job name and the input folder (and an
-    optional version), so rerunning a job replaces its tables.  Scratch
-    folders are unique to one run and hold intermediate results used to cut
-    long lineage.
+    optional version), so rerunning a job replaces its tables.
     """
 
     def __init__(
@@ -162,26 +160,16 @@ class Workspace:
         self.root = root or shared_root(spark)
         digest = hashlib.sha1(f"{os.path.abspath(data_dir)}|{version}".encode()).hexdigest()[:12]
         self.base = os.path.join(self.root, "bookpulse", digest, job)
-        self.run = uuid.uuid4().hex[:12]
 
     def table(self, name: str) -> str:
         return os.path.join(self.base, name)
 
-    def scratch(self, name: str) -> str:
-        return os.path.join(self.base, "_runs", self.run, name)
-
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the job's table ``name`` and return it read back."""
         path = self.table(name)
         write_table(df, path)
         return self.spark.read.parquet(path)
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` to this run's scratch folder and return it read back."""
-        path = self.scratch(name)
-        write_table(df, path)
-        return self.spark.read.parquet(path)
-
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the Parquet files under ``data_dir`` (paths, sizes, times).
@@ -204,14 +192,9 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     """Collect a small reference table, refusing one over ``limit`` rows.
 
     Only fixed-size inputs (word lists, prompts, top-k anchors) go through
-    here; callers pick a distributed path when the check fails.
+    here.
     """
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"{what} holds more than {limit} rows")
     return rows
-
-
-def fits(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit

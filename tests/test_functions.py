@@ -39,6 +39,23 @@ def test_parse_list(spark):
         assert got[raw] == want, raw
 
 
+def test_parse_list_escapes_and_long_values(spark):
+    cases = {
+        r"['Caf\xe9 X', 'Nguy\u1ec5n', '\U0001f600']": ["Café X", "Nguyễn", "😀"],
+        r"""['O\'Neil', "a\\b", 'tab\there', '\q', '\\x41']""": ["O'Neil", "a\\b", "tab\there", "\\q", "\\x41"],
+        "[" + ", ".join(f"'n{i}'" for i in range(20_000)) + "]": [f"n{i}" for i in range(20_000)],
+        "['" + "y" * 200_000 + "']": ["y" * 200_000],
+        "['a' 'b']": None,
+        "['a',, 'b']": None,
+        "[,]": None,
+        "[ 'a' , ] ": ["a"],
+    }
+    df = one_col(spark, list(cases))
+    got = {r.v: r.p for r in df.select("v", lists.parse_list(F.col("v")).alias("p")).collect()}
+    for raw, want in cases.items():
+        assert got[raw] == want, raw[:60]
+
+
 def test_is_unknown_value(spark):
     cases = {
         None: True,
@@ -72,6 +89,10 @@ AUTHOR_CASES = {
     "Unknown.": "unknown",
     "Søren Ærø Straße": "soren aero strasse",
     "  Tab\tSeparated  ": "tab separated",
+    "Nguyễn Văn": "nguyen van",
+    "Mª Angeles": "ma angeles",
+    "Jean–Paul": "jean paul",
+    "Smith (a) [b] by (c)": "smith",
 }
 
 

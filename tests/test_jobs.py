@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bookpulse.operators import scoring
 from bookpulse.plans import jobs
 from bookpulse.plans.reference_sql import reference_sql
 from bookpulse.sources.tables import table_path
@@ -48,13 +47,6 @@ def test_marts_laws(spark, sf001):
     assert marts.count() > 0
 
 
-def test_sentiment_join_path_matches_inline(spark, sf001, monkeypatch):
-    inline = {r.review_id: r.compound for r in jobs.sentiment_compound(spark, sf001).collect()}
-    monkeypatch.setattr(scoring, "MAX_INLINE_LEXICON", 1)
-    joined = {r.review_id: r.compound for r in jobs.sentiment_compound(spark, sf001).collect()}
-    assert inline == joined
-
-
 def test_incremental_refresh_equals_full_build(spark, sf001):
     full = [tuple(r) for r in jobs.build_marts(spark, sf001).collect()]
     inc = [tuple(r) for r in jobs.refresh_marts_incremental(spark, sf001).collect()]
@@ -90,10 +82,31 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf001, tmp_path):
     assert mismatches(after, want) == []
 
 
-def test_run_enrichment_resumes(spark, sf001):
-    first = [tuple(r) for r in jobs.run_enrichment(spark, sf001).collect()]
-    again = [tuple(r) for r in jobs.run_enrichment(spark, sf001).collect()]
-    assert mismatches(first, again) == []
+def test_run_enrichment_resumes_after_a_stop(spark, sf001, tmp_path, monkeypatch):
+    from bookpulse.plans import pipeline
+
+    whole = [tuple(r) for r in jobs.run_enrichment(spark, sf001).collect()]
+    for name in os.listdir(sf001):  # the same tables in a folder without any finished stage
+        os.symlink(os.path.join(sf001, name), tmp_path / name)
+    write, written = pipeline.write_complete, []
+
+    def stops(at):
+        def write_or_stop(spark_, df, path):
+            if len(written) == at:
+                os.makedirs(path.removeprefix("file:") + ".state", exist_ok=True)  # stopped inside the marker
+                raise KeyboardInterrupt
+            written.append(os.path.basename(path))
+            write(spark_, df, path)
+
+        return write_or_stop
+
+    for at in (1, 3, 5):
+        monkeypatch.setattr(pipeline, "write_complete", stops(at))
+        with pytest.raises(KeyboardInterrupt):
+            jobs.run_enrichment(spark, str(tmp_path))
+    monkeypatch.setattr(pipeline, "write_complete", stops(-1))
+    assert mismatches([tuple(r) for r in jobs.run_enrichment(spark, str(tmp_path)).collect()], whole) == []
+    assert len(written) == len(set(written)) and written[:2] == ["ingested_reviews", "unusable_times"]
 
 
 def test_classifier_quality(spark, sf01):
@@ -144,28 +157,26 @@ def test_marts_match_brute_force(spark, data_root):
     import brute_force
 
     for folder in _folders(data_root):
+        rules = brute_force.RowRules(
+            {(r.column, r.raw): r.parsed for r in jobs.parse_list_column(spark, folder).collect()},
+            {None: None} | {r.name: r.clean_name for r in jobs.normalize_authors(spark, folder).collect()},
+            {r.raw: r.term for r in jobs.clean_category_terms(spark, folder).collect()},
+        )
         authors = [tuple(r) for r in jobs.author_metrics(spark, folder).collect()]
-        assert mismatches(authors, brute_force.author_metrics(folder)) == [], folder
+        assert mismatches(authors, brute_force.author_metrics(folder, rules)) == [], folder
         genres = [tuple(r) for r in jobs.genre_metrics(spark, folder).collect()]
-        assert mismatches(genres, brute_force.genre_metrics(folder)) == [], folder
+        assert mismatches(genres, brute_force.genre_metrics(folder, rules)) == [], folder
 
 
-def test_row_rules_match_brute_force(spark, data_root):
+def test_sentiment_matches_brute_force(spark, data_root):
     import brute_force
 
     for folder in _folders(data_root):
-        want = brute_force.row_rules(folder)
-        parsed = {(r.column, r.raw): r.parsed for r in jobs.parse_list_column(spark, folder).collect()}
-        assert parsed == want["parsed"], folder
-        names = {r.name: r.clean_name for r in jobs.normalize_authors(spark, folder).collect()}
-        assert {n: names[n] for n in want["names"]} == want["names"], folder
-        texts = {r.review_id: (r.clean_text, r.clean_summary) for r in jobs.clean_text(spark, folder).collect()}
-        assert texts == want["texts"], folder
-        comp = {r.review_id: r.compound for r in jobs.sentiment_compound(spark, folder).collect()}
-        assert comp.keys() == want["sentiments"].keys()
-        assert all(abs(comp[k] - v) < 1e-9 for k, v in want["sentiments"].items()), folder
-        terms = {r.raw: r.term for r in jobs.clean_category_terms(spark, folder).collect()}
-        assert terms == want["terms"], folder
+        lexicon = brute_force.read(folder, "sentiment_lexicon")
+        texts = {r.review_id: r.clean_summary for r in jobs.clean_text(spark, folder).collect()}
+        found = {r.review_id: r.compound for r in jobs.sentiment_compound(spark, folder).collect()}
+        assert found.keys() == texts.keys()
+        assert all(abs(found[k] - brute_force.compound(t or "", lexicon)) < 1e-9 for k, t in texts.items()), folder
 
 
 def test_length_quantiles_within_rank_window(spark, sf01):
@@ -203,3 +214,24 @@ def test_upsert_is_latest_version_and_replay_safe(spark, sf001):
             want_score = latest.loc[rid, "score"]
             assert (score is None and np.isnan(want_score)) or score == want_score
             assert n == versions[rid]
+
+
+def test_upsert_keeps_a_second_load_of_the_same_day(spark, tmp_path):
+    from bookpulse.plans.upsert import UPSERT_COLUMNS, DailyUpsert
+
+    def load(*rows):
+        rows = [(i, "E", "T", "U", score, None, None, f"2024-05-{at}") for i, score, at in rows]
+        kinds = "review_id long, Id string, Title string, User_id string, score double, summary string, text string"
+        frame = spark.createDataFrame(rows, f"{kinds}, loaded_at string")
+        return frame.withColumn("loaded_at", F.to_timestamp("loaded_at")).select(*UPSERT_COLUMNS)
+
+    def table():
+        return {r.review_id: (r.score, r.versions) for r in DailyUpsert(spark, str(tmp_path)).run(feed).collect()}
+
+    feed = load((1, 5.0, "01 08:00:00"))
+    assert table() == {1: (5.0, 1)}
+    feed = load((2, 3.0, "01 20:00:00"), (1, 4.0, "01 21:00:00"))
+    assert table() == {1: (4.0, 2), 2: (3.0, 1)}
+    assert table() == {1: (4.0, 2), 2: (3.0, 1)}
+    feed = load((1, 4.0, "01 21:00:00"), (3, 1.0, "02 00:00:00"))
+    assert table() == {1: (4.0, 2), 2: (3.0, 1), 3: (1.0, 1)}

@@ -213,10 +213,7 @@ def test_aspect_profile_labels(spark):
     assert got == {("Narrativa", 1.0), ("Escrita", 2.0), ("Ritmo", None)}
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_stop_words_inline_and_join_agree(spark, inline, monkeypatch):
-    if not inline:
-        monkeypatch.setattr(cleaning, "MAX_INLINE_STOP_WORDS", 1)
+def test_stop_words_are_removed_and_too_many_refused(spark, monkeypatch):
     reviews = spark.createDataFrame(
         [(1, "The plot is not good", "A bad end"), (2, None, ""), (3, "the the", "x")],
         "review_id long, text string, summary string",
@@ -224,6 +221,9 @@ def test_stop_words_inline_and_join_agree(spark, inline, monkeypatch):
     stops = spark.createDataFrame([("the",), ("is",), ("a",)], "word string")
     got = {r.review_id: (r.clean_text, r.clean_summary) for r in cleaning.clean_text_columns(reviews, stops).collect()}
     assert got == {1: ("plot not good", "bad end"), 2: (None, ""), 3: ("", "x")}
+    monkeypatch.setattr(cleaning, "MAX_STOP_WORDS", 2)
+    with pytest.raises(ValueError, match="stop-word list"):
+        cleaning.clean_text_columns(reviews, stops)
 
 
 def test_read_csv_lenient(spark, tmp_path):
