@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookpulse.llm.common import RunFolder, ascii_lower, with_ids
+from bookpulse.llm.common import RunFolder, ascii_lower
 
 #: The finest directory is this many times finer than the buckets needed on average.
 SPARE_BITS = 4
@@ -54,6 +54,11 @@ def directory_slot(key: str, depth: int):
     return F.shiftrightunsigned(F.col(key), 64 - depth) if depth else F.lit(0).cast("long")
 
 
+def normalized_text():
+    """What is compared of a row: its text with A-Z lower-cased, empty where null."""
+    return ascii_lower(F.coalesce(F.col("text"), F.lit("")))
+
+
 def copy_groups(docs: DataFrame, run: RunFolder, bucket_capacity: int = 100_000) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``) its group of equal texts.
 
@@ -63,7 +68,7 @@ def copy_groups(docs: DataFrame, run: RunFolder, bucket_capacity: int = 100_000)
     of them is kept; a null id is smaller than any other.  An empty table gives
     an empty result, and other columns are ignored.
     """
-    text = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
+    text = normalized_text()
     rows = run.save(
         docs.select(
             "doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text")
@@ -99,8 +104,17 @@ def copy_groups(docs: DataFrame, run: RunFolder, bucket_capacity: int = 100_000)
 
 
 def remove_copies(docs: DataFrame, run: RunFolder) -> DataFrame:
-    """``docs`` with one row of every group of equal texts, all columns kept."""
+    """``docs`` with one row of every group of equal texts, all columns kept.
+
+    Rows are matched by id and text, so different texts under one id all stay.
+    """
     groups = run.save(copy_groups(docs, run), "groups")
-    out = with_ids(docs, groups.where("kept"))
-    repeats = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-    return out.dropDuplicates(["doc_id"]) if repeats.limit(1).count() else out
+    # The ids are the hashed side of the join, so the texts are not sorted.
+    kept = groups.where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    marked = docs.withColumn("_text", F.sha2(normalized_text(), 256))
+    same = marked["doc_id"].eqNullSafe(F.col("_kept_id")) & (marked["_text"] == F.col("_kept_text"))
+    out = marked.join(kept.hint("shuffle_hash"), same, "left_semi")
+    repeats = groups.groupBy("doc_id", "text_sha256").agg(F.count("*").alias("n")).where("n > 1")
+    if repeats.limit(1).count():
+        out = out.dropDuplicates(["doc_id", "_text"])
+    return out.drop("_text")

@@ -54,3 +54,9 @@ def test_odd_rows(spark, odd_docs, run):
 def test_repeated_row_is_kept_once(spark, run):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b")], "doc_id long, text string")
     assert sorted(r["text"] for r in remove_copies(docs, run).collect()) == ["a", "b"]
+
+
+def test_different_texts_under_one_id_all_stay(spark, run):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "B"), (2, "a"), (1, "c")], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"].lower()) for r in remove_copies(docs, run).collect()]
+    assert sorted(kept) == [(1, "b"), (1, "c"), (2, "a")]
