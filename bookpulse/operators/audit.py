@@ -182,3 +182,20 @@ def popular_preview(clean: DataFrame, min_ratings: int = 30, n: int = 100) -> Da
         .orderBy("review_id")
         .limit(n)
     )
+
+
+def repair_titles(current: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Reviews that miss the catalogue only by case or spacing, with each title that they may belong to."""
+
+    def spelled(title: F.Column) -> F.Column:
+        return F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
+
+    titles = catalog.select(F.col("Title").alias("catalog_title")).where("catalog_title IS NOT NULL").distinct()
+    reviews = current.select("review_id", "Id", "Title").where("Title IS NOT NULL")
+    unlinked = reviews.join(titles, reviews["Title"] == titles["catalog_title"], "left_anti")
+    return (
+        unlinked.withColumn("_spelled", spelled(F.col("Title")))
+        .where("_spelled <> ''")
+        .join(titles.withColumn("_spelled", spelled(F.col("catalog_title"))), "_spelled")
+        .select("review_id", "catalog_title", "Id", "Title")
+    )

@@ -144,6 +144,7 @@ def clean_reviews(reviews: DataFrame, catalog: DataFrame, stop_words: DataFrame)
         "clean_summary",
         "clean_authors",
         "categories",
+        "publisher",
         "clean_categories",
         "categories_list",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.functions import text
@@ -21,6 +21,7 @@ POOL_COLUMNS = [
     "aspect_pacing",
 ]
 
+ASPECTS = ["aspect_plot", "aspect_style", "aspect_pacing"]
 PICK_COLUMNS = ["review_id", "display_name", "score", "text", "aspect_plot", "aspect_style", "aspect_pacing"]
 
 
@@ -76,6 +77,40 @@ def detractors(pool: DataFrame, low: float = 2) -> DataFrame:
     return pick_per_author(pool, F.col("score") <= low)
 
 
+def interview_shortlist(
+    pool: DataFrame, author: str | None = None, k: int = 5, low: float = 2, high: float = 4
+) -> DataFrame:
+    """Up to ``k`` promoters and ``k`` detractors to invite, of one author or of all.
+
+    Each known reader stands for their review that says most about plot, then
+    style, then pacing (ties: smallest review_id).  Readers are ranked before
+    titles and texts are joined, so no text is shuffled for a reader not picked.
+    """
+    side = F.when(F.col("score") >= high, "promoter").when(F.col("score") <= low, "detractor")
+    reviews = pool.where(F.col("User_id") != "Unknown").select(
+        F.explode("clean_authors").alias("author"),
+        side.alias("side"),
+        "User_id",
+        F.struct(*[(-F.col(c)).alias(c) for c in ASPECTS], "review_id").alias("place"),
+    )
+    reviews = reviews.where(F.col("author").isNotNull() & F.col("side").isNotNull())
+    if author is not None:
+        reviews = reviews.where(F.col("author") == author)
+    readers = reviews.groupBy("author", "side", "User_id").agg(F.min("place").alias("place"))
+    order = Window.partitionBy("author", "side").orderBy("place")
+    picked = (
+        readers.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("author", "side", "rank", F.col("place.review_id").alias("review_id"))
+    )
+    name = text.display_name(F.col("profileName"), F.col("User_id")).alias("display_name")
+    return (
+        picked.join(pool, "review_id")
+        .dropDuplicates(["author", "side", "rank"])
+        .select("author", "side", "rank", "User_id", name, "review_id", "Title", "score", "text", *ASPECTS)
+    )
+
+
 def reviews_by_author(pool: DataFrame, author: str) -> DataFrame:
     """Pool reviews whose author list holds ``author`` exactly, once each."""
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookpulse.functions import labels
+from bookpulse.operators.cleaning import eligible
 
 MEASURES = ["reviews", "avg_score", "satisfaction_rate", "polarization", "plot", "style", "pacing"]
 MIN_REVIEWS = 20
@@ -132,10 +133,61 @@ def aspect_profile(marts: DataFrame) -> DataFrame:
     return renamed.unpivot(["level", "entity"], list(ASPECT_LABELS.values()), "dimension", "value")
 
 
-def monthly_genre_trend(analyzed: DataFrame, review_times: DataFrame) -> DataFrame:
-    """Reviews, mean score and satisfaction per genre and UTC month."""
+def publisher_metrics(analyzed: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """The seven measures per publisher, in lower case; books without one count under 'unknown'."""
+    publisher = F.coalesce(F.lower("publisher"), F.lit("unknown")).alias("publisher")
+    pairs = analyzed.select(*_scored(analyzed), publisher)
+    return entity_metrics(pairs, ["publisher"], min_reviews).select("publisher", *MEASURES)
+
+
+def author_coverage(
+    clean: DataFrame, analyzed: DataFrame, aspects: DataFrame, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
+    """Author measures over all cleaned reviews, beside how many the author mart can see.
+
+    ``categorized`` counts the reviews that kept a genre, ``scored`` the
+    eligible ones with a usable vector (a row in ``aspects``).  Aspect means
+    are taken over scored reviews only, without defaults.
+    """
+
+    def pairs(rows: DataFrame, categorized: bool) -> DataFrame:
+        return rows.select(
+            "review_id",
+            "score",
+            eligible(rows).alias("eligible"),
+            F.lit(categorized).alias("categorized"),
+            F.explode("clean_authors").alias("clean_authors"),
+        )
+
+    once = (
+        pairs(clean, False)
+        .unionByName(pairs(analyzed, True))
+        .where(F.col("clean_authors").isNotNull())
+        .groupBy("clean_authors", "review_id")
+        .agg(*[F.max(c).alias(c) for c in ("score", "eligible", "categorized")])
+    )
+    names = {"plot": "aspect_plot", "style": "aspect_style", "pacing": "aspect_pacing"}
+    scored = F.col("eligible") & F.col("aspect_plot").isNotNull()
+    return (
+        once.join(aspects, "review_id", "left")
+        .groupBy("clean_authors")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_if("categorized").alias("categorized"),
+            F.count_if(scored).alias("scored"),
+            F.avg("score").alias("avg_score"),
+            F.avg(labels.is_positive(F.col("score"))).alias("satisfaction_rate"),
+            F.avg(labels.is_extreme(F.col("score"))).alias("polarization"),
+            *[F.avg(F.when(scored, F.col(c))).alias(name) for name, c in names.items()],
+        )
+        .where(F.col("reviews") >= min_reviews)
+    )
+
+
+def _genre_months(analyzed: DataFrame, review_times: DataFrame, *columns: str) -> DataFrame:
+    """One row per (review, genre) with its UTC ``month``; reviews without a usable time are left out."""
     pairs = (
-        analyzed.select("review_id", "categories_clean", "score")
+        analyzed.select("review_id", "categories_clean", *columns)
         .filter(F.col("categories_clean").isNotNull())
         .dropDuplicates(["review_id", "categories_clean"])
     )
@@ -145,8 +197,29 @@ def monthly_genre_trend(analyzed: DataFrame, review_times: DataFrame) -> DataFra
     month = F.date_format(
         F.date_from_unix_date(F.floor(F.unix_seconds(F.col("review_time")) / 86400).cast("int")), "yyyy-MM"
     )
-    return timed.groupBy("categories_clean", month.alias("month")).agg(
+    return timed.withColumn("month", month)
+
+
+def monthly_genre_trend(analyzed: DataFrame, review_times: DataFrame) -> DataFrame:
+    """Reviews, mean score and satisfaction per genre and UTC month."""
+    return _genre_months(analyzed, review_times, "score").groupBy("categories_clean", "month").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
         F.avg("score").alias("avg_score"),
         F.avg(labels.is_positive(F.col("score"))).alias("satisfaction_rate"),
     )
+
+
+def genre_sentiment_trend(analyzed: DataFrame, review_times: DataFrame) -> DataFrame:
+    """Per genre and UTC month, satisfaction by stars beside the share of positive summaries.
+
+    Only ``scored`` (eligible) reviews have a sentiment of their own, so the
+    share is taken over them.
+    """
+    rows = _genre_months(analyzed, review_times, "score", "eligible", "sentiment_text")
+    positive = (F.col("sentiment_text") == labels.POSITIVE).cast("double")
+    return rows.groupBy("categories_clean", "month").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg(labels.is_positive(F.col("score"))).alias("satisfaction_rate"),
+        F.count_if("eligible").alias("scored"),
+        F.avg(F.when(F.col("eligible"), positive)).alias("positivo_share"),
+    )

@@ -28,7 +28,7 @@ from bookpulse.sources.tables import CommitLog, Workspace, input_fingerprint, wr
 STATE_TABLES = ["current", "clean", "term_counts", "mapping", "scored", "author_metrics", "genre_metrics"]
 # Layout of the state folders; part of the workspace key so that state
 # written in another layout is never read.
-STATE_LAYOUT = "mart-state-2"
+STATE_LAYOUT = "mart-state-3"
 
 
 class MartState:

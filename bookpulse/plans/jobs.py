@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from bookpulse.functions import labels, lists, text, vectors
 from bookpulse.operators import audit, cleaning, interview, metrics, scoring, taxonomy
-from bookpulse.operators import activity, neighbours
+from bookpulse.operators import activity, complaints, neighbours
 from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Sources
-from bookpulse.sources import feed
+from bookpulse.sources import exports, feed
 from bookpulse.sources.tables import Workspace
 
 DEFAULT_AUTHOR = "imre valdacott"
@@ -40,6 +40,18 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.save(feed.ingest_catalog(src.book_catalog), "catalog")
 
 
+def import_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converts delivered CSV exports into a typed review table."""
+    files = Sources(spark, data_dir).review_csv_files
+    return Workspace(spark, "import_review_csv", data_dir).save(exports.read_review_exports(files), "reviews")
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes every version of each review with its time span."""
+    history = activity.review_history(Sources(spark, data_dir).book_reviews)
+    return Workspace(spark, "review_history", data_dir).save(history, "history")
+
+
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily delivery batches merged in load order into a keyed review table."""
     from bookpulse.plans.upsert import DailyUpsert
@@ -428,6 +440,28 @@ def author_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.author_genre_metrics(metrics.coerce_metrics(analyzed))
 
 
+def publisher_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes publisher_metrics."""
+    run = Enrichment(spark, data_dir, "publisher_metrics")
+    return run.persist(metrics.publisher_metrics(metrics.coerce_metrics(run.analyzed())), "publisher_metrics")
+
+
+def author_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = Enrichment(spark, data_dir, "author_coverage")
+    aspects = scoring.aspect_scores(run.src.review_vectors, run.src.aspect_prompts)
+    return metrics.author_coverage(run.clean(), run.analyzed(), aspects)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    analyzed = Enrichment(spark, data_dir, "complaint_terms").analyzed()
+    return complaints.complaint_terms(analyzed, metrics.genre_metrics(metrics.coerce_metrics(analyzed)))
+
+
+def interview_shortlist(spark: SparkSession, data_dir: str, author: str | None = None, k: int = 5) -> DataFrame:
+    pool = Enrichment(spark, data_dir, "interview_shortlist").marts().pool
+    return interview.interview_shortlist(pool, author, k)
+
+
 def promoters(spark: SparkSession, data_dir: str) -> DataFrame:
     return interview.promoters(Enrichment(spark, data_dir, "promoters").marts().pool)
 
@@ -468,6 +502,12 @@ def monthly_genre_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_genre_trend(run.analyzed(), times)
 
 
+def genre_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = Enrichment(spark, data_dir, "genre_sentiment_trend")
+    times = feed.ingest_reviews(run.src.book_reviews).select("review_id", "review_time")
+    return metrics.genre_sentiment_trend(run.analyzed(), times)
+
+
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Enrichment(spark, data_dir, "approx_text_length_quantiles")
     return activity.text_length_quantiles(run.analyzed(), run.current())
@@ -504,6 +544,15 @@ def unknown_author_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- activity
 
 
+def repair_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return audit.repair_titles(src.current_reviews(), src.book_catalog)
+
+
+def reviewer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.reviewer_consistency(Sources(spark, data_dir).current_reviews())
+
+
 def duplicate_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.duplicate_review_groups(Sources(spark, data_dir).current_reviews())
 

@@ -20,6 +20,8 @@ from bookpulse.sources.tables import Workspace, input_fingerprint, is_complete,
 ANCHORS = 50
 THRESHOLD = 0.30
 MIN_RATINGS = 30
+# Layout of the stage tables; a run never resumes from tables of another one.
+STAGE_LAYOUT = "stages-2"
 
 MAPPED_COLUMNS = [
     "review_id",
@@ -35,6 +37,7 @@ MAPPED_COLUMNS = [
     "clean_authors",
     "categories",
     "categories_clean",
+    "publisher",
 ]
 
 ANALYZED_COLUMNS = [
@@ -159,7 +162,7 @@ class Enrichment:
         self.spark = spark
         self.src = Sources(spark, data_dir, feed)
         # resumed stages are only reused for the same input files
-        version = input_fingerprint(spark, data_dir) if resume else ""
+        version = f"{STAGE_LAYOUT}|{input_fingerprint(spark, data_dir)}" if resume else ""
         self.ws = Workspace(spark, job, data_dir, version=version)
         self.resume = resume
         self._cache: dict[str, DataFrame] = {}
