@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from bookpulse.functions import text, vectors
 from bookpulse.functions.columns import let
 from bookpulse.functions.lists import parse_list
+from bookpulse.operators.scoring import usable_vectors
 
 Encoder = Callable[[Column], Column]
 
@@ -39,15 +40,16 @@ def hashing_encoder(dim: int = 32, seed: int = 42) -> Encoder:
         def sign(t: Column) -> Column:
             return F.when(F.pmod(F.xxhash64(F.lit(seed + 1), t), F.lit(2)) == 0, 1.0).otherwise(-1.0)
 
-        def hashed(toks: Column) -> Column:
+        def summed(hashed: Column) -> Column:
             return F.transform(
                 F.sequence(F.lit(0), F.lit(dim - 1)),
                 lambda i: F.aggregate(
-                    F.filter(toks, lambda t: bucket(t) == i), F.lit(0.0), lambda acc, t: acc + sign(t)
+                    F.filter(hashed, lambda h: h["bucket"] == i), F.lit(0.0), lambda acc, h: acc + h["sign"]
                 ),
             )
 
-        return vectors.unit(let(tokens, hashed))
+        hashed = F.transform(tokens, lambda t: F.struct(bucket(t).alias("bucket"), sign(t).alias("sign")))
+        return vectors.unit(let(hashed, summed))
 
     return encode
 
@@ -69,6 +71,43 @@ def batch_encoder(model_factory: Callable[[], Callable[[list[str]], np.ndarray]]
     return lambda col: encode_batches(col)
 
 
+def missing_vectors(
+    reviews: DataFrame,
+    terms: DataFrame,
+    review_vectors: DataFrame,
+    term_vectors: DataFrame,
+    encoder: Encoder,
+    max_chars: int = 140,
+) -> DataFrame:
+    """Vectors for the reviews and category terms that have no usable one yet.
+
+    Returns kind (``review`` or ``term``), key, Id (a review's edition), text
+    (what was encoded) and text_embedding.
+    """
+    known = usable_vectors(review_vectors).select("review_id")
+    new_reviews = reviews.join(known, "review_id", "left_anti").select(
+        F.lit("review").alias("kind"),
+        F.col("review_id").cast("string").alias("key"),
+        "Id",
+        text.truncate_text(F.col("text"), max_chars).alias("text"),
+    )
+    new_terms = terms.join(term_vectors.select("term"), "term", "left_anti").select(
+        F.lit("term").alias("kind"), F.col("term").alias("key"), F.lit(None).cast("string").alias("Id"), F.col("term").alias("text")
+    )
+    missing = new_reviews.unionByName(new_terms)
+    return missing.withColumn("text_embedding", encoder(F.col("text")).cast("array<float>"))
+
+
+def completed_vectors(new: DataFrame, review_vectors: DataFrame, term_vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The review and the term vector table with the rows of :func:`missing_vectors` added."""
+    reviews = new.where("kind = 'review'").select(F.col("key").cast("bigint").alias("review_id"), "Id", "text_embedding")
+    terms = new.where("kind = 'term'").select(F.col("key").alias("term"), "text_embedding")
+    return (
+        usable_vectors(review_vectors).select(*reviews.columns).unionByName(reviews),
+        term_vectors.select(*terms.columns).unionByName(terms),
+    )
+
+
 def embed_corpus(
     reviews: DataFrame, catalog: DataFrame, prompts: DataFrame, encoder: Encoder, max_chars: int = 140
 ) -> DataFrame:

@@ -34,47 +34,37 @@ def interview_pool(analyzed: DataFrame) -> DataFrame:
     )
 
 
-def _author_reviews(pool: DataFrame) -> DataFrame:
-    return (
-        pool.select("*", F.explode("clean_authors").alias("author"))
-        .filter(F.col("author").isNotNull())
-        .dropDuplicates(["author", "review_id"])
-    )
-
+def pick_per_author(pool: DataFrame, keep: F.Column, author: str | None = None, k: int = 1) -> DataFrame:
+    """Per author, the ``k`` kept reviews with the greatest plot, then style,
+    then pacing aspect (compared in that order), then the smallest review_id.
 
-def pick_per_author(pool: DataFrame, keep: F.Column) -> DataFrame:
-    """Per author, the kept review with the greatest plot, then style, then
-    pacing aspect (compared in that order), then the smallest review_id.
-
-    A max_by aggregate keeps one candidate per author per task before the
-    shuffle, so a prolific author does not skew the final step.
+    Reviews are ranked by their aspects alone; Spark keeps each task's ``k``
+    best of an author before the shuffle, so a prolific author does not skew
+    the ranking.  Names and texts are joined to the picked reviews.
     """
-    candidates = _author_reviews(pool).filter(keep)
-    payload = F.struct(
-        "review_id",
-        text.display_name(F.col("profileName"), F.col("User_id")).alias("display_name"),
-        "score",
-        "text",
-        "aspect_plot",
-        "aspect_style",
-        "aspect_pacing",
-    )
-    order = F.struct("aspect_plot", "aspect_style", "aspect_pacing", (-F.col("review_id")).alias("_rid"))
+    candidates = pool.where(keep).select(F.explode("clean_authors").alias("author"), "review_id", *ASPECTS)
+    candidates = candidates.where(F.col("author").isNotNull() if author is None else F.col("author") == author)
+    order = Window.partitionBy("author").orderBy(*map(F.desc, ASPECTS), "review_id")
+    # a review listed twice has one dense rank
+    picked = candidates.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)
+    name = text.display_name(F.col("profileName"), F.col("User_id")).alias("display_name")
+    details = pool.select("review_id", name, "score", "text", *ASPECTS)
     return (
-        candidates.groupBy("author")
-        .agg(F.max_by(payload, order).alias("_pick"))
-        .select("author", *[F.col("_pick")[c].alias(c) for c in PICK_COLUMNS])
+        picked.select("author", "review_id")
+        .join(details, "review_id")
+        .dropDuplicates(["author", "review_id"])
+        .select("author", *PICK_COLUMNS)
     )
 
 
-def promoters(pool: DataFrame, high: float = 4) -> DataFrame:
-    """Per author, the satisfied reader (score >= high) to interview."""
-    return pick_per_author(pool, F.col("score") >= high)
+def promoters(pool: DataFrame, high: float = 4, author: str | None = None, k: int = 1) -> DataFrame:
+    """Per author (or for one), the ``k`` satisfied readers (score >= high) to interview."""
+    return pick_per_author(pool, F.col("score") >= high, author, k)
 
 
-def detractors(pool: DataFrame, low: float = 2) -> DataFrame:
-    """Per author, the dissatisfied reader (score <= low) to interview."""
-    return pick_per_author(pool, F.col("score") <= low)
+def detractors(pool: DataFrame, low: float = 2, author: str | None = None, k: int = 1) -> DataFrame:
+    """Per author (or for one), the ``k`` dissatisfied readers (score <= low) to interview."""
+    return pick_per_author(pool, F.col("score") <= low, author, k)
 
 
 def interview_shortlist(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from bookpulse.functions import labels, lists, text, vectors
 from bookpulse.operators import audit, cleaning, interview, metrics, scoring, taxonomy
-from bookpulse.operators import activity, complaints, neighbours
-from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Sources
+from bookpulse.operators import activity, complaints, encoders, neighbours
+from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Marts, Sources
 from bookpulse.sources import exports, feed
 from bookpulse.sources.tables import Workspace
 
@@ -431,8 +431,13 @@ def interview_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes author_metrics, genre_metrics and the interview pool."""
-    return Enrichment(spark, data_dir, "build_marts").marts().stacked()
+    """Publishes author_metrics, genre_metrics and the interview pool, which the dashboard questions read."""
+    return Enrichment(spark, data_dir, "build_marts", publish=True).marts().stacked()
+
+
+def _published(spark: SparkSession, data_dir: str) -> Marts:
+    """The marts that build_marts published for these input files; built now where there are none."""
+    return Enrichment(spark, data_dir, "build_marts", resume=True).marts()
 
 
 def author_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,40 +463,37 @@ def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interview_shortlist(spark: SparkSession, data_dir: str, author: str | None = None, k: int = 5) -> DataFrame:
-    pool = Enrichment(spark, data_dir, "interview_shortlist").marts().pool
-    return interview.interview_shortlist(pool, author, k)
+    return interview.interview_shortlist(_published(spark, data_dir).pool, author, k)
 
 
-def promoters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return interview.promoters(Enrichment(spark, data_dir, "promoters").marts().pool)
+def promoters(spark: SparkSession, data_dir: str, author: str | None = None, k: int = 1) -> DataFrame:
+    return interview.promoters(_published(spark, data_dir).pool, author=author, k=k)
 
 
-def detractors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return interview.detractors(Enrichment(spark, data_dir, "detractors").marts().pool)
+def detractors(spark: SparkSession, data_dir: str, author: str | None = None, k: int = 1) -> DataFrame:
+    return interview.detractors(_published(spark, data_dir).pool, author=author, k=k)
 
 
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.top_entities(Enrichment(spark, data_dir, "top_entities").marts().stacked())
+    return metrics.top_entities(_published(spark, data_dir).stacked())
 
 
 def entity_profile(
     spark: SparkSession, data_dir: str, author: str = DEFAULT_AUTHOR, genre: str = DEFAULT_GENRE
 ) -> DataFrame:
-    marts = Enrichment(spark, data_dir, "entity_profile").marts().stacked()
-    return metrics.entity_profile(marts, author, genre)
+    return metrics.entity_profile(_published(spark, data_dir).stacked(), author, genre)
 
 
 def aspect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.aspect_profile(Enrichment(spark, data_dir, "aspect_profile").marts().stacked())
+    return metrics.aspect_profile(_published(spark, data_dir).stacked())
 
 
 def reviews_by_author(spark: SparkSession, data_dir: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
-    pool = Enrichment(spark, data_dir, "reviews_by_author").marts().pool
-    return interview.reviews_by_author(pool, author)
+    return interview.reviews_by_author(_published(spark, data_dir).pool, author)
 
 
 def author_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = Enrichment(spark, data_dir, "author_dashboard").marts()
+    m = _published(spark, data_dir)
     top = metrics.top_entities(m.stacked())
     return interview.author_dashboard(top, m.authors, interview.promoters(m.pool), interview.detractors(m.pool))
 
@@ -580,11 +582,24 @@ def train_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.train_and_score(scored)
 
 
-def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    from bookpulse.operators import encoders
-
+def embed_text(spark: SparkSession, data_dir: str, encoder: encoders.Encoder | None = None) -> DataFrame:
+    """Vectors of reviews, terms and prompts by the caller's encoder, or by feature hashing."""
     src = Sources(spark, data_dir)
-    return encoders.embed_corpus(src.current_reviews(), src.book_catalog, src.aspect_prompts, encoders.hashing_encoder())
+    encoder = encoder or encoders.hashing_encoder()
+    return encoders.embed_corpus(src.current_reviews(), src.book_catalog, src.aspect_prompts, encoder)
+
+
+def backfill_vectors(spark: SparkSession, data_dir: str, encoder: encoders.Encoder | None = None) -> DataFrame:
+    """Encodes eligible reviews and terms without a usable vector and writes both completed vector tables."""
+    run = Enrichment(spark, data_dir, "backfill_vectors")
+    delivered = run.src.review_vectors, run.src.term_vectors
+    terms = taxonomy.term_counts(taxonomy.term_rows(run.clean())).select("term")
+    reviews = cleaning.eligible_reviews(run.clean())
+    new = encoders.missing_vectors(reviews, terms, *delivered, encoder or encoders.hashing_encoder())
+    new = run.persist(new, "new_vectors")
+    for table, name in zip(encoders.completed_vectors(new, *delivered), ("review_vectors", "term_vectors")):
+        run.persist(table, name)
+    return new.select("kind", "key", "text", "text_embedding")
 
 
 # ---------------------------------------------------------------- end to end

@@ -153,16 +153,24 @@ class Enrichment:
 
     ``resume=True`` skips a stage whose table is complete (its write
     finished), so a stopped run redoes only what it had not finished and
-    never reads a partly written table.  Otherwise every stage is rebuilt.
+    never reads a partly written table.  Otherwise every stage is rebuilt;
+    with ``publish=True`` in the folder where later ``resume`` runs of the
+    same job and input files find the tables.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, job: str, resume: bool = False, feed: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        job: str,
+        resume: bool = False,
+        feed: DataFrame | None = None,
+        publish: bool = False,
     ):
         self.spark = spark
         self.src = Sources(spark, data_dir, feed)
         # resumed stages are only reused for the same input files
-        version = f"{STAGE_LAYOUT}|{input_fingerprint(spark, data_dir)}" if resume else ""
+        version = f"{STAGE_LAYOUT}|{input_fingerprint(spark, data_dir)}" if resume or publish else ""
         self.ws = Workspace(spark, job, data_dir, version=version)
         self.resume = resume
         self._cache: dict[str, DataFrame] = {}
@@ -214,11 +222,11 @@ class Enrichment:
 
     def marts(self) -> Marts:
         if "_marts" not in self._cache:
-            m = marts_stage(self.analyzed())
+            # where the marts are complete, no earlier stage is looked at
             self._cache["_marts"] = Marts(
-                self._stage("author_metrics", lambda: m.authors),
-                self._stage("genre_metrics", lambda: m.genres),
-                self._stage("interview_pool", lambda: m.pool),
+                self._stage("author_metrics", lambda: marts_stage(self.analyzed()).authors),
+                self._stage("genre_metrics", lambda: marts_stage(self.analyzed()).genres),
+                self._stage("interview_pool", lambda: marts_stage(self.analyzed()).pool),
             )
         return self._cache["_marts"]
 

@@ -109,6 +109,20 @@ def test_run_enrichment_resumes_after_a_stop(spark, sf001, tmp_path, monkeypatch
     assert len(written) == len(set(written)) and written[:2] == ["ingested_reviews", "unusable_times"]
 
 
+def test_dashboard_questions_read_published_marts(spark, sf001, monkeypatch):
+    from bookpulse.plans import pipeline
+
+    published = jobs.build_marts(spark, sf001).count()
+
+    def refuse(spark_, data_dir, name):
+        raise AssertionError(f"{name} was read")
+
+    monkeypatch.setattr(pipeline, "read_table", refuse)
+    assert jobs.aspect_profile(spark, sf001).count() == 3 * published
+    for question in (jobs.top_entities, jobs.author_dashboard, jobs.promoters, jobs.detractors, jobs.reviews_by_author):
+        question(spark, sf001).collect()
+
+
 def test_classifier_quality(spark, sf01):
     out = jobs.train_rating_classifier(spark, sf01).toPandas()
     assert (out["review_id"] % 5 == 0).all()

@@ -3,10 +3,11 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bookpulse.operators import audit, cleaning, interview, metrics, neighbours, taxonomy
+from bookpulse.operators import audit, cleaning, encoders, interview, metrics, neighbours, taxonomy
 from bookpulse.sources import feed
 from bookpulse.sources.schemas import BOOK_REVIEWS
 
@@ -110,6 +111,9 @@ def test_promoters_compare_aspects_in_order(spark):
     p = interview.promoters(pool).collect()[0]
     d = interview.detractors(pool).collect()[0]
     assert (p.review_id, p.display_name) == (1, "P1")
+    both = interview.promoters(pool.union(pool), author="ann", k=2)
+    assert sorted((r.review_id, r.text) for r in both.collect()) == [(1, "x"), (2, "y")]
+    assert interview.promoters(pool, author="bo").count() == 0
     assert (d.review_id, d.display_name) == (4, "U4")
 
 
@@ -172,17 +176,51 @@ def test_similar_reviews_equals_brute_force(spark):
     assert by_query == brute_force(m, 5)
 
 
-def test_ann_recall(spark):
-    table, m = random_unit_table(spark, 600, dim=6, seed=3)
-    got = neighbours.ann_similar_reviews(table, k=5, nprobe=6, cell_rows=40, chunk_rows=64).collect()
-    exact = brute_force(m, 5)
-    found = {}
-    for r in got:
-        found.setdefault(r.review_id, set()).add(r.neighbour_id)
-        assert r.neighbour_id != r.review_id
-    recall = np.mean([len(found.get(q, set()) & set(v)) / 5 for q, v in exact.items()])
-    assert recall >= 0.9
-    assert all(len(found.get(q, ())) == 5 for q in exact)
+def test_equal_vectors_tie_by_id_in_large_blocks():
+    rng = np.random.default_rng(4)
+    m = rng.normal(size=(4093, 32))
+    m = (m / np.linalg.norm(m, axis=1, keepdims=True)).astype(np.float32)
+    m[1000:1003] = m[4000:4003] = m[7]  # copies at different places of the block
+    block = pd.DataFrame({"review_id": np.arange(len(m))[::-1].copy(), "v": list(m)})
+    copies = sorted(block["review_id"][[7, 1000, 1001, 1002, 4000, 4001, 4002]])
+    found = neighbours._block_top_k(5)(block, block).groupby("review_id")["neighbour_id"].agg(list)
+    for one in copies:
+        assert found[one] == [c for c in copies if c != one][:5]
+
+
+@pytest.mark.parametrize("n", [600, 6000])
+def test_ann_recall_holds_as_the_table_grows(spark, n):
+    table, m = random_unit_table(spark, n, dim=6, seed=3)
+    got = neighbours.ann_similar_reviews(table, k=5, cell_rows=40, chunk_rows=400).toPandas()
+    assert (got["review_id"] != got["neighbour_id"]).all()
+    sims = m.astype(np.float64) @ m.T.astype(np.float64)
+    np.fill_diagonal(sims, -2)
+    sims[:, 3] = -2  # the all-zero vector is no neighbour
+    exact = np.argpartition(-sims, 5, axis=1)[:, :5]
+    found = got.groupby("review_id")["neighbour_id"].agg(set)
+    live = [i for i in range(n) if i != 3]
+    assert sorted(found.index) == [10 * i for i in live]
+    assert all(len(f) == 5 for f in found)
+    assert np.mean([len(found[10 * i] & {10 * j for j in exact[i]}) / 5 for i in live]) >= 0.9
+
+
+def test_backfill_encodes_only_what_lacks_a_vector(spark):
+    reviews = spark.createDataFrame([(1, "E", "good"), (2, "E", "x" * 200), (3, "F", "dull")], "review_id long, Id string, text string")
+    terms = spark.createDataFrame([("art",), ("war",)], "term string")
+    vector = [1.0] + [0.0] * 31
+    delivered = [(1, "E", vector), (1, "E", vector), (2, "E", None), (3, "F", vector[:31]), (4, "G", [0.0] * 32)]
+    review_vectors = spark.createDataFrame(delivered, "review_id long, Id string, text_embedding array<float>")
+    term_vectors = spark.createDataFrame([("art", vector)], "term string, text_embedding array<float>")
+    encoder = encoders.batch_encoder(lambda: lambda texts: np.array([[len(t)] * 32 for t in texts]))
+    new = encoders.missing_vectors(reviews, terms, review_vectors, term_vectors, encoder)
+    assert sorted((r.kind, r.key, r.Id, r.text_embedding[31]) for r in new.collect()) == [
+        ("review", "2", "E", 140.0),
+        ("review", "3", "F", 4.0),
+        ("term", "war", None, 3.0),
+    ]
+    completed = encoders.completed_vectors(new, review_vectors, term_vectors)
+    assert sorted(r.review_id for r in completed[0].collect()) == [1, 2, 3, 4]
+    assert encoders.missing_vectors(reviews, terms, *completed, encoder).count() == 0
 
 
 def test_search_top_k_ties_by_id(spark):
