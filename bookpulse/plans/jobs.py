@@ -16,7 +16,7 @@ from bookpulse.operators import audit, cleaning, interview, metrics, scoring, ta
 from bookpulse.operators import activity, complaints, encoders, neighbours
 from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Marts, Sources
 from bookpulse.sources import exports, feed
-from bookpulse.sources.tables import Workspace
+from bookpulse.sources.tables import Workspace, state_folder, table_path
 
 DEFAULT_AUTHOR = "imre valdacott"
 DEFAULT_GENRE = "fiction"
@@ -58,7 +58,8 @@ def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
     src = Sources(spark, data_dir)
     ws = Workspace(spark, "upsert_reviews", data_dir)
-    return DailyUpsert(spark, ws.table("reviews")).run(src.book_reviews)
+    state = state_folder(spark, table_path(data_dir, "book_reviews"), ws.table("reviews"))
+    return DailyUpsert(spark, state).run(src.book_reviews)
 
 
 # ---------------------------------------------------------------- cleaning

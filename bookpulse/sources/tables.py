@@ -119,15 +119,23 @@ class CommitLog:
     def append(self, version: int, entry: DataFrame) -> None:
         write_table(entry, os.path.join(self.path, f"version={version}"))
 
-    def entries(self) -> list:
-        """Committed entries in version order (empty when none)."""
+    def _read(self) -> DataFrame | None:
         try:
-            df = self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return []
+                return None
             raise
-        return df.orderBy("version").collect()
+
+    def entries(self) -> list:
+        """Committed entries in version order (empty when none)."""
+        df = self._read()
+        return [] if df is None else df.orderBy("version").collect()
+
+    def newest(self):
+        """A row of the newest entry, or None; the others stay where they are."""
+        df = self._read()
+        return None if df is None else df.orderBy(F.desc("version")).first()
 
     def last(self):
         entries = self.entries()
@@ -171,23 +179,47 @@ class Workspace:
         return self.spark.read.parquet(path)
 
 
+FILE_IDENTITY = ["path", "modificationTime", "length"]
+
+
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, modification time and length of the Parquet files at ``path``; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return files.option("pathGlobFilter", "*.parquet").load(path).select(*FILE_IDENTITY)
+
+
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the Parquet files under ``data_dir`` (paths, sizes, times).
 
-    File contents are not read; the per-file hashes are combined in one
-    aggregate, so only a single row reaches the driver.
+    The per-file hashes are combined in one aggregate, so only a single row
+    reaches the driver.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(data_dir)
-        .select(F.xxhash64("path", "modificationTime", "length").alias("h"))
-    )
+    files = input_files(spark, data_dir).select(F.xxhash64(*FILE_IDENTITY).alias("h"))
     row = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("x")).collect()[0]
     return f"{row['n']}-{row['x']}"
 
 
+def state_folder(spark: SparkSession, source: str, folder: str) -> str:
+    """Where under ``folder`` the state built from the files of ``source`` lives.
+
+    New files continue the state.  When a file that it was built from was
+    replaced or removed, the state starts again in a folder of its own.
+    """
+    files = input_files(spark, source)
+    log = CommitLog(spark, os.path.join(folder, "inputs"))
+    last = log.newest()
+    generation, version = (last["generation"], last["version"]) if last else (1, 0)
+    if last:
+        known = spark.read.parquet(log.path).where(F.col("generation") == generation).select(*FILE_IDENTITY)
+        if known.join(files, FILE_IDENTITY, "left_anti").limit(1).count():
+            generation += 1
+        else:
+            files = files.join(known, FILE_IDENTITY, "left_anti")
+    if files.limit(1).count():
+        log.append(version + 1, files.withColumn("generation", F.lit(generation)))
+    return os.path.join(folder, f"state-{generation}")
+
+
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     """Collect a small reference table, refusing one over ``limit`` rows.
 

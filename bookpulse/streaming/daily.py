@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.sources.feed import valid_time
-from bookpulse.sources.tables import Workspace, table_path, write_table
+from bookpulse.sources.tables import Workspace, state_folder, table_path, write_table
 from bookpulse.streaming.source import changelog_writer, read_changes, review_stream, run_until_caught_up
 
 ALLOWANCE_DAYS = 3
@@ -88,5 +88,6 @@ def daily_review_counts(spark: SparkSession, source: str, folder: str, max_files
 
 def daily_review_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "daily_review_counts", data_dir)
-    counts = daily_review_counts(spark, table_path(data_dir, "book_reviews"), ws.base)
+    source = table_path(data_dir, "book_reviews")
+    counts = daily_review_counts(spark, source, state_folder(spark, source, ws.base))
     return counts.select("day", "reviews", "late_reviews")

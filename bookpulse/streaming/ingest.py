@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.sources.feed import current_reviews
-from bookpulse.sources.tables import Workspace, table_path, write_table
+from bookpulse.sources.tables import Workspace, state_folder, table_path, write_table
 from bookpulse.streaming.source import changelog_writer, read_changes, review_stream, run_until_caught_up
 
 CURRENT_COLUMNS = ["review_id", "Id", "User_id", "score", "summary", "text", "loaded_at"]
@@ -75,4 +75,5 @@ def stream_current_reviews(spark: SparkSession, source: str, folder: str, max_fi
 
 def stream_current_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_ingest_reviews", data_dir)
-    return stream_current_reviews(spark, table_path(data_dir, "book_reviews"), ws.base)
+    source = table_path(data_dir, "book_reviews")
+    return stream_current_reviews(spark, source, state_folder(spark, source, ws.base))

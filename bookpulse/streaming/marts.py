@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from bookpulse.plans.incremental import STATE_LAYOUT, MartState, refresh_marts
-from bookpulse.sources.tables import Workspace, table_path
+from bookpulse.sources.tables import Workspace, state_folder, table_path
 from bookpulse.streaming.source import review_stream, run_until_caught_up
 
 
@@ -47,4 +47,5 @@ def author_metrics_stream(
 
 def stream_author_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_author_metrics", data_dir, version=STATE_LAYOUT)
-    return author_metrics_stream(spark, data_dir, table_path(data_dir, "book_reviews"), ws.base)
+    source = table_path(data_dir, "book_reviews")
+    return author_metrics_stream(spark, data_dir, source, state_folder(spark, source, ws.base))
