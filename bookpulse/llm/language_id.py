@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Returned for texts that are null or hold no letter.
@@ -140,6 +140,16 @@ def learn_filters(
     return LanguageFilters.build({r["lang"]: np.array(r["grams"], np.int64).view(np.uint64) for r in grams})
 
 
+def has_letter(text: Column) -> Column:
+    """Whether ``text`` holds a letter of any script; false for null."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from the whole ``text``.
 

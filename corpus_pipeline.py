@@ -15,8 +15,14 @@ from bookpulse.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    found = language_id.identify_languages(docs, language_id.learn_filters(docs))
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Where no document says its language, none can be learned, and the letters alone decide.
+    """
+    filters = language_id.learn_filters(docs)
+    if not filters.languages:
+        return docs.where(language_id.has_letter(docs["text"]))
+    found = language_id.identify_languages(docs, filters)
     return found.where(found["lang_pred"] != language_id.UNDETERMINED).select(*docs.columns)
 
 
