@@ -18,6 +18,8 @@ from bookpulse.llm.common import RunFolder, save_ranked
 #: Projected dimensions and bits for each; together a curve's key has 63 bits at most.
 DIMENSIONS = 7
 DEPTH = 9
+#: Steps in which the distribution of a projection is known.
+RANK_STEPS = 64
 
 
 def hilbert_index(cells: np.ndarray, depth: int) -> np.ndarray:
@@ -61,6 +63,38 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return values.where(F.size("embedding") == (sizes[0]["n"] if sizes else 0))
 
 
+def projected_ranks(vectors: DataFrame, axes: np.ndarray) -> np.ndarray:
+    """Values at equal steps of rank, from least to largest, of all vectors' projections.
+
+    ``axes`` is curves x size x dimensions, the result curves x dimensions x
+    steps.  Each batch is summed up by its own values at these steps, and the
+    batches are merged by their weight, so a rank is off by about one step at
+    most.  Equal vectors count once in a batch: a crowd of them would push
+    apart the vectors around it.
+    """
+    at, dimensions = np.linspace(0, 1, RANK_STEPS + 1), axes.shape[2]
+
+    def summarize(batches):
+        for batch in batches:
+            points = np.stack(list({v.tobytes(): v for v in batch["embedding"]}.values())).astype(np.float64)
+            values = [np.quantile(points @ a, at, axis=0).T.ravel() for a in axes]
+            yield pd.DataFrame({"curve": range(len(axes)), "n": len(points), "values": values})
+
+    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        values = np.stack(parts["values"]).reshape(len(parts), dimensions, -1)
+        weights, merged = np.repeat(parts["n"].to_numpy(np.float64), len(at)), []
+        for k in range(dimensions):
+            line = values[:, k].ravel()
+            order = np.argsort(line)
+            rank = np.cumsum(weights[order])
+            merged.append(np.interp(at, (rank - rank[0]) / (rank[-1] - rank[0]), line[order]))
+        return pd.DataFrame({"curve": [key[0]], "values": [np.concatenate(merged)]})
+
+    parts = vectors.select("embedding").mapInPandas(summarize, "curve int, n long, values array<double>")
+    found = parts.groupBy("curve").applyInPandas(merge, "curve int, values array<double>").collect()
+    return np.array([r["values"] for r in sorted(found)]).reshape(-1, dimensions, len(at))
+
+
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's ``k`` nearest rows of ``block`` other than itself, ties to the smaller id."""
     a, b = (np.stack(side["embedding"]).astype(np.float64) for side in (queries, block))
@@ -104,16 +138,16 @@ def nearest_neighbours(
     random = np.random.default_rng(seed)
     axes = np.stack([np.linalg.qr(random.normal(size=(size, min(size, DIMENSIONS))))[0] for _ in range(curves)])
     shifts = random.uniform(size=(curves, axes.shape[2]))
-    reach = vectors.select(F.max(F.expr("sqrt(aggregate(embedding, 0D, (s, x) -> s + x * x))"))).head()[0] or 1.0
+    values, ranks = projected_ranks(vectors, axes), np.linspace(0, 1, RANK_STEPS + 1)
 
     def place(batches):
         for batch in batches:
             points = np.stack(batch["embedding"]).astype(np.float64)
             for curve in range(curves):
-                # from -reach..reach to 0..1, shifted within a cube of twice the size
-                unit = (np.clip(points @ axes[curve] / reach, -1, 1) + 1) / 2
-                # most projections are short: the grid is finest where they lie
-                unit = 1 / (1 + np.exp(-(unit - 0.5) * 2 * np.sqrt(size) * 1.7))
+                # by rank the grid is finest where most vectors lie, however long a few of them are
+                lines = zip((points @ axes[curve]).T, values[curve])
+                unit = np.stack([np.interp(line, known, ranks) for line, known in lines], axis=1)
+                # from 0..1, shifted within a cube of twice the size
                 cells = ((unit + shifts[curve]) / 2 * ((1 << DEPTH) - 1)).astype(np.int64)
                 yield batch.assign(curve=curve, key=hilbert_index(cells, DEPTH))[["curve", "key", "vec_id", "embedding"]]
 

@@ -34,6 +34,19 @@ def test_recall_against_all_distances(spark, data_root, run):
     assert np.mean([len(found[q] & set(expected[q])) / 10 for q in expected]) >= 0.9
 
 
+def test_recall_beside_very_long_vectors(spark, run):
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(6000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[1:2000:500] *= 10_000
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    expected, found = exact(rows), {}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for r in nearest_neighbours(table, run, least_window=0, block_rows=50).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert np.mean([len(found[q] & set(expected[q])) / 10 for q in expected]) >= 0.9
+
+
 def test_odd_vectors(spark, run):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(60)] + [(i, [1.0] * 8) for i in range(100, 160)]
