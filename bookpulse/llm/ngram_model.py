@@ -1,6 +1,7 @@
-"""An interpolated modified Kneser-Ney bigram model for scoring texts.
+"""An interpolated modified Kneser-Ney trigram model for scoring texts.
 
-Spark counts words and word pairs; the counts are stored as sorted arrays of
+Spark counts words and runs of three words, and from these how many different
+words stand before each pair and each word.  The counts are stored as sorted arrays of
 hashes or packed pairs in the cluster's shared folder, cut into shards.  The
 workers that score texts map these files into memory and search them, so no
 worker holds the model and executors on one machine share its pages.
@@ -107,8 +108,18 @@ def _count_row(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
+def interpolated(counts: np.ndarray, followed: np.ndarray, discount: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Discounted shares of ``counts``; what the discounts free is dealt by the lower order's ``low``.
+
+    ``followed`` holds for each context the sum of its counts and how many are 1, 2 and more.
+    """
+    total = np.maximum(followed[:, 0], 1)
+    high = np.maximum(counts - discount[np.minimum(counts, 3).astype(int)], 0) / total
+    return high + np.where(followed[:, 0] > 0, followed[:, 1:] @ discount[1:] / total, 1.0) * low
+
+
 @dataclass
-class BigramModel:
+class TrigramModel:
     """Where the arrays lie, and the totals that every score needs."""
 
     folder: str
@@ -116,6 +127,7 @@ class BigramModel:
     #: Id of each shard's first word; the last entry is the number of words.
     starts: np.ndarray
     tokens: int
+    triple_discounts: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
     pair_types: int = 0
@@ -145,17 +157,44 @@ class BigramModel:
                 counts[a:b][known] = mapped(self.folder, f"counts-{shard}")[at[known]]
         return ids[place], counts[place]
 
-    def pairs(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Each word with the one before it; ``ends`` are the places of the end tokens."""
+    def contexts(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The pair of words before each word; ``ends`` are the places of the end tokens.
+
+        Two start tokens stand before every text.
+        """
+        start = np.uint64(self.words + 1)
         before = np.empty_like(ids)
         before[1:] = ids[:-1]
-        before[0] = self.words + 1
-        before[ends[:-1] + 1] = self.words + 1  # a text starts
-        return before * np.uint64(self.words + 2) + ids
+        firsts = np.append(0, ends[:-1] + 1)
+        before[firsts] = start
+        second = np.empty_like(ids)
+        second[1:] = before[:-1]
+        second[firsts] = start
+        return second * np.uint64(self.words + 2) + before
 
     def log_probabilities(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after the one before it."""
-        wanted, place = np.unique(self.pairs(ids, ends), return_inverse=True)
+        """log10 of each word's probability after the two before it."""
+        contexts, place = np.unique(self.contexts(ids, ends), return_inverse=True)
+        triples, back = np.unique(place.astype(np.uint64) << np.uint64(32) | ids, return_inverse=True)
+        place, word = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(0xFFFFFFFF)
+        shards = self.shard_of_pair(contexts)
+        followed, counts = np.zeros((len(contexts), 4)), np.zeros(len(triples))
+        for shard in np.unique(shards):
+            here = np.flatnonzero(shards == shard)
+            at, known = find(mapped(self.folder, f"contexts-{shard}"), contexts[here])
+            followed[here[known]] = mapped(self.folder, f"followed-{shard}")[at[known]]
+            number = np.full(len(contexts), -1)
+            number[here[known]] = at[known]
+            inside = np.flatnonzero(number[place] >= 0)
+            wanted = number[place[inside]].astype(np.uint64) << np.uint64(32) | word[inside]
+            at, known = find(mapped(self.folder, f"triples-{shard}"), wanted)
+            counts[inside[known]] = mapped(self.folder, f"triple-counts-{shard}")[at[known]]
+        low = self.pair_probabilities(contexts[place] % np.uint64(self.words + 2), word)
+        return np.log10(interpolated(counts, followed[place], self.triple_discounts, low))[back]
+
+    def pair_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Each word's probability after one word, from how many different words precede the pair."""
+        wanted, place = np.unique(before * np.uint64(self.words + 2) + word, return_inverse=True)
         shards = self.shard_of_pair(wanted)
         counts = np.zeros(len(wanted))
         for shard in np.unique(shards):
@@ -166,13 +205,10 @@ class BigramModel:
         followed, different = self.word_facts(before)[:, :4], self.word_facts(word)[:, 4]
         low = np.maximum(different - self.word_discounts[np.minimum(different, 3).astype(int)], 0)
         low = (low / max(self.pair_types, 1)) + self.spread / (self.words + 1)
-        total = np.maximum(followed[:, 0], 1)
-        high = np.maximum(counts - self.pair_discounts[np.minimum(counts, 3).astype(int)], 0) / total
-        rest = np.where(followed[:, 0] > 0, followed[:, 1:] @ self.pair_discounts[1:] / total, 1.0)
-        return np.log10(high + rest * low)[place]
+        return interpolated(counts, followed, self.pair_discounts, low)[place]
 
     def word_facts(self, ids: np.ndarray) -> np.ndarray:
-        """Per word: how often it is followed, by how many words once, twice and more, and how many precede it."""
+        """Per word: the summed counts of its pairs, how many of them count 1, 2 and more, and how many words precede it."""
         wanted, place = np.unique(ids, return_inverse=True)
         out = np.zeros((len(wanted), 5))
         shards = self.shard_of_id(wanted)
@@ -207,12 +243,12 @@ def _dealt(shards: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"shard": found, "data": data})
 
 
-def train(texts: DataFrame, run: RunFolder) -> BigramModel:
+def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
     """Count the column ``text`` of all rows and store the model in the run's folder."""
     folder = local_path(os.path.join(run.path, "model"))
     size = texts.agg(F.sum(F.length("text"))).head()[0] or 0
     shards = 1 + size // SHARD_CHARACTERS
-    model = BigramModel(folder, shards, np.zeros(shards + 1, np.int64), 0)
+    model = TrigramModel(folder, shards, np.zeros(shards + 1, np.int64), 0)
 
     def count_words(batches):
         for batch in batches:
@@ -236,12 +272,34 @@ def train(texts: DataFrame, run: RunFolder) -> BigramModel:
     if model.words >= (1 << 32) - 2:
         raise ValueError("pairs of more than 2^32 different words don't fit into 64 bits")
 
-    def count_pairs(batches):
+    def count_triples(batches):
         for batch in batches:
             for texts in _portions(batch["text"], COUNTED_CHARACTERS):
                 keys, ends = _texts_together(texts)
-                pairs, counts = np.unique(model.pairs(model.word_ids(keys)[0], ends), return_counts=True)
-                yield _dealt(model.shard_of_pair(pairs), pairs, counts)
+                ids = model.word_ids(keys)[0]
+                contexts, place = np.unique(model.contexts(ids, ends), return_inverse=True)
+                triples, counts = np.unique(place.astype(np.uint64) << np.uint64(32) | ids, return_counts=True)
+                before = contexts[(triples >> np.uint64(32)).astype(np.int64)]
+                yield _dealt(model.shard_of_pair(before), before, triples & np.uint64(0xFFFFFFFF), counts)
+
+    def store_triples(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        """Store a shard's contexts with all that follows them; returns the pairs that end its triples."""
+        before, word, counts = np.concatenate([unpack_columns(d, 3) for d in parts["data"]], axis=1)
+        contexts, place = np.unique(before, return_inverse=True)
+        triples, (counts,) = summed([np.stack([place.astype(np.uint64) << np.uint64(32) | word, counts])])
+        place = (triples >> np.uint64(32)).astype(np.int64)
+        kinds = (counts, counts == 1, counts == 2, counts > 2)
+        followed = np.stack([np.bincount(place, k, len(contexts)) for k in kinds], axis=1)
+        save_array(folder, f"contexts-{key[0]}", contexts)
+        save_array(folder, f"followed-{key[0]}", followed.astype(np.float32))
+        save_array(folder, f"triples-{key[0]}", triples)
+        save_array(folder, f"triple-counts-{key[0]}", counts.astype(np.uint32))
+        base = np.uint64(model.words + 2)
+        pairs = contexts[place] % base * base + (triples & np.uint64(0xFFFFFFFF))
+        pairs, different = np.unique(pairs, return_counts=True)
+        out = _dealt(model.shard_of_pair(pairs), pairs, different)
+        out["n"] = [_count_row(counts)] + [[0, 0, 0, 0]] * (len(out) - 1)
+        return out
 
     def store_pairs(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         pairs, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
@@ -271,14 +329,20 @@ def train(texts: DataFrame, run: RunFolder) -> BigramModel:
         save_array(folder, f"facts-{key[0]}", table)
         return pd.DataFrame({"n": [_count_row(facts[4])], "pairs": [int(facts[4].sum())], "types": [int((facts[4] > 0).sum())]})
 
-    parts = texts.select("text").mapInPandas(count_pairs, "shard long, data binary")
+    parts = texts.select("text").mapInPandas(count_triples, "shard long, data binary")
+    triples = run.save(
+        parts.groupBy("shard").applyInPandas(store_triples, "shard long, data binary, n array<long>"), "pairs"
+    )
+    of_triples = triples.select(*(F.sum(F.get("n", k)) for k in range(4))).head()
     pairs = run.save(
-        parts.groupBy("shard").applyInPandas(store_pairs, "shard long, data binary, n array<long>"), "word-facts"
+        triples.select("shard", "data").groupBy("shard").applyInPandas(store_pairs, "shard long, data binary, n array<long>"), "word-facts"
     )
+    run.drop("pairs")
     of_pairs = pairs.select(*(F.sum(F.get("n", k)) for k in range(4))).head()
     stored = pairs.select("shard", "data").groupBy("shard").applyInPandas(store_facts, "n array<long>, pairs long, types long").collect()
     if model.tokens:
         of_words = np.sum([r["n"] for r in stored], axis=0)
+        model.triple_discounts = discounts(of_triples)
         model.pair_discounts, model.word_discounts = discounts(of_pairs), discounts(of_words)
         model.pair_types = sum(r["pairs"] for r in stored)
         more = sum(r["types"] for r in stored) - of_words[0] - of_words[1]
@@ -286,7 +350,7 @@ def train(texts: DataFrame, run: RunFolder) -> BigramModel:
     return model
 
 
-def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """``docs`` with the token counts and scores of its column ``text`` in a struct ``lm``.
 
     ``n_tokens`` counts words and the end; ``n_known`` those seen in training.

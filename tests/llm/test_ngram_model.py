@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,21 +12,24 @@ TEXTS = ["a b a b c", "a b d", "B a c c", "", "d d d a b", "c a b a", "e f g", "
 
 
 def kneser_ney(texts):
-    """The model's probability as a plain function of the word before and the word."""
-    lines = [["<s>", *(t or "").lower().split(), "</s>"] for t in texts]
-    pairs = Counter(p for line in lines for p in zip(line, line[1:]))
+    """The model's probability as a plain function of the two words before and the word."""
+    lines = [["<s>", "<s>", *(t or "").lower().split(), "</s>"] for t in texts]
+    triples = Counter(p for line in lines for p in zip(line, line[1:], line[2:]))
+    pairs = Counter((v, w) for _, v, w in triples)
     before = Counter(w for _, w in pairs)
-    d = discounts(np.array([sum(c == k for c in pairs.values()) for k in (1, 2, 3, 4)]))
-    e = discounts(np.array([sum(c == k for c in before.values()) for k in (1, 2, 3, 4)]))
-    spread = sum(e[min(c, 3)] for c in before.values()) / len(pairs)
+    c, d, e = (discounts(np.array([sum(n == k for n in x.values()) for k in (1, 2, 3, 4)])) for x in (triples, pairs, before))
+    spread = sum(e[min(n, 3)] for n in before.values()) / len(pairs)
 
-    def chance(u, w):
-        low = max(before[w] - e[min(before[w], 3)], 0) / len(pairs) + spread / (len(before) + 1)
-        after = [c for (a, _), c in pairs.items() if a == u]
+    def mixed(counts, context, w, discount, low):
+        after = [n for key, n in counts.items() if key[:-1] == context]
         if not after:
             return low
-        c = pairs[u, w]
-        return max(c - d[min(c, 3)], 0) / sum(after) + sum(d[min(x, 3)] for x in after) / sum(after) * low
+        n = counts[*context, w]
+        return max(n - discount[min(n, 3)], 0) / sum(after) + sum(discount[min(x, 3)] for x in after) / sum(after) * low
+
+    def chance(u, v, w):
+        low = max(before[w] - e[min(before[w], 3)], 0) / len(pairs) + spread / (len(before) + 1)
+        return mixed(triples, (u, v), w, c, mixed(pairs, (v,), w, d, low))
 
     return chance, before
 
@@ -39,13 +43,20 @@ def test_scores_match_the_formula(spark, run):
     tokens = [w for t in TEXTS for w in [*t.lower().split(), "</s>"]]
     counts = Counter(tokens)
     for r in rows:
-        line = ["<s>", *(r["text"] or "").lower().split(), "</s>"]
-        assert r["lm"]["score"] == pytest.approx(sum(math.log10(chance(u, w)) for u, w in zip(line, line[1:])), rel=1e-5)
-        base = sum(math.log10((counts[w] + 1) / (len(tokens) + len(counts) + 1)) for w in line[1:])
+        line = ["<s>", "<s>", *(r["text"] or "").lower().split(), "</s>"]
+        assert r["lm"]["score"] == pytest.approx(sum(math.log10(chance(*x)) for x in zip(line, line[1:], line[2:])), rel=1e-5)
+        base = sum(math.log10((counts[w] + 1) / (len(tokens) + len(counts) + 1)) for w in line[2:])
         assert r["lm"]["base_score"] == pytest.approx(base)
-        assert (r["lm"]["n_tokens"], r["lm"]["n_known"]) == (len(line) - 1, sum(w in counts for w in line[1:]))
-    for u in ["<s>", *words, "never seen"]:
-        assert sum(chance(u, w) for w in [*words, "unknown"]) == pytest.approx(1)
+        assert (r["lm"]["n_tokens"], r["lm"]["n_known"]) == (len(line) - 2, sum(w in counts for w in line[2:]))
+    for u, v in product(["<s>", *words, "never seen"], repeat=2):
+        assert sum(chance(u, v, w) for w in [*words, "unknown"]) == pytest.approx(1)
+
+
+def test_the_word_before_the_last_counts(spark, run):
+    model = train(spark.createDataFrame([("a x b",), ("c x d",)] * 5, "text string"), run)
+    rows = score_texts(spark.createDataFrame([("a x b",), ("a x d",)], "text string"), model).collect()
+    scores = {r["text"]: r["lm"]["score"] for r in rows}
+    assert scores["a x b"] > scores["a x d"] + 0.1
 
 
 def test_shards_give_the_same_model(spark, sf001, run, monkeypatch):
