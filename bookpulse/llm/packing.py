@@ -9,6 +9,7 @@ run.  Each piece then takes the slot planned for its rank within its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -23,6 +24,7 @@ from bookpulse.llm.common import RunFolder
 PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+LONG_SPACE = re.compile(r"\s{100000}")
 
 
 @cache
@@ -47,6 +49,27 @@ def load_encoding(path: str):
     return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def load_tokenizer(path: str, special: bool):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = not special
+    return tokenizer
+
+
+def encode(path: str, text: str, special: bool = True) -> np.ndarray:
+    """Ids of ``text``; with ``special``, special tokens' strings in it give their ids.
+
+    tiktoken runs out of stack on white space of about a million characters, so
+    ``tokenizers`` takes the texts with long runs of it.
+    """
+    if LONG_SPACE.search(text):
+        return np.array(load_tokenizer(path, special).encode(text, add_special_tokens=False).ids, np.uint32)
+    allowed = "all" if special else set()
+    return load_encoding(path).encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int = 0) -> DataFrame:
     """Every document's tokens and one ``end_id``, cut into pieces of ``length``.
 
@@ -57,11 +80,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int, end_id: int
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_path)
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4")
+                ids = encode(tokenizer_path, text or "").astype("<u4")
                 ids = np.append(ids, np.array([end_id], "<u4"))
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 if len(ids) < length:

@@ -19,9 +19,12 @@ from bookpulse.llm import (
     ngram_model,
     packing,
     page_text,
+    personal_data,
     repeated_passages,
     secret_scan,
     simhash,
+    token_alignment,
+    vector_codes,
 )
 from bookpulse.llm.common import RunFolder, fold, read
 
@@ -34,6 +37,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_file() -> str:
+    """The sentencepiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that are equal but for the case of A-Z, and which row stays."""
     return exact_dedup.copy_groups(read(spark, data_dir, "documents"), RunFolder(spark, "exact-copies"))
@@ -101,3 +109,25 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "lm.score",
         F.pow(F.lit(10.0), -F.col("lm.score") / F.col("lm.n_tokens")).alias("perplexity"),
     )
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document."""
+    docs = read(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_field(docs))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of 8 x 4 bits for every vector, with what they lose."""
+    codes, books = vector_codes.learn_codes(read(spark, data_dir, "embeddings"), RunFolder(spark, "vector-codes"))
+    digits = F.lower(F.hex("code")).alias("code")
+    digest = F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(codes).select("vec_id", digits, "error", "label_error", digest)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    docs = read(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(docs, RunFolder(spark, "alignment"), tokenizer_file(), piece_file())

@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from bookpulse.llm.packing import load_encoding, pack_documents, plan_best_fit
+from bookpulse.llm.packing import encode, load_encoding, pack_documents, plan_best_fit
 from bookpulse.llm.queries import tokenizer_file
 
 
@@ -73,3 +73,9 @@ def test_vocabulary_gives_the_tokenizers_ids():
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(2000)]
     for text in [*texts, "don't I'LL we've", "a<|endoftext|>b", os.linesep * 9]:
         assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_long_white_space():
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    for text in (" " * 2_000_000 + "a<|endoftext|>", "b" + "\n" * 400_000):
+        assert encode(tokenizer_file(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
