@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bookpulse.functions import labels, lists, text, vectors
 from bookpulse.operators import audit, cleaning, interview, metrics, scoring, taxonomy
 from bookpulse.operators import activity, complaints, encoders, neighbours
+from bookpulse.operators.vector_index import VectorIndex
 from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Marts, Sources
 from bookpulse.sources import exports, feed
 from bookpulse.sources.tables import Workspace, state_folder, table_path
@@ -289,6 +290,26 @@ def ann_similar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.ann_similar_reviews(table, k=5)
 
 
+def recruit_by_topic(spark: SparkSession, data_dir: str, topics: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """For each topic (``query_id``, ``q``), the readers whose reviews speak of it most.
+
+    The search index is built on the first call for these input files; later
+    calls search the stored one.  Topics are the category terms unless given.
+    """
+    run = Enrichment(spark, data_dir, "recruit_by_topic", resume=True)
+    terms = run.src.term_vectors.where(F.size("text_embedding") == scoring.VECTOR_DIM)
+    terms = terms.select(F.col("term").alias("query_id"), F.col("text_embedding").alias("q"))
+    index = VectorIndex(spark, run.ws.table("index"))
+    if not index.is_tuned():
+        readers = cleaning.eligible_reviews(run.clean()).select("review_id", F.col("User_id").alias("reader"))
+        index.build(neighbours.eligible_unit_vectors(run.clean(), run.src.review_vectors).join(readers, "review_id"))
+        index.tune(terms, k)
+    found = index.search(terms if topics is None else topics, k)
+    return found.select(
+        F.col("query_id").alias("term"), "rank", F.col("reader").alias("User_id"), "review_id", "similarity"
+    )
+
+
 # ---------------------------------------------------------------- genres
 
 
