@@ -1,41 +1,150 @@
 """Incremental refresh of the author and genre marts.
 
-A new load of deliveries touches few editions.  Popularity (ratingsCount)
-and therefore eligibility depend only on the rows of an edition, so only the
-reviews of touched editions are cleaned and scored again.  Term counts are
-updated by difference, the anchors re-chosen and the vocabulary re-mapped
-(vocabulary-sized work); rows whose term changed genre are relabelled.
-Finally only authors and genres touched by changed rows are re-aggregated;
-every other mart row is kept as it was.  The result equals a full rebuild.
-
-The state of one refresh lives in a version folder; its entry in a commit
-log is written last, so a stopped refresh leaves the previous version
-current and a rerun redoes the same refresh.
+The marts need few facts of a review: its edition, score, authors, terms and
+aspects.  They are kept once per review, and a refresh appends those of the
+changed reviews only.  Beside them stand sums that can be taken back: rows per
+edition and per term, and the measures' sums and counts per author and genre.
+Changed reviews are subtracted as they were and added as they are, so no other
+review of an author is read.
+
+A load can change more than its own reviews: an edition that reaches 30 rows
+makes all its reviews eligible, and a term may move to another genre.  Those
+reviews are taken back and added again, too.  The result equals a full build.
+
+Each refresh writes into a version folder; its entry in a commit log is written
+last, so a stopped refresh leaves the previous version current and a rerun
+redoes the same refresh.
 """
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookpulse.functions import labels, lists, text
+from bookpulse.functions.columns import let
 from bookpulse.operators import cleaning, metrics, scoring, taxonomy
-from bookpulse.plans.pipeline import ANCHORS, MAPPED_COLUMNS, THRESHOLD, Enrichment, Sources, marts_stage
+from bookpulse.plans.pipeline import ANCHORS, MIN_RATINGS, THRESHOLD, Sources
 from bookpulse.sources import feed
 from bookpulse.sources.tables import CommitLog, Workspace, input_fingerprint, write_table
 
-STATE_TABLES = ["current", "clean", "term_counts", "mapping", "scored", "author_metrics", "genre_metrics"]
+#: Tables of a version beside the reviews' facts.
+STATE_TABLES = ["editions", "terms", "mapping", "author_sums", "genre_sums", "author_metrics", "genre_metrics"]
 # Layout of the state folders; part of the workspace key so that state
 # written in another layout is never read.
-STATE_LAYOUT = "mart-state-3"
+STATE_LAYOUT = "mart-state-4"
+#: Appended facts are merged into one table once they hold this share of all.
+MERGE_SHARE = 0.25
+
+MEASURED = {
+    "avg_score": F.col,
+    "satisfaction_rate": lambda c: labels.is_positive(F.col(c)),
+    "polarization": lambda c: labels.is_extreme(F.col(c)),
+}
+ASPECTS = ["plot", "style", "pacing"]
+SUMMED = [*MEASURED, *ASPECTS]
+
+
+def review_facts(deliveries: DataFrame, src: Sources) -> DataFrame:
+    """What the marts need of every review: one row for its latest delivery.
+
+    ``rows`` counts its catalogue matches (1 without any).  Only matches with
+    known authors and a category give ``authors`` and ``terms``; a term stands
+    as often as it is listed.
+    """
+    latest = feed.current_reviews(deliveries).select("review_id", "Id", "Title", "User_id", "score", "loaded_at")
+    authors = let(
+        lists.fill_unknown_list(F.col("clean_authors_list")),
+        lambda a: F.when((F.size(a) > 0) & ~lists.has_unknown(a), a),
+    )
+    terms = F.filter(F.transform("categories_list", text.clean_category_term), lambda t: t != "")
+    catalog = cleaning.prepare_catalog(src.catalog()).select("Title", authors.alias("authors"), terms.alias("terms"))
+    catalog = catalog.withColumn("ok", F.col("authors").isNotNull() & (F.size("terms") > 0))
+    # one row per title, so that the join multiplies no review
+    listed = lambda c: F.flatten(F.collect_list(F.when(F.col("ok"), F.col(c)))).alias(c)
+    titles = catalog.groupBy("Title").agg(F.count("*").alias("rows"), listed("authors"), listed("terms"))
+    aspects = scoring.aspect_scores(
+        src.review_vectors.join(latest.select("review_id"), "review_id", "left_semi"), src.aspect_prompts
+    )
+    none = F.array().cast("array<string>")
+    return (
+        latest.join(titles, "Title", "left")
+        .join(aspects, "review_id", "left")
+        .select(
+            "review_id",
+            "Id",
+            "loaded_at",
+            F.col("score").cast("double").alias("score"),
+            (F.coalesce("User_id", F.lit(cleaning.UNKNOWN)) != cleaning.UNKNOWN).alias("known"),
+            F.coalesce("rows", F.lit(1)).alias("rows"),
+            F.array_distinct(F.coalesce("authors", none)).alias("authors"),
+            F.coalesce("terms", none).alias("terms"),
+            *[F.coalesce(f"aspect_{a}", F.lit(0.0)).alias(a) for a in ASPECTS],
+        )
+    )
+
+
+def counted(rows: DataFrame, key: str, value: Column, sign: int) -> DataFrame:
+    return rows.groupBy(key).agg((F.sum(value) * sign).alias("rows"))
+
+
+def combined(parts: list[DataFrame], key: str) -> DataFrame:
+    """Signed sums of equal keys added up; keys that nothing is left of disappear."""
+    whole = reduce(DataFrame.unionByName, parts)
+    sums = whole.groupBy(key).agg(*[F.sum(c).cast(t).alias(c) for c, t in whole.dtypes if c != key])
+    return sums.where(F.col("rows") > 0)
+
+
+def term_rows(facts: DataFrame) -> DataFrame:
+    return facts.select(F.explode("terms").alias("term"))
+
+
+def entity_sums(facts: DataFrame, editions: DataFrame, mapping: DataFrame | None, sign: int) -> DataFrame:
+    """Signed sums and counts of all measures per author, or per genre where there is a ``mapping``.
+
+    Sums are decimals, so what was added can be taken back without a rest.
+    """
+    popular = editions.select("Id", (F.col("rows") >= MIN_RATINGS).alias("popular"))
+    rated = facts.join(popular, "Id", "left").withColumn("eligible", F.col("known") & F.coalesce("popular", F.lit(False)))
+    values = {name: fn("score") for name, fn in MEASURED.items()}
+    values |= {a: F.when(F.col("eligible"), F.col(a)).otherwise(0.0) for a in ASPECTS}
+    values = [v.try_cast("decimal(28,16)").alias(name) for name, v in values.items()]
+    if mapping is None:
+        pairs = rated.select("review_id", F.explode("authors").alias("entity"), *values).where("entity IS NOT NULL")
+    else:
+        terms = rated.select("review_id", F.explode(F.array_distinct("terms")).alias("term"), *values)
+        pairs = terms.join(mapping.select("term", F.col("genre").alias("entity")), "term").drop("term")
+        pairs = pairs.dropDuplicates(["review_id", "entity"])
+    sums = [(F.sum(c) * sign).cast("decimal(38,16)").alias(f"sum_{c}") for c in SUMMED]
+    counts = [(F.count(c) * sign).alias(f"n_{c}") for c in SUMMED]
+    return pairs.groupBy("entity").agg((F.count("*") * sign).alias("rows"), *sums, *counts)
+
+
+def mart(sums: DataFrame, entity: str, min_reviews: int = metrics.MIN_REVIEWS) -> DataFrame:
+    """The mart that the sums of an entity give."""
+    mean = lambda c: (F.col(f"sum_{c}").cast("double") / F.when(F.col(f"n_{c}") > 0, F.col(f"n_{c}"))).alias(c)
+    return sums.where(F.col("rows") >= min_reviews).select(
+        F.col("entity").alias(entity), F.col("rows").alias("reviews"), *map(mean, SUMMED)
+    )
+
+
+@dataclass
+class State:
+    """The committed tables: facts in the order they were appended, and the others by name."""
+
+    facts: list[str]
+    tables: dict[str, DataFrame]
 
 
 class MartState:
     """Versioned tables of one incremental mart pipeline.
 
-    A commit records where each state table of the version lives; tables are
-    never copied, so a refresh writes only what it recomputed.
+    A commit records where each table of the version lives; facts that a
+    refresh didn't change stay where they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,139 +155,94 @@ class MartState:
         return CommitLog(self.spark, os.path.join(self.folder, "commits"))
 
     def version(self) -> int | None:
-        last = self._log().last()
+        last = self._log().newest()
         return None if last is None else int(last["version"])
 
-    def tables(self, version: int) -> dict[str, DataFrame]:
+    def read(self, version: int) -> State:
         entry = [r for r in self._log().entries() if int(r["version"]) == version][0]
-        return {n: self.spark.read.parquet(entry[n]) for n in STATE_TABLES}
+        return State(entry["facts"], {n: self.spark.read.parquet(entry[n]) for n in STATE_TABLES})
 
-    def commit(self, version: int, paths: dict[str, str]) -> dict[str, DataFrame]:
-        row = self.spark.createDataFrame([tuple(paths[n] for n in STATE_TABLES)], ", ".join(f"{n} string" for n in STATE_TABLES))
+    def tables(self, version: int) -> dict[str, DataFrame]:
+        return self.read(version).tables
+
+    def commit(self, version: int, facts: list[str], paths: dict[str, str]) -> dict[str, DataFrame]:
+        schema = "facts array<string>, " + ", ".join(f"{n} string" for n in STATE_TABLES)
+        row = self.spark.createDataFrame([(facts, *[paths[n] for n in STATE_TABLES])], schema)
         self._log().append(version, row)
         return self.tables(version)
 
 
-def _initial_paths(run: Enrichment, write) -> dict[str, str]:
-    marts = marts_stage(run.analyzed())
-    return {
-        "current": run.ws.table("current_reviews"),
-        "clean": run.ws.table("clean_reviews"),
-        "term_counts": run.ws.table("term_counts"),
-        "mapping": run.ws.table("genre_mapping"),
-        "scored": run.ws.table("scored_reviews"),
-        "author_metrics": write(marts.authors, "author_metrics"),
-        "genre_metrics": write(marts.genres, "genre_metrics"),
-    }
-
-
-def refresh(
-    spark: SparkSession,
-    src: Sources,
-    old: dict[str, DataFrame],
-    deliveries: DataFrame,
-    scratch,
-    k: int = ANCHORS,
-    threshold: float = THRESHOLD,
-) -> dict[str, DataFrame]:
-    """New state tables after merging ``deliveries`` into ``old``.
+def live_facts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The newest facts of every review.
 
-    ``scratch(df, name)`` materializes an intermediate result.
+    The appended folders are small beside the first one, so finding what they
+    replace takes no shuffle of the whole.
     """
-    new_ids = scratch(deliveries.select("review_id", "Id").distinct(), "new_ids")
-    # current reviews: only reviews with new deliveries change
-    touched_current = old["current"].join(new_ids.select("review_id"), "review_id", "left_semi")
-    editions = scratch(
-        new_ids.select("Id").unionByName(touched_current.select("Id")).distinct(), "editions"
-    )
-    changed = feed.current_reviews(touched_current.unionByName(deliveries.select(*old["current"].columns)))
-    current = old["current"].join(new_ids.select("review_id"), "review_id", "left_anti").unionByName(changed)
-    current = scratch(current, "current")
+    parts = [spark.read.parquet(f).withColumn("_at", F.lit(i)) for i, f in enumerate(folders)]
+    if len(parts) == 1:
+        return parts[0].drop("_at")
+    newest = reduce(DataFrame.unionByName, [p.select("review_id", "_at") for p in parts[1:]])
+    newest = newest.groupBy("review_id").agg(F.max("_at").alias("_newest"))
+    rows = reduce(DataFrame.unionByName, parts).join(newest, "review_id", "left")
+    return rows.where(F.col("_newest").isNull() | (F.col("_at") == F.col("_newest"))).drop("_at", "_newest")
 
-    # cleaned rows of touched editions (popularity depends on the edition only)
-    clean_e = cleaning.clean_reviews(
-        current.join(editions, "Id", "left_semi"), src.catalog(), src.stop_words
-    )
-    clean_e = scratch(clean_e, "clean_touched")
-    clean_old_e = old["clean"].join(editions, "Id", "left_semi")
-    clean = old["clean"].join(editions, "Id", "left_anti").unionByName(clean_e)
-
-    # term counts by difference, anchors and mapping over the vocabulary
-    removed = taxonomy.term_counts(taxonomy.term_rows(clean_old_e)).withColumnRenamed("rows", "_minus")
-    added = taxonomy.term_counts(taxonomy.term_rows(clean_e)).withColumnRenamed("rows", "_plus")
-    counts = (
-        old["term_counts"]
-        .join(removed, "term", "full_outer")
-        .join(added, "term", "full_outer")
-        .select(
-            "term",
-            (F.coalesce("rows", F.lit(0)) - F.coalesce("_minus", F.lit(0)) + F.coalesce("_plus", F.lit(0)))
-            .cast("bigint")
-            .alias("rows"),
-        )
-        .filter(F.col("rows") > 0)
-    )
-    counts = scratch(counts, "term_counts")
-    anchors = taxonomy.top_anchors(counts, k)
-    mapping = scratch(
-        taxonomy.nearest_anchor(counts.select("term"), anchors, src.term_vectors, threshold), "mapping"
-    )
-    relabel = (
-        mapping.alias("n")
-        .join(old["mapping"].alias("o"), "term", "full_outer")
-        .filter(~F.col("n.genre").eqNullSafe(F.col("o.genre")))
-        .select("term", F.col("n.genre").alias("_genre"), F.col("o.genre").alias("_old_genre"))
-    )
-    relabel = scratch(relabel, "relabel")
 
-    # scored rows: rescore touched editions, relabel rows of remapped terms
-    mapped_e = taxonomy.apply_genre_mapping(taxonomy.term_rows(clean_e), mapping).select(*MAPPED_COLUMNS)
-    scored_e = scratch(
-        scoring.analyze_reviews(mapped_e, src.review_vectors, src.aspect_prompts, src.sentiment_lexicon),
-        "scored_touched",
-    )
-    scored_old_e = old["scored"].join(editions, "Id", "left_semi")
-    kept = old["scored"].join(editions, "Id", "left_anti")
-    kept = (
-        kept.join(relabel.select(F.col("term").alias("categories"), "_genre"), "categories", "left")
-        .withColumn("categories_clean", F.coalesce("_genre", "categories_clean"))
-        .drop("_genre")
-        .select(*old["scored"].columns)
-    )
-    scored = scratch(kept.unionByName(scored_e.select(*old["scored"].columns)), "scored")
+def refresh(spark: SparkSession, src: Sources, old: State | None, deliveries: DataFrame, write) -> tuple[list[str], dict]:
+    """Apply ``deliveries`` to ``old``; returns the folders of facts and the other tables' paths.
 
-    # marts: re-aggregate touched entities only
-    changed_rows = scored_old_e.unionByName(scored_e.select(*old["scored"].columns))
-    touched_authors = scratch(
-        changed_rows.select(F.explode("clean_authors").alias("clean_authors")).filter(F.col("clean_authors").isNotNull()).distinct(),
-        "touched_authors",
-    )
-    touched_genres = scratch(
-        changed_rows.select("categories_clean")
-        .unionByName(relabel.select(F.col("_genre").alias("categories_clean")))
-        .unionByName(relabel.select(F.col("_old_genre").alias("categories_clean")))
-        .filter(F.col("categories_clean").isNotNull())
-        .distinct(),
-        "touched_genres",
-    )
-    coerced = metrics.coerce_metrics(scored)
-    author_rows = metrics.author_pairs(coerced).join(touched_authors, "clean_authors", "left_semi")
-    authors_new = metrics.entity_metrics(author_rows, ["clean_authors"]).select("clean_authors", *metrics.MEASURES)
-    genre_rows = coerced.select("review_id", "score", "aspect_plot", "aspect_style", "aspect_pacing", "categories_clean").join(
-        touched_genres, "categories_clean", "left_semi"
-    )
-    genres_new = metrics.entity_metrics(genre_rows, ["categories_clean"]).select("categories_clean", *metrics.MEASURES)
-    authors = old["author_metrics"].join(touched_authors, "clean_authors", "left_anti").unionByName(authors_new)
-    genres = old["genre_metrics"].join(touched_genres, "categories_clean", "left_anti").unionByName(genres_new)
-    return {
-        "current": current,
-        "clean": clean,
-        "term_counts": counts,
-        "mapping": mapping,
-        "scored": scored,
-        "author_metrics": authors,
-        "genre_metrics": genres,
-    }
+    ``write(df, name)`` writes a table of the new version and returns its path.
+    """
+
+    def scratch(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(write(df, name))
+
+    incoming = feed.current_reviews(deliveries)
+    if old is None:
+        facts = [write(review_facts(incoming, src), "facts")]
+        after, before, was = spark.read.parquet(facts[0]), None, {}
+    else:
+        live, was = live_facts(spark, old.facts), old.tables
+        stored = live.select("review_id", F.col("loaded_at").alias("_stored"))
+        incoming = incoming.join(stored, "review_id", "left").where("_stored IS NULL OR loaded_at > _stored").drop("_stored")
+        facts = [*old.facts, write(review_facts(incoming, src), "facts")]
+        after = spark.read.parquet(facts[-1])
+        before = scratch(live.join(after.select("review_id"), "review_id", "left_semi"), "replaced")
+
+    def updated(name: str, change) -> DataFrame:
+        """A table of signed sums after the change."""
+        parts = [change(after, 1)] + ([was[name], change(before, -1)] if old else [])
+        return scratch(combined(parts, parts[0].columns[0]), name)
+
+    editions = updated("editions", lambda rows, sign: counted(rows, "Id", F.col("rows"), sign))
+    terms = updated("terms", lambda rows, sign: counted(term_rows(rows), "term", F.lit(1), sign))
+    anchors = taxonomy.top_anchors(terms, ANCHORS)
+    mapping = scratch(taxonomy.nearest_anchor(terms.select("term"), anchors, src.term_vectors, THRESHOLD), "mapping")
+
+    if old:
+        popular = lambda rows: F.coalesce(rows, F.lit(0)) >= MIN_RATINGS
+        then, now = was["editions"].select("Id", F.col("rows").alias("_then")), editions.select("Id", F.col("rows").alias("_now"))
+        turned = then.join(now, "Id", "full_outer").where(popular(F.col("_then")) != popular(F.col("_now"))).select("Id")
+        moved = was["mapping"].select("term", F.col("genre").alias("_then")).join(mapping, "term")
+        moved = moved.where("_then <> genre").select("term")
+        others = live.join(after.select("review_id"), "review_id", "left_anti")
+        by_term = others.select("review_id", F.explode("terms").alias("term")).join(moved, "term", "left_semi")
+        affected = others.join(turned, "Id", "left_semi").select("review_id").unionByName(by_term.select("review_id"))
+        carried = scratch(others.join(affected.distinct(), "review_id", "left_semi"), "carried")
+        before, after = before.unionByName(carried), after.unionByName(carried)
+
+    paths = {}
+    for level, entity, by in (("author", "clean_authors", False), ("genre", "categories_clean", True)):
+        parts = [entity_sums(after, editions, mapping if by else None, 1)]
+        if old:
+            parts += [was[f"{level}_sums"], entity_sums(before, was["editions"], was["mapping"] if by else None, -1)]
+        paths[f"{level}_sums"] = write(combined(parts, "entity"), f"{level}_sums")
+        paths[f"{level}_metrics"] = write(mart(spark.read.parquet(paths[f"{level}_sums"]), entity), f"{level}_metrics")
+
+    if len(facts) > 1:
+        appended = spark.read.parquet(*facts[1:]).count()
+        if appended > MERGE_SHARE * spark.read.parquet(facts[0]).count():
+            facts = [write(live_facts(spark, facts), "merged_facts")]
+    return facts, paths
 
 
 def refresh_marts(
@@ -191,30 +255,21 @@ def refresh_marts(
     skipped, so replays change nothing.
     """
     state = MartState(spark, folder)
-    current_version = state.version()
-    if current_version is not None and version <= current_version:
-        return state.tables(current_version)
+    current = state.version()
+    if current is not None and version <= current:
+        return state.tables(current)
     run_dir = os.path.join(folder, f"v{version:09d}")
-    written: dict[str, str] = {}
 
     def write(df: DataFrame, name: str) -> str:
         path = os.path.join(run_dir, name)
         write_table(df, path)
-        written[name] = path
         return path
 
-    def scratch(df: DataFrame, name: str) -> DataFrame:
-        return spark.read.parquet(write(df, name))
-
-    deliveries = scratch(deliveries, "deliveries")
-    if current_version is None:
-        run = Enrichment(spark, data_dir, "refresh_base", feed=deliveries)
-        run.ws.base = run_dir
-        return state.commit(version, _initial_paths(run, write))
-    src = Sources(spark, data_dir)
-    new = refresh(spark, src, state.tables(current_version), deliveries, scratch)
-    paths = {n: written[n] if n in written else write(new[n], n) for n in STATE_TABLES}
-    return state.commit(version, paths)
+    deliveries = spark.read.parquet(write(deliveries.select("review_id", "Id", "Title", "User_id", "score", "loaded_at"), "deliveries"))
+    old = None if current is None else state.read(current)
+    facts, paths = refresh(spark, Sources(spark, data_dir), old, deliveries, write)
+    kept = {n: os.path.join(run_dir, n) for n in ("editions", "terms", "mapping")}
+    return state.commit(version, facts, paths | kept)
 
 
 def default_cutoff(feed_rows: DataFrame):
