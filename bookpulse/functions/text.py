@@ -63,3 +63,8 @@ def word_count(clean: Column) -> Column:
 def unique_word_count(clean: Column) -> Column:
     """Distinct pieces of the cleaned text split on single spaces."""
     return F.size(F.array_distinct(F.split(clean, " "))).cast("bigint")
+
+
+def spelled(title: Column) -> Column:
+    """A title without differences of case or spacing: trimmed, in lower case, single spaces within."""
+    return F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))

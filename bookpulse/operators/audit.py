@@ -38,6 +38,10 @@ def category_terms(catalog: DataFrame) -> DataFrame:
     )
 
 
+#: Part of a name, and marks that name cleaning must handle.
+NAME_SEARCHES = ["valda", "jr", "(", "[", ",", "."]
+
+
 def loose_pieces(catalog: DataFrame) -> DataFrame:
     """Distinct non-null categories text split the loose way."""
     return (
@@ -67,6 +71,15 @@ def hyphenated_authors(catalog: DataFrame) -> DataFrame:
     )
 
 
+def find_author_names(catalog: DataFrame, searches: list[str]) -> DataFrame:
+    """Listed author names that contain any of ``searches``, whatever the case, with the titles that name them."""
+    names = catalog.select("Title", F.explode(lists.parse_list(F.col("authors"))).alias("name"))
+    titles = names.where("name IS NOT NULL").groupBy("name").agg(F.count_distinct("Title").alias("titles"))
+    wanted = F.array(*map(F.lit, sorted(set(searches)))).cast("array<string>")
+    found = F.filter(wanted, lambda s: F.contains(F.lower("name"), F.lower(s)))
+    return titles.select(F.explode(found).alias("search"), "name", "titles")
+
+
 def author_lookup(catalog: DataFrame, key: str = "Title") -> DataFrame:
     """Per title with a known author row, the smallest such raw authors text."""
     return (
@@ -186,16 +199,12 @@ def popular_preview(clean: DataFrame, min_ratings: int = 30, n: int = 100) -> Da
 
 def repair_titles(current: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reviews that miss the catalogue only by case or spacing, with each title that they may belong to."""
-
-    def spelled(title: F.Column) -> F.Column:
-        return F.trim(F.regexp_replace(F.lower(title), r"(?U)\s+", " "))
-
     titles = catalog.select(F.col("Title").alias("catalog_title")).where("catalog_title IS NOT NULL").distinct()
     reviews = current.select("review_id", "Id", "Title").where("Title IS NOT NULL")
     unlinked = reviews.join(titles, reviews["Title"] == titles["catalog_title"], "left_anti")
     return (
-        unlinked.withColumn("_spelled", spelled(F.col("Title")))
+        unlinked.withColumn("_spelled", text.spelled(F.col("Title")))
         .where("_spelled <> ''")
-        .join(titles.withColumn("_spelled", spelled(F.col("catalog_title"))), "_spelled")
+        .join(titles.withColumn("_spelled", text.spelled(F.col("catalog_title"))), "_spelled")
         .select("review_id", "catalog_title", "Id", "Title")
     )

@@ -140,6 +140,30 @@ def publisher_metrics(analyzed: DataFrame, min_reviews: int = MIN_REVIEWS) -> Da
     return entity_metrics(pairs, ["publisher"], min_reviews).select("publisher", *MEASURES)
 
 
+def aspect_satisfaction(analyzed: DataFrame, marts: DataFrame) -> DataFrame:
+    """Per author and genre of ``marts``, how satisfied readers are by what their reviews are mainly about.
+
+    A review is about its strongest aspect, of equal ones the first of plot,
+    style and pacing; reviews without a vector or with no aspect are left out.
+    """
+    strongest = F.greatest(*[f"aspect_{a}" for a in ASPECT_LABELS])
+    aspect = F.coalesce(*[F.when(F.col(f"aspect_{a}") == strongest, F.lit(a)) for a in ASPECT_LABELS])
+    rows = coerce_metrics(analyzed.where("text_embedding IS NOT NULL")).where(strongest > 0)
+    entity = F.explode(
+        F.concat(
+            F.transform("clean_authors", lambda a: F.struct(F.lit("author").alias("level"), a.alias("entity"))),
+            F.array(F.struct(F.lit("genre").alias("level"), F.col("categories_clean").alias("entity"))),
+        )
+    )
+    pairs = rows.select("review_id", "score", aspect.alias("aspect"), entity.alias("e")).select("*", "e.*")
+    once = pairs.dropDuplicates(["level", "entity", "review_id"]).join(marts, ["level", "entity"], "left_semi")
+    return once.groupBy("level", "entity", "aspect").agg(
+        F.count("*").alias("reviews"),
+        F.avg("score").alias("avg_score"),
+        F.avg(labels.is_positive(F.col("score"))).alias("satisfaction_rate"),
+    )
+
+
 def author_coverage(
     clean: DataFrame, analyzed: DataFrame, aspects: DataFrame, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from bookpulse.functions import labels, lists, text, vectors
 from bookpulse.operators import audit, cleaning, interview, metrics, scoring, taxonomy
-from bookpulse.operators import activity, complaints, encoders, neighbours
+from bookpulse.operators import activity, complaints, encoders, neighbours, title_match
 from bookpulse.operators.vector_index import VectorIndex
-from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Marts, Sources
+from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Marts, Sources, marts_stage
 from bookpulse.sources import exports, feed
+from bookpulse.sources.publication import Publication
 from bookpulse.sources.tables import Workspace, state_folder, table_path
 
 DEFAULT_AUTHOR = "imre valdacott"
@@ -454,12 +455,34 @@ def interview_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes author_metrics, genre_metrics and the interview pool, which the dashboard questions read."""
-    return Enrichment(spark, data_dir, "build_marts", publish=True).marts().stacked()
+    return _publish(Enrichment(spark, data_dir, "build_marts", publish=True)).stacked()
+
+
+def _publication(run: Enrichment) -> Publication:
+    return Publication(run.spark, run.ws.table("marts"))
+
+
+def _publish(run: Enrichment) -> Marts:
+    marts = marts_stage(run.analyzed())
+    return Marts(**_publication(run).publish({"authors": marts.authors, "genres": marts.genres, "pool": marts.pool}))
 
 
 def _published(spark: SparkSession, data_dir: str) -> Marts:
-    """The marts that build_marts published for these input files; built now where there are none."""
-    return Enrichment(spark, data_dir, "build_marts", resume=True).marts()
+    """The marts last published for these input files; built now where there are none."""
+    run = Enrichment(spark, data_dir, "build_marts", resume=True)
+    tables = _publication(run).read()
+    return Marts(**tables) if tables else _publish(run)
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the three dashboard tables, switches readers to them at once, and counts what a reader finds."""
+    run = Enrichment(spark, data_dir, "build_marts", publish=True)
+    marts = _publish(run)
+    return (
+        marts.authors.agg(F.lit(_publication(run).newest()).alias("publication"), F.count("*").alias("authors"))
+        .join(marts.genres.agg(F.count("*").alias("genres")))
+        .join(marts.pool.agg(F.count_distinct("review_id").alias("interview_reviews")))
+    )
 
 
 def author_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,6 +490,11 @@ def author_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.author_genre_metrics(metrics.coerce_metrics(analyzed))
 
 
+def aspect_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = Enrichment(spark, data_dir, "aspect_satisfaction")
+    return metrics.aspect_satisfaction(run.analyzed(), run.marts().stacked())
+
+
 def publisher_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes publisher_metrics."""
     run = Enrichment(spark, data_dir, "publisher_metrics")
@@ -557,6 +585,16 @@ def recover_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.recover_authors(_joined(src), audit.author_lookup(src.book_catalog))
 
 
+def recover_authors_by_similar_title(spark: SparkSession, data_dir: str, least: float = 0.5) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return title_match.recover_by_similar_title(src.current_reviews(), audit.author_lookup(src.book_catalog), least)
+
+
+def find_author_names(spark: SparkSession, data_dir: str, searches: list[str] | None = None) -> DataFrame:
+    catalog = Sources(spark, data_dir).book_catalog
+    return audit.find_author_names(catalog, audit.NAME_SEARCHES if searches is None else searches)
+
+
 def recovery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.recovery_report(recover_authors(spark, data_dir))
 
