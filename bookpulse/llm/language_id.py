@@ -9,6 +9,7 @@ are corrected for the filter's false positives, and the largest share decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,6 +24,8 @@ ORDERS = (2, 3, 4)
 PROBES = 2
 #: Characters looked at together; longer texts are read in overlapping pieces.
 PIECE = 1 << 20
+#: N-grams looked up at once; each takes a byte for every language.
+TOGETHER = 1 << 16
 _SPACE = 32
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,9 +48,8 @@ def _pieces(text: str):
             yield np.concatenate(([np.uint64(_SPACE)], inner, [np.uint64(_SPACE)] if letter[-1] else []))
 
 
-def ngrams(text: str) -> np.ndarray:
-    """64-bit hashes of the text's letter n-grams, repeats included."""
-    found = []
+def ngrams(text: str) -> Iterator[np.ndarray]:
+    """64-bit hashes of the text's letter n-grams, repeats included, some at a time."""
     for codes in _pieces(text):
         codes = codes.astype(np.uint64)
         for n in ORDERS:
@@ -56,8 +58,7 @@ def ngrams(text: str) -> np.ndarray:
                 for k in range(n):
                     h = (h ^ codes[k : len(codes) - n + 1 + k]) * _MIX
                     h ^= h >> np.uint64(29)
-                found.append(h)
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+                yield from np.split(h, range(TOGETHER, len(h), TOGETHER))
 
 
 def _slots(hashes: np.ndarray, size: int):
@@ -95,11 +96,14 @@ class LanguageFilters:
         return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        hashes = ngrams(text) if text else ()
-        if not len(hashes) or not self.languages:
+        hits, total = np.zeros(len(self.languages), np.int64), 0
+        for hashes in ngrams(text or ""):
+            bits = np.unpackbits(self.containing(hashes).view(np.uint8), axis=1, bitorder="little")
+            hits += bits.sum(axis=0, dtype=np.int64)[: len(hits)]
+            total += len(hashes)
+        if not total or not self.languages:
             return UNDETERMINED, 0.0
-        bits = np.unpackbits(self.containing(hashes).view(np.uint8), axis=1, bitorder="little")
-        hits = bits.sum(axis=0, dtype=np.int64)[: len(self.languages)] / len(hashes)
+        hits = hits / total
         share = np.clip((hits - self.false_positives) / (1 - self.false_positives), 0, None)
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum()) if share[best] > 0 else 0.0
@@ -118,14 +122,17 @@ def learn_filters(
     rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.least(F.lit(1.0), documents_per_language / F.col("n"))
-    sample = rows.join(counts, "lang").where(
+    # one row per language, of which the masks hold a bit each
+    sample = rows.join(F.broadcast(counts), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)
     )
 
+    none = np.empty(0, np.uint64)
+
     def count(batches):
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                grams, n = np.unique(np.concatenate([ngrams(t) for t in texts]), return_counts=True)
+                grams, n = np.unique(np.concatenate([none, *(h for t in texts for h in ngrams(t))]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
 
     totals = (

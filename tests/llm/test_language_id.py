@@ -27,9 +27,9 @@ def test_pieces_of_long_texts_miss_no_ngram(monkeypatch):
     from bookpulse.llm import language_id
 
     text = "a quick brown fox jumps over the lazy dog " * 40
-    whole = set(ngrams(text).tolist())
+    whole = {g for part in ngrams(text) for g in part.tolist()}
     monkeypatch.setattr(language_id, "PIECE", 100)
-    assert whole <= set(ngrams(text).tolist())
+    assert whole <= {g for part in ngrams(text) for g in part.tolist()}
 
 
 def test_odd_rows(spark, odd_docs):
