@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from bookpulse.llm.common import read
 
 
 def test_documents_stay_where_none_says_its_language(spark, odd_docs):
@@ -11,3 +12,29 @@ def test_documents_stay_where_none_says_its_language(spark, odd_docs):
     texts = sorted(r["text"] for r in kept.collect())
     assert texts == sorted(r["text"] for r in labelled.collect())
     assert "Same text here" in texts and "42 !! 17" not in texts
+
+
+def test_missing_languages_are_filled_in(spark, sf01):
+    docs = read(spark, sf01, "documents").where("lang IS NOT NULL")
+    unsaid = docs.withColumn("lang", F.when(F.pmod("doc_id", F.lit(4)) > 0, F.col("lang")))
+    said = docs.select("doc_id", F.col("lang").alias("said"))
+    found = corpus_pipeline.identify_language(spark, unsaid, "").join(said, "doc_id")
+    assert found.where("lang IS NULL").count() == 0
+    assert found.where("lang <> said").count() <= 0.02 * found.count()
+
+
+def test_all_stages(spark, sf001):
+    docs = {r["doc_id"]: r["text"] for r in read(spark, sf001, "documents").collect()}
+    rows = corpus_pipeline.run(spark, sf001).collect()
+    kept = {r["doc_id"] for r in rows}
+    assert kept and kept <= set(docs)
+    assert len({(docs[i] or "").lower() for i in kept}) == len(kept)
+    places = {}
+    for r in rows:
+        places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for found in places.values():
+        ends = [0]
+        for offset, length in sorted(found):
+            assert offset == ends[-1]
+            ends.append(offset + length)
+        assert ends[-1] <= 2048
