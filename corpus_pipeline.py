@@ -8,6 +8,7 @@ more than the stage that it worked on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookpulse.llm import exact_dedup, language_id, mixing, packing, simhash
 from bookpulse.llm.common import RunFolder, read
@@ -17,13 +18,15 @@ from bookpulse.llm.queries import SEQUENCE_TOKENS, tokenizer_file
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter.
 
-    Where no document says its language, none can be learned, and the letters alone decide.
+    A document that doesn't say its language gets the one found in its text,
+    which source mixing weighs it by.  Where no document says its language, none can be learned, and the letters alone decide.
     """
     filters = language_id.learn_filters(docs)
     if not filters.languages:
         return docs.where(language_id.has_letter(docs["text"]))
     found = language_id.identify_languages(docs, filters)
-    return found.where(found["lang_pred"] != language_id.UNDETERMINED).select(*docs.columns)
+    found = found.where(found["lang_pred"] != language_id.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
