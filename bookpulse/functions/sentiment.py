@@ -12,12 +12,14 @@ The method follows the rule-based VADER scorer (Hutto and Gilbert, ICWSM
 4. ``s`` is the sum; the compound is ``s / sqrt(s*s + NORMALIZATION_ALPHA)``
    rounded half away from zero to four places.
 
-The lexicon is a small reference table, so it is inlined as two map
-literals and every review is scored with higher-order array functions: no
+The lexicon is a small reference table, so it is inlined as two tables
+of literals and every review is scored with higher-order array functions: no
 token explode and no shuffle.
 """
 
-from collections.abc import Iterable
+import json
+import zlib
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,20 +33,22 @@ NEGATION_FACTOR = -0.74
 NORMALIZATION_ALPHA = 15.0
 
 
-def _string_map(pairs: dict) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(k) for k in pairs])
-    values = F.array(*[F.lit(v) for v in pairs.values()])
-    return F.map_from_arrays(keys, values)
+def lookup(entries: dict, kind: str) -> Callable[[Column], Column]:
+    """Finds a token's value in an inlined table; null for others.
 
+    Spark searches a map entry by entry.  So the entries are dealt to many
+    small maps by the token's CRC, and a search looks at one of them.
+    """
+    parts = [{} for _ in range(max(1, len(entries)))]
+    for token, value in entries.items():
+        parts[zlib.crc32(token.encode()) % len(parts)][token] = value
+    table = F.from_json(F.lit(json.dumps(parts)), f"array<map<string,{kind}>>")
+
+    def value_of(token: Column) -> Column:
+        place = (F.crc32(token.cast("binary")) % len(parts)).cast("int")
+        return F.try_element_at(F.get(table, place), token)
 
-def _double_map(pairs: dict) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(k) for k in pairs])
-    values = F.array(*[F.lit(float(v)) for v in pairs.values()])
-    return F.map_from_arrays(keys, values)
+    return value_of
 
 
 def scoring_tokens(clean_summary: Column) -> Column:
@@ -83,14 +87,13 @@ def compound_score(clean_summary: Column, lexicon: Iterable) -> Column:
         kinds[token] = kind
         if kind == "word" and valence is not None:
             valences[token] = valence
-    kind_map = _string_map(kinds)
-    valence_map = _double_map(valences)
+    kind_of, valence_of = lookup(kinds, "string"), lookup(valences, "double")
 
     def score_tokens(tokens: Column) -> Column:
         def score_kinds(token_kinds: Column) -> Column:
             start = F.transform(
                 tokens,
-                lambda t: F.when(F.try_element_at(kind_map, t) == "word", F.try_element_at(valence_map, t)),
+                lambda t: F.when(kind_of(t) == "word", valence_of(t)),
             )
 
             def scored(v: Column, i: Column) -> Column:
@@ -102,6 +105,6 @@ def compound_score(clean_summary: Column, lexicon: Iterable) -> Column:
             adjusted = F.transform(start, scored)
             return F.aggregate(adjusted, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
 
-        return let(F.transform(tokens, lambda t: F.try_element_at(kind_map, t)), score_kinds)
+        return let(F.transform(tokens, kind_of), score_kinds)
 
-    return compound_from_sum(let(scoring_tokens(clean_summary), score_tokens))
+    return let(let(scoring_tokens(clean_summary), score_tokens), compound_from_sum)

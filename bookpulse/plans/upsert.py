@@ -3,9 +3,9 @@
 Deliveries are kept once each in an append-only change log, one folder per
 commit, and a log entry names the last UTC load day that the commit covers.
 The table is the latest delivery of every review over all committed folders.
-A later run takes up again at the last committed day, because more deliveries
-of that day may have come since; those already logged are skipped, so a replay
-changes nothing and a stop before the log entry loses nothing.
+A later run logs the deliveries that aren't logged yet, those of earlier days
+included, because files may come late.  So a replay changes nothing and a stop
+before the log entry loses nothing.
 """
 
 from __future__ import annotations
@@ -41,15 +41,13 @@ class DailyUpsert:
         return self.spark.read.parquet(*(self._folder(version) for version, _ in history))
 
     def run(self, feed: DataFrame) -> DataFrame:
-        """Log what ``feed`` holds from the last committed day on; returns the table."""
+        """Log what ``feed`` holds beyond the committed deliveries; returns the table."""
         pending = feed.select(*UPSERT_COLUMNS).dropDuplicates(DELIVERY)
         history = self.committed()
         version = 1
         if history:
-            version, last_day = history[-1][0] + 1, history[-1][1]
-            since = lambda df: df.where(load_day(F.col("loaded_at")) >= F.lit(last_day))
-            known = since(self.deliveries(history)).select(*DELIVERY)
-            pending = since(pending).join(known, DELIVERY, "left_anti")
+            version = history[-1][0] + 1
+            pending = pending.join(self.deliveries(history).select(*DELIVERY), DELIVERY, "left_anti")
         write_table(pending, self._folder(version))
         day = self.spark.read.parquet(self._folder(version)).agg(F.max(load_day(F.col("loaded_at"))).alias("d")).head()["d"]
         if day is not None:

@@ -210,3 +210,12 @@ def test_truncate_text(spark):
     df = one_col(spark, ["x" * 200, "é" * 150, None])
     out = [r.t for r in df.select(text.truncate_text(F.col("v")).alias("t")).collect()]
     assert out == ["x" * 140, "é" * 140, ""]
+
+
+def test_large_lexicon(spark):
+    """Every one of 7,500 made-up words is found, and no other."""
+    words = [(f"w{i}", float(i % 7 - 3), "word") for i in range(7500)]
+    df = spark.range(8000).select("id", F.concat(F.lit("w"), "id").alias("v"))
+    rows = df.select("id", sentiment.compound_score(F.col("v"), words).alias("c")).collect()
+    value = lambda i: i % 7 - 3 if i < 7500 else 0
+    assert all(abs(r["c"] - value(r["id"]) / (value(r["id"]) ** 2 + 15) ** 0.5) < 1e-4 for r in rows)

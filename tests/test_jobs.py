@@ -249,3 +249,5 @@ def test_upsert_keeps_a_second_load_of_the_same_day(spark, tmp_path):
     assert table() == {1: (4.0, 2), 2: (3.0, 1)}
     feed = load((1, 4.0, "01 21:00:00"), (3, 1.0, "02 00:00:00"))
     assert table() == {1: (4.0, 2), 2: (3.0, 1), 3: (1.0, 1)}
+    feed = load((4, 2.0, "01 09:00:00"), (1, 9.0, "01 07:00:00"))  # a late file of an earlier day
+    assert table() == {1: (4.0, 3), 2: (3.0, 1), 3: (1.0, 1), 4: (2.0, 1)}
