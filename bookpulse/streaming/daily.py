@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,11 +50,13 @@ def earliest_arrivals(stream: DataFrame) -> DataFrame:
 def day_counts(pairs: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
     """Per day: on-time reviews, late reviews, and whether the day is final."""
     first = pairs.groupBy("day", "review_id").agg(F.min("arrival").alias("arrival"))
+    # a later delivery may correct the day, but the review arrived with its first one
+    first = first.withColumn("arrival", F.min("arrival").over(Window.partitionBy("review_id")))
     deadline = F.timestamp_seconds(
         (F.unix_date(F.col("day")).cast("bigint") + 1 + allowance_days) * 86400
     )
     on_time = F.col("arrival") <= deadline
-    seen = first.agg(F.max("arrival")).collect()[0][0]
+    seen = pairs.agg(F.max("arrival")).collect()[0][0]
     counts = first.groupBy("day").agg(
         F.count_if(on_time).cast("bigint").alias("reviews"),
         F.count_if(~on_time).cast("bigint").alias("late_reviews"),

@@ -251,3 +251,17 @@ def test_upsert_keeps_a_second_load_of_the_same_day(spark, tmp_path):
     assert table() == {1: (4.0, 2), 2: (3.0, 1), 3: (1.0, 1)}
     feed = load((4, 2.0, "01 09:00:00"), (1, 9.0, "01 07:00:00"))  # a late file of an earlier day
     assert table() == {1: (4.0, 3), 2: (3.0, 1), 3: (1.0, 1), 4: (2.0, 1)}
+
+
+def test_a_review_arrives_once_however_often_its_day_is_corrected(spark):
+    from bookpulse.streaming.daily import day_counts
+
+    rows = [("2024-05-10", 1, "2024-05-11"), ("2024-05-02", 1, "2024-05-20"), ("2024-05-02", 2, "2024-05-20")]
+    pairs = spark.createDataFrame(rows, "day string, review_id long, arrival string")
+    pairs = pairs.select(F.to_date("day").alias("day"), "review_id", F.to_timestamp("arrival").alias("arrival"))
+    found = {r["day"]: (r["reviews"], r["late_reviews"]) for r in day_counts(pairs).collect()}
+    assert found == {"2024-05-10": (1, 0), "2024-05-02": (0, 2)}
+    # the same review delivered in time for another day first
+    earlier = pairs.where("day = '2024-05-10'").withColumn("arrival", F.to_timestamp(F.lit("2024-05-03")))
+    found = {r["day"]: (r["reviews"], r["late_reviews"]) for r in day_counts(pairs.union(earlier)).collect()}
+    assert found == {"2024-05-10": (1, 0), "2024-05-02": (1, 1)}
