@@ -1,18 +1,23 @@
 """An interpolated modified Kneser-Ney trigram model for scoring texts.
 
 Spark counts words and runs of three words, and from these how many different
-words stand before each pair and each word.  The counts are stored as sorted arrays of
-hashes or packed pairs in the cluster's shared folder, cut into shards.  The
-workers that score texts map these files into memory and search them, so no
-worker holds the model and executors on one machine share its pages.
+words stand before each pair and each word.  The counts are stored as sorted hash arrays in
+the cluster's shared folder, cut into shards.  The workers that score texts map
+these files into memory and search them, so no worker holds the model and
+executors on one machine share its pages.
+
+A pair of words is kept once, as what is known both of the pair and of the words
+that follow it.  Its hash names a bucket and can be undone with the second word,
+so that only this word is stored.  Nearly all counts are small and take one byte.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -33,6 +38,12 @@ COUNTED_CHARACTERS = 16_000_000
 SCORED_CHARACTERS = 4_000_000
 #: Word pairs from which facts about words are gathered at a time.
 PAIRS_TOGETHER = 500_000
+#: Shards' files that a worker keeps mapped at a time; each holds a file descriptor.
+MAPPED_FILES = 256
+#: The place of a pair's first follower is stored for one in so many pairs.
+STRIDE = 16
+#: Pairs with more followers have the sums over these stored.
+MANY_FOLLOWERS = 64
 
 
 def word_keys(text: str | None) -> np.ndarray:
@@ -50,7 +61,7 @@ def pack_columns(*columns: np.ndarray) -> bytes:
 
 def unpack_columns(data: bytes, columns: int) -> np.ndarray:
     raw = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    table = np.ascontiguousarray(raw.T).view(np.uint64).reshape(columns, -1)
+    table = np.array(raw.T, order="C").view(np.uint64).reshape(columns, -1)
     table[0] = np.cumsum(table[0], dtype=np.uint64)
     return table
 
@@ -73,17 +84,68 @@ def local_path(path: str) -> str:
     return "/" + rest.lstrip("/")
 
 
-def save_array(folder: str, name: str, values: np.ndarray) -> None:
-    """Write an array under its name in one step, so that a repeated task replaces it whole."""
+def save_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write named arrays as one file in one step, so that a repeated task replaces it whole."""
     os.makedirs(folder, exist_ok=True)
-    draft = os.path.join(folder, f".{name}-{uuid.uuid4().hex}.npy")
-    np.save(draft, values)
-    os.replace(draft, os.path.join(folder, f"{name}.npy"))
-
-
-@cache
-def mapped(folder: str, name: str) -> np.ndarray:
-    return np.load(os.path.join(folder, f"{name}.npy"), mmap_mode="r")
+    head = json.dumps([(key, a.dtype.str, len(a)) for key, a in arrays.items()]).encode()
+    draft = os.path.join(folder, f".{name}-{uuid.uuid4().hex}")
+    with open(draft, "wb") as file:
+        for part in (np.int64(len(head)).tobytes(), head, *arrays.values()):
+            file.write(part)
+            file.write(bytes(-file.tell() % 8))
+    os.replace(draft, os.path.join(folder, name))
+
+
+@lru_cache(MAPPED_FILES)
+def mapped(folder: str, name: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory."""
+    data = np.memmap(os.path.join(folder, name), np.uint8, "r")
+    at = 8 + int(data[:8].view(np.int64)[0])
+    arrays = {}
+    for key, kind, length in json.loads(bytes(data[8:at])):
+        at += -at % 8
+        end = at + length * np.dtype(kind).itemsize
+        arrays[key], at = data[at:end].view(kind), end
+    return arrays
+
+
+def small_counts(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as bytes; those from 255 on also stand in a table of their own."""
+    large = np.flatnonzero(counts >= 255)
+    return {
+        name: np.minimum(counts, 255).astype(np.uint8),
+        f"{name} places": large.astype(np.uint64),
+        f"{name} values": counts[large].astype(np.uint64),
+    }
+
+
+def read_counts(arrays: dict[str, np.ndarray], name: str, at: np.ndarray) -> np.ndarray:
+    counts = arrays[name][at].astype(np.int64)
+    large = counts == 255
+    places = np.searchsorted(arrays[f"{name} places"], at[large].astype(np.uint64))
+    counts[large] = arrays[f"{name} values"][places]
+    return counts
+
+
+def find_within(values: np.ndarray, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``wanted`` is in its own ascending range of ``values``, and whether it is there."""
+    low, high = first.astype(np.int64), end.astype(np.int64)
+    left = np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        less = values[middle] < wanted[left]
+        low[left[less]] = middle[less] + 1
+        high[left[~less]] = middle[~less]
+        left = left[low[left] < high[left]]
+    known = low < end
+    known[known] = values[low[known]] == wanted[known]
+    return low, known
+
+
+def runs_of(shards: np.ndarray):
+    """Each value of an ascending array, with where its run starts and ends."""
+    found, starts = np.unique(shards, return_index=True)
+    yield from zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(shards)])
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +170,12 @@ def _count_row(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
+def sums_by_count(owner: np.ndarray, counts: np.ndarray, owners: int) -> np.ndarray:
+    """For each owner the sum of its counts, and how many of them are 1, 2 and more."""
+    kinds = (counts, counts == 1, counts == 2, counts > 2)
+    return np.stack([np.bincount(owner, k, owners) for k in kinds], axis=1)
+
+
 def interpolated(counts: np.ndarray, followed: np.ndarray, discount: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Discounted shares of ``counts``; what the discounts free is dealt by the lower order's ``low``.
 
@@ -127,6 +195,8 @@ class TrigramModel:
     #: Id of each shard's first word; the last entry is the number of words.
     starts: np.ndarray
     tokens: int
+    #: Id of the end token.
+    end: int = -1
     triple_discounts: np.ndarray | None = None
     pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
@@ -141,24 +211,45 @@ class TrigramModel:
         """Shards are ranges of hashes, so word ids ascend with the hashes."""
         return ((keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
 
-    def shard_of_pair(self, pairs: np.ndarray) -> np.ndarray:
-        mixed = pairs * np.uint64(0x9E3779B97F4A7C15)
-        return self.shard_of_key(mixed ^ mixed >> np.uint64(31) << np.uint64(20))
+    @property
+    def base(self) -> np.uint64:
+        """How many ids there are: of the words, of any unknown word, and of the start."""
+        return np.uint64(self.words + 2)
+
+    def pair_codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """One number for each pair: its bucket, and within the bucket the second word.
+
+        Both words move the bucket, so the pairs of a frequent word lie in all of them.
+        """
+        mixed = second * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(16)
+        return (first + mixed % self.base) % self.base * self.base + second
+
+    def shard_of_pair(self, codes: np.ndarray) -> np.ndarray:
+        """Shards are ranges of buckets, so they ascend with the codes."""
+        return (codes // self.base * np.uint64(self.shards) // self.base).astype(np.int64)
+
+    def first_bucket(self, shard: int) -> int:
+        return -(-shard * int(self.base) // self.shards)
+
+    def find_pairs(self, shard: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pairs are in their shard, and whether they are there."""
+        pairs = mapped(self.folder, f"pairs-{shard}")
+        bucket = (codes // self.base).astype(np.int64) - self.first_bucket(shard)
+        return find_within(pairs["second"], pairs["buckets"][bucket], pairs["buckets"][bucket + 1], codes % self.base)
 
     def word_ids(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and training counts of words; unknown ones have the id ``words``."""
         wanted, place = np.unique(keys, return_inverse=True)
         ids, counts = np.full(len(wanted), self.words, np.uint64), np.zeros(len(wanted), np.int64)
-        edges = np.searchsorted(self.shard_of_key(wanted), np.arange(self.shards + 1))
-        for shard, (a, b) in enumerate(zip(edges, edges[1:])):
-            if a < b:
-                at, known = find(mapped(self.folder, f"words-{shard}"), wanted[a:b])
-                ids[a:b][known] = at[known] + self.starts[shard]
-                counts[a:b][known] = mapped(self.folder, f"counts-{shard}")[at[known]]
+        for shard, a, b in runs_of(self.shard_of_key(wanted)):
+            words = mapped(self.folder, f"words-{shard}")
+            at, known = find(words["keys"], wanted[a:b])
+            ids[a:b][known] = at[known] + self.starts[shard]
+            counts[a:b][known] = read_counts(words, "counts", at[known])
         return ids[place], counts[place]
 
     def contexts(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The pair of words before each word; ``ends`` are the places of the end tokens.
+        """Codes of the two words before each word; ``ends`` are the places of the end tokens.
 
         Two start tokens stand before every text.
         """
@@ -170,51 +261,75 @@ class TrigramModel:
         second = np.empty_like(ids)
         second[1:] = before[:-1]
         second[firsts] = start
-        return second * np.uint64(self.words + 2) + before
+        return self.pair_codes(second, before)
 
     def log_probabilities(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """log10 of each word's probability after the two before it."""
         contexts, place = np.unique(self.contexts(ids, ends), return_inverse=True)
         triples, back = np.unique(place.astype(np.uint64) << np.uint64(32) | ids, return_inverse=True)
         place, word = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(0xFFFFFFFF)
-        shards = self.shard_of_pair(contexts)
         followed, counts = np.zeros((len(contexts), 4)), np.zeros(len(triples))
-        for shard in np.unique(shards):
-            here = np.flatnonzero(shards == shard)
-            at, known = find(mapped(self.folder, f"contexts-{shard}"), contexts[here])
-            followed[here[known]] = mapped(self.folder, f"followed-{shard}")[at[known]]
-            number = np.full(len(contexts), -1)
-            number[here[known]] = at[known]
-            inside = np.flatnonzero(number[place] >= 0)
-            wanted = number[place[inside]].astype(np.uint64) << np.uint64(32) | word[inside]
-            at, known = find(mapped(self.folder, f"triples-{shard}"), wanted)
-            counts[inside[known]] = mapped(self.folder, f"triple-counts-{shard}")[at[known]]
-        low = self.pair_probabilities(contexts[place] % np.uint64(self.words + 2), word)
+        for shard, a, b in runs_of(self.shard_of_pair(contexts)):
+            at, known = self.find_pairs(shard, contexts[a:b])
+            first, number = np.zeros((2, b - a), np.int64)
+            first[known], number[known] = self.followers(shard, at[known])
+            followed[a:b][known] = self.follower_sums(shard, at[known], first[known], number[known])
+            i, j = np.searchsorted(place, [a, b])
+            first, number = first[place[i:j] - a], number[place[i:j] - a]
+            pairs = mapped(self.folder, f"pairs-{shard}")
+            at, known = find_within(pairs["third"], first, first + number, word[i:j])
+            counts[i:j][known] = read_counts(pairs, "counts", at[known])
+        low = self.pair_probabilities(contexts[place] % self.base, word)
         return np.log10(interpolated(counts, followed[place], self.triple_discounts, low))[back]
 
+    def followers(self, shard: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the followers of pairs start in their shard, and how many there are."""
+        pairs = mapped(self.folder, f"pairs-{shard}")
+        first = pairs["first followers"][at // STRIDE].astype(np.int64)
+        for back in range(1, STRIDE):
+            rest = np.flatnonzero(at % STRIDE >= back)
+            first[rest] += read_counts(pairs, "followers", at[rest] - back)
+        return first, read_counts(pairs, "followers", at)
+
+    def follower_sums(self, shard: int, at: np.ndarray, first: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """For pairs, the sum of their followers' counts and how many are 1, 2 and more."""
+        pairs = mapped(self.folder, f"pairs-{shard}")
+        few = np.where(number > MANY_FOLLOWERS, 0, number)
+        owner = np.repeat(np.arange(len(at)), few)
+        places = np.arange(len(owner)) + np.repeat(first - np.cumsum(few) + few, few)
+        sums = sums_by_count(owner, read_counts(pairs, "counts", places), len(at))
+        many = np.flatnonzero(number > MANY_FOLLOWERS)
+        sums[many] = pairs["sums"].reshape(-1, 4)[np.searchsorted(pairs["summed"], at[many])]
+        return sums
+
     def pair_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Each word's probability after one word, from how many different words precede the pair."""
-        wanted, place = np.unique(before * np.uint64(self.words + 2) + word, return_inverse=True)
-        shards = self.shard_of_pair(wanted)
-        counts = np.zeros(len(wanted))
-        for shard in np.unique(shards):
-            here = np.flatnonzero(shards == shard)
-            at, known = find(mapped(self.folder, f"pairs-{shard}"), wanted[here])
-            counts[here[known]] = mapped(self.folder, f"pair-counts-{shard}")[at[known]]
-        before, word = wanted // np.uint64(self.words + 2), wanted % np.uint64(self.words + 2)
-        followed, different = self.word_facts(before)[:, :4], self.word_facts(word)[:, 4]
+        wanted, place = np.unique(self.pair_codes(before, word), return_inverse=True)
+        first = np.empty_like(wanted)
+        first[place] = before
+        word = wanted % self.base
+        facts = self.word_facts(first)
+        counts = np.where(word == self.end, facts[:, 5], 0)
+        for shard, a, b in runs_of(self.shard_of_pair(wanted)):
+            at, known = self.find_pairs(shard, wanted[a:b])
+            counts[a:b][known] = read_counts(mapped(self.folder, f"preceded-{shard}"), "counts", at[known])
+        different = self.word_facts(word)[:, 4]
         low = np.maximum(different - self.word_discounts[np.minimum(different, 3).astype(int)], 0)
         low = (low / max(self.pair_types, 1)) + self.spread / (self.words + 1)
-        return interpolated(counts, followed, self.pair_discounts, low)[place]
+        return interpolated(counts, facts[:, :4], self.pair_discounts, low)[place]
 
     def word_facts(self, ids: np.ndarray) -> np.ndarray:
-        """Per word: the summed counts of its pairs, how many of them count 1, 2 and more, and how many words precede it."""
+        """What is known of words, in six columns.
+
+        The summed counts of the pairs that a word begins, how many of them count
+        1, 2 and more, how many words precede it, and the count of its pair with
+        the end token.
+        """
         wanted, place = np.unique(ids, return_inverse=True)
-        out = np.zeros((len(wanted), 5))
-        shards = self.shard_of_id(wanted)
-        for shard in np.unique(shards):
-            here = shards == shard
-            out[here] = mapped(self.folder, f"facts-{shard}")[wanted[here].astype(np.int64) - self.starts[shard]]
+        out = np.zeros((len(wanted), 6))
+        for shard, a, b in runs_of(self.shard_of_id(wanted)):
+            at = (wanted[a:b].astype(np.int64) - self.starts[shard])[:, None] * 6 + np.arange(6)
+            out[a:b] = read_counts(mapped(self.folder, f"facts-{shard}"), "facts", at)
         return out[place]
 
     def shard_of_id(self, ids: np.ndarray) -> np.ndarray:
@@ -243,6 +358,16 @@ def _dealt(shards: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"shard": found, "data": data})
 
 
+def _counted(parts: pd.DataFrame, **counts: list[int]) -> pd.DataFrame:
+    """``parts`` with ``counts`` on the first row, so that they are added up once."""
+    first = np.arange(len(parts)) == 0
+    return parts.assign(**{name: [row if f else None for f in first] for name, row in counts.items()})
+
+
+def _added(rows: pd.Series) -> list[int]:
+    return np.sum([[0] * 4, *rows.dropna()], axis=0).tolist()
+
+
 def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
     """Count the column ``text`` of all rows and store the model in the run's folder."""
     folder = local_path(os.path.join(run.path, "model"))
@@ -258,16 +383,24 @@ def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
 
     def store_words(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         keys, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
-        save_array(folder, f"words-{key[0]}", keys)
-        save_array(folder, f"counts-{key[0]}", counts)
-        return pd.DataFrame({"shard": [key[0]], "types": [len(keys)], "tokens": [int(counts.sum())]})
+        save_arrays(folder, f"words-{key[0]}", {"keys": keys, **small_counts("counts", counts)})
+        at, known = find(keys, END)
+        end = int(at[0]) if known[0] else -1
+        return pd.DataFrame({"shard": [key[0]], "types": [len(keys)], "tokens": [int(counts.sum())], "end": [end]})
+
+    def by_shard(parts: DataFrame, columns: int):
+        """``parts`` grouped by shard; every shard has a part, so that all its files are written."""
+        empty = F.lit(pack_columns(*[np.zeros(0)] * columns))
+        every = parts.sparkSession.range(shards).select(F.col("id").alias("shard"), empty.alias("data"))
+        return parts.unionByName(every, allowMissingColumns=True).groupBy("shard")
 
     parts = texts.select("text").mapInPandas(count_words, "shard long, data binary")
-    stored = parts.groupBy("shard").applyInPandas(store_words, "shard long, types long, tokens long").collect()
+    stored = by_shard(parts, 2).applyInPandas(store_words, "shard long, types long, tokens long, end long").collect()
     types = np.zeros(shards, np.int64)
     for row in stored:
         types[row["shard"]] = row["types"]
     model.starts[1:] = np.cumsum(types)
+    model.end = next((int(model.starts[r["shard"]]) + r["end"] for r in stored if r["end"] >= 0), -1)
     model.tokens = sum(row["tokens"] for row in stored)
     if model.words >= (1 << 32) - 2:
         raise ValueError("pairs of more than 2^32 different words don't fit into 64 bits")
@@ -283,70 +416,78 @@ def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
                 yield _dealt(model.shard_of_pair(before), before, triples & np.uint64(0xFFFFFFFF), counts)
 
     def store_triples(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        """Store a shard's contexts with all that follows them; returns the pairs that end its triples."""
+        """Store a shard's pairs with all that follows them; returns the pairs that end its triples."""
         before, word, counts = np.concatenate([unpack_columns(d, 3) for d in parts["data"]], axis=1)
         contexts, place = np.unique(before, return_inverse=True)
         triples, (counts,) = summed([np.stack([place.astype(np.uint64) << np.uint64(32) | word, counts])])
-        place = (triples >> np.uint64(32)).astype(np.int64)
-        kinds = (counts, counts == 1, counts == 2, counts > 2)
-        followed = np.stack([np.bincount(place, k, len(contexts)) for k in kinds], axis=1)
-        save_array(folder, f"contexts-{key[0]}", contexts)
-        save_array(folder, f"followed-{key[0]}", followed.astype(np.float32))
-        save_array(folder, f"triples-{key[0]}", triples)
-        save_array(folder, f"triple-counts-{key[0]}", counts.astype(np.uint32))
-        base = np.uint64(model.words + 2)
-        pairs = contexts[place] % base * base + (triples & np.uint64(0xFFFFFFFF))
-        pairs, different = np.unique(pairs, return_counts=True)
-        out = _dealt(model.shard_of_pair(pairs), pairs, different)
-        out["n"] = [_count_row(counts)] + [[0, 0, 0, 0]] * (len(out) - 1)
-        return out
+        place, word = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(0xFFFFFFFF)
+        number = np.bincount(place, minlength=len(contexts))
+        many = np.flatnonzero(number > MANY_FOLLOWERS)
+        buckets = np.arange(model.first_bucket(key[0]), model.first_bucket(key[0] + 1) + 1, dtype=np.uint64)
+        arrays = {
+            "buckets": np.searchsorted(contexts, buckets * model.base).astype(np.uint32),
+            "second": (contexts % model.base).astype(np.uint32),
+            "first followers": (np.cumsum(number) - number)[::STRIDE].astype(np.uint64),
+            "summed": many,
+            "sums": sums_by_count(place, counts, len(contexts))[many].ravel(),
+            "third": word.astype(np.uint32),
+        }
+        arrays |= small_counts("followers", number) | small_counts("counts", counts)
+        save_arrays(folder, f"pairs-{key[0]}", arrays)
+        pairs, different = np.unique(model.pair_codes(contexts[place] % model.base, word), return_counts=True)
+        return _counted(_dealt(model.shard_of_pair(pairs), pairs, different), triples=_count_row(counts))
 
     def store_pairs(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        pairs, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
-        save_array(folder, f"pairs-{key[0]}", pairs)
-        save_array(folder, f"pair-counts-{key[0]}", counts.astype(np.uint32))
+        """Store how many words precede each pair of a shard; returns what the pairs say of their words.
+
+        All pairs are there already but those with the end token, which nothing follows.
+        """
+        codes, (counts,) = summed([unpack_columns(d, 2) for d in parts["data"]])
+        at, known = model.find_pairs(key[0], codes)
+        preceded = np.zeros(len(mapped(folder, f"pairs-{key[0]}")["second"]), np.uint64)
+        preceded[at[known]] = counts[known]
+        save_arrays(folder, f"preceded-{key[0]}", small_counts("counts", preceded))
         rows = [pd.DataFrame({"shard": [], "data": []})]
-        for at in range(0, len(pairs), PAIRS_TOGETHER):
-            rows.append(facts_of(pairs[at : at + PAIRS_TOGETHER], counts[at : at + PAIRS_TOGETHER]))
-        out = pd.concat(rows, ignore_index=True)
-        out["n"] = [_count_row(counts)] + [[0, 0, 0, 0]] * (len(out) - 1)
-        return out
+        for i in range(0, len(codes), PAIRS_TOGETHER):
+            rows.append(facts_of(codes[i : i + PAIRS_TOGETHER], counts[i : i + PAIRS_TOGETHER]))
+        return _counted(pd.concat(rows, ignore_index=True), triples=_added(parts["triples"]), pairs=_count_row(counts))
 
-    def facts_of(pairs: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    def facts_of(codes: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
         """What these pairs add to the facts about their first and second words."""
-        base, one = np.uint64(model.words + 2), np.ones(len(pairs), np.uint64)
-        none = np.zeros_like(one)
-        before = np.stack([pairs // base, counts, counts == 1, counts == 2, counts > 2, none]).astype(np.uint64)
-        after = np.stack([pairs % base, none, none, none, none, one])
-        words, facts = summed([before, after])
+        second = codes % model.base
+        shift = model.pair_codes(np.zeros_like(second), second) // model.base
+        first = (codes // model.base + model.base - shift) % model.base
+        one, none = np.ones_like(codes), np.zeros_like(codes)
+        ends = np.where(second == model.end, counts, 0)
+        before = np.stack([first, counts, counts == 1, counts == 2, counts > 2, none, ends]).astype(np.uint64)
+        words, facts = summed([before, np.stack([second, none, none, none, none, one, none])])
         return _dealt(model.shard_of_id(words), words, *facts)
 
     def store_facts(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        words, facts = summed([unpack_columns(d, 6) for d in parts["data"]])
-        last = key[0] == shards - 1
-        table = np.zeros((types[key[0]] + 2 * last, 5), np.float32)
+        words, facts = summed([unpack_columns(d, 7) for d in parts["data"]])
+        table = np.zeros((types[key[0]] + 2 * (key[0] == shards - 1), 6), np.uint64)
         table[words.astype(np.int64) - model.starts[key[0]]] = facts.T
-        save_array(folder, f"facts-{key[0]}", table)
-        return pd.DataFrame({"n": [_count_row(facts[4])], "pairs": [int(facts[4].sum())], "types": [int((facts[4] > 0).sum())]})
-
+        save_arrays(folder, f"facts-{key[0]}", small_counts("facts", table.ravel()))
+        preceding = facts[4]
+        rows = (_added(parts["triples"]), _added(parts["pairs"]), _count_row(preceding))
+        more = int((preceding > 2).sum())
+        return pd.DataFrame([(*rows, int(preceding.sum()), more)], columns=["triples", "pairs", "words", "types", "more"])
+
+    if not model.tokens:
+        return model
+    many = "array<long>"
     parts = texts.select("text").mapInPandas(count_triples, "shard long, data binary")
-    triples = run.save(
-        parts.groupBy("shard").applyInPandas(store_triples, "shard long, data binary, n array<long>"), "pairs"
-    )
-    of_triples = triples.select(*(F.sum(F.get("n", k)) for k in range(4))).head()
-    pairs = run.save(
-        triples.select("shard", "data").groupBy("shard").applyInPandas(store_pairs, "shard long, data binary, n array<long>"), "word-facts"
-    )
-    run.drop("pairs")
-    of_pairs = pairs.select(*(F.sum(F.get("n", k)) for k in range(4))).head()
-    stored = pairs.select("shard", "data").groupBy("shard").applyInPandas(store_facts, "n array<long>, pairs long, types long").collect()
-    if model.tokens:
-        of_words = np.sum([r["n"] for r in stored], axis=0)
-        model.triple_discounts = discounts(of_triples)
-        model.pair_discounts, model.word_discounts = discounts(of_pairs), discounts(of_words)
-        model.pair_types = sum(r["pairs"] for r in stored)
-        more = sum(r["types"] for r in stored) - of_words[0] - of_words[1]
-        model.spread = float(np.dot([of_words[0], of_words[1], more], model.word_discounts[1:]) / model.pair_types)
+    pairs = by_shard(parts, 3).applyInPandas(store_triples, f"shard long, data binary, triples {many}")
+    facts = by_shard(pairs, 2).applyInPandas(store_pairs, f"shard long, data binary, triples {many}, pairs {many}")
+    stored = by_shard(facts, 7).applyInPandas(
+        store_facts, f"triples {many}, pairs {many}, words {many}, types long, more long"
+    ).collect()
+    of_triples, of_pairs, of_words = (np.sum([r[c] for r in stored], axis=0) for c in ("triples", "pairs", "words"))
+    model.triple_discounts = discounts(of_triples)
+    model.pair_discounts, model.word_discounts = discounts(of_pairs), discounts(of_words)
+    model.pair_types = sum(r["types"] for r in stored)
+    more = sum(r["more"] for r in stored)
+    model.spread = float(np.dot([of_words[0], of_words[1], more], model.word_discounts[1:]) / model.pair_types)
     return model
 
 

@@ -34,13 +34,18 @@ def kneser_ney(texts):
     return chance, before
 
 
-def test_scores_match_the_formula(spark, run):
-    docs = spark.createDataFrame([(t,) for t in TEXTS], "text string")
+#: Counts beyond one byte, a pair with many followers and a word after many others.
+LARGE = [*TEXTS, *["a b c"] * 300, *(f"a b w{k}" for k in range(300)), *(f"w{k} b a" for k in range(300))]
+
+
+@pytest.mark.parametrize("texts", [TEXTS, LARGE], ids=["small", "large"])
+def test_scores_match_the_formula(spark, run, texts):
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
     model = train(docs, run)
-    chance, words = kneser_ney(TEXTS)
-    tests = [*TEXTS, "a x b", "x y", None]
+    chance, words = kneser_ney(texts)
+    tests = [*TEXTS, "a x b", "x y", None, "a b w7", "w7 b a", "w7 b w8"]
     rows = score_texts(spark.createDataFrame([(t,) for t in tests], "text string").coalesce(1), model).collect()
-    tokens = [w for t in TEXTS for w in [*t.lower().split(), "</s>"]]
+    tokens = [w for t in texts for w in [*t.lower().split(), "</s>"]]
     counts = Counter(tokens)
     for r in rows:
         line = ["<s>", "<s>", *(r["text"] or "").lower().split(), "</s>"]
@@ -48,7 +53,7 @@ def test_scores_match_the_formula(spark, run):
         base = sum(math.log10((counts[w] + 1) / (len(tokens) + len(counts) + 1)) for w in line[2:])
         assert r["lm"]["base_score"] == pytest.approx(base)
         assert (r["lm"]["n_tokens"], r["lm"]["n_known"]) == (len(line) - 2, sum(w in counts for w in line[2:]))
-    for u, v in product(["<s>", *words, "never seen"], repeat=2):
+    for u, v in product(["<s>", *list(words)[:9], "never seen"], repeat=2):
         assert sum(chance(u, v, w) for w in [*words, "unknown"]) == pytest.approx(1)
 
 
@@ -65,7 +70,7 @@ def test_shards_give_the_same_model(spark, sf001, run, monkeypatch):
 
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     one = {r["doc_id"]: r["lm"] for r in score_texts(docs, train(docs, run)).collect()}
-    monkeypatch.setattr(ngram_model, "SHARD_CHARACTERS", 50_000)
+    monkeypatch.setattr(ngram_model, "SHARD_CHARACTERS", 20_000)
     many = {r["doc_id"]: r["lm"] for r in score_texts(docs, train(docs, RunFolder(spark, "test"))).collect()}
     assert one.keys() == many.keys()
     for i in one:
