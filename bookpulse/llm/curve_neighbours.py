@@ -1,7 +1,7 @@
 """Approximate nearest neighbours along shifted space-filling curves.
 
 Every curve orders all vectors by the Hilbert index of a random projection,
-each with a shift of its own.  Vectors near each other in space are mostly near
+each with a shift of its own; equal vectors stand there once, with their smallest ids.  Vectors near each other in space are mostly near
 each other on some curve.  A query's windows on all curves are searched, and
 what they find is merged and ranked by the true distance.
 """
@@ -131,14 +131,25 @@ def nearest_neighbours(
     :func:`usable_vectors` leaves out take no part, repeated ids count once,
     and an empty table has an empty result.
     """
-    vectors = run.save(usable_vectors(vectors).dropDuplicates(["vec_id"]), "vectors")
-    total = vectors.count()
+    usable = run.save(usable_vectors(vectors).dropDuplicates(["vec_id"]), "usable")
+    # Of equal vectors, k + 1 ids are enough for k neighbours of any one of them.
+    equal = Window.partitionBy("embedding").orderBy("vec_id")
+    few = usable.withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
+    ids = F.sort_array(F.collect_list("vec_id"))
+    points = run.save(few.groupBy("embedding").agg(ids.alias("ids")).withColumn("vec_id", F.get("ids", 0)), "points")
+    asked = usable.where(F.col("vec_id") % query_every == 0).withColumnRenamed("vec_id", "query_id")
+    asked = run.save(asked.join(points.withColumnRenamed("vec_id", "point"), "embedding").select("query_id", "point"), "asked")
+    searched = asked.select(F.col("point").alias("vec_id"), F.lit(True).alias("asked")).distinct()
+    vectors = points.drop("ids").join(searched, "vec_id", "left")
+    total = points.count()
     window = max(least_window, int(total * window_share))
-    size = len(vectors.head(1)[0]["embedding"]) if total else 1
+    size = len(points.head(1)[0]["embedding"]) if total else 1
     random = np.random.default_rng(seed)
     axes = np.stack([np.linalg.qr(random.normal(size=(size, min(size, DIMENSIONS))))[0] for _ in range(curves)])
     shifts = random.uniform(size=(curves, axes.shape[2]))
-    values, ranks = projected_ranks(vectors, axes), np.linspace(0, 1, RANK_STEPS + 1)
+    values, ranks = projected_ranks(points, axes), np.linspace(0, 1, RANK_STEPS + 1)
+
+    columns = ["curve", "key", "vec_id", "embedding", "asked"]
 
     def place(batches):
         for batch in batches:
@@ -149,16 +160,16 @@ def nearest_neighbours(
                 unit = np.stack([np.interp(line, known, ranks) for line, known in lines], axis=1)
                 # from 0..1, shifted within a cube of twice the size
                 cells = ((unit + shifts[curve]) / 2 * ((1 << DEPTH) - 1)).astype(np.int64)
-                yield batch.assign(curve=curve, key=hilbert_index(cells, DEPTH))[["curve", "key", "vec_id", "embedding"]]
+                yield batch.assign(curve=curve, key=hilbert_index(cells, DEPTH))[columns]
 
     # the copies keep the type of the vectors: single precision takes half the room
     kind = vectors.schema["embedding"].dataType.simpleString()
-    on_curves = vectors.mapInPandas(place, f"curve int, key long, vec_id long, embedding {kind}")
+    on_curves = vectors.mapInPandas(place, f"curve int, key long, vec_id long, embedding {kind}, asked boolean")
     ranked = save_ranked(on_curves, ["curve"], ["key", "vec_id"], run, "curves")
     block = F.floor(F.col("rank") / block_rows)
     first, last = (F.floor(F.greatest(F.lit(0), F.col("rank") + d) / block_rows) for d in (-window, window))
     same = [F.col(c).alias(c) for c in ("curve", "vec_id", "embedding")]
-    queries = ranked.where(F.col("vec_id") % query_every == 0).select(
+    queries = ranked.where("asked").select(
         *same, F.explode(F.sequence(first, last)).alias("block")
     )
 
@@ -173,6 +184,14 @@ def nearest_neighbours(
         .applyInPandas(search, "query_id long, vec_id long, score double")
     )
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    best = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return best.select("query_id", "rank", "vec_id", "score")
+
+    def best(rows: DataFrame, of: str, most: int) -> DataFrame:
+        order = Window.partitionBy(of).orderBy("score", "vec_id")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+
+    near = best(merged, "query_id", k).select(F.col("query_id").alias("point"), "vec_id", "score")
+    itself = searched.select(F.col("vec_id").alias("point"), "vec_id", F.lit(0.0).alias("score"))
+    near = near.union(itself).join(points.select("vec_id", "ids"), "vec_id")
+    near = best(near.select("point", F.explode("ids").alias("vec_id"), "score"), "point", k + 1).drop("rank")
+    others = asked.join(near, "point").where(F.col("vec_id") != F.col("query_id"))
+    return best(others, "query_id", k).select("query_id", "rank", "vec_id", "score")

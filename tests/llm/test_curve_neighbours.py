@@ -47,6 +47,18 @@ def test_recall_beside_very_long_vectors(spark, run):
     assert np.mean([len(found[q] & set(expected[q])) / 10 for q in expected]) >= 0.9
 
 
+def test_a_crowd_of_equal_vectors_has_its_smallest_ids_near(spark, run):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(200)] + [(i, [1.0, 0.0, 2.0, 1.0]) for i in range(400, 2400)]
+    found = {}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for r in nearest_neighbours(table, run, least_window=64, block_rows=50).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    expected = exact(rows)
+    assert found.keys() == expected.keys()
+    assert all(found[q] == expected[q] for q in expected if q >= 400)
+
+
 def test_odd_vectors(spark, run):
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(60)] + [(i, [1.0] * 8) for i in range(100, 160)]
