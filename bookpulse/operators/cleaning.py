@@ -53,6 +53,24 @@ def prepare_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
+def credited_titles(catalog: DataFrame) -> DataFrame:
+    """One row per title, so that joining it multiplies no review.
+
+    ``rows`` counts the title's catalogue rows.  Only rows with known authors
+    and a category give ``authors`` and ``terms``; a term stands as often as it
+    is listed.
+    """
+    authors = let(
+        lists.fill_unknown_list(F.col("clean_authors_list")),
+        lambda a: F.when((F.size(a) > 0) & ~lists.has_unknown(a), a),
+    )
+    terms = F.filter(F.transform("categories_list", text.clean_category_term), lambda t: t != "")
+    rows = prepare_catalog(catalog).select("Title", authors.alias("authors"), terms.alias("terms"))
+    rows = rows.withColumn("ok", F.col("authors").isNotNull() & (F.size("terms") > 0))
+    listed = lambda c: F.flatten(F.collect_list(F.when(F.col("ok"), F.col(c)))).alias(c)
+    return rows.groupBy("Title").agg(F.count("*").alias("rows"), listed("authors"), listed("terms"))
+
+
 def join_catalog(reviews: DataFrame, catalog: DataFrame, on: str = "Title") -> DataFrame:
     """Left join on exact title; a title listed k times gives k rows.
 

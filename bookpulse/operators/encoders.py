@@ -108,14 +108,12 @@ def completed_vectors(new: DataFrame, review_vectors: DataFrame, term_vectors: D
     )
 
 
-def embed_corpus(
-    reviews: DataFrame, catalog: DataFrame, prompts: DataFrame, encoder: Encoder, max_chars: int = 140
-) -> DataFrame:
-    """Vectors for review texts, category terms and aspect prompts.
+def corpus_inputs(reviews: DataFrame, catalog: DataFrame, prompts: DataFrame, max_chars: int = 140) -> DataFrame:
+    """What is encoded of reviews, category terms and aspect prompts.
 
     Reviews are encoded from the first ``max_chars`` characters of their raw
     text; category terms are the distinct cleaned terms of the catalogue.
-    Returns kind, key, input and text_embedding.
+    Returns kind, key and input.
     """
     r = reviews.select(
         F.lit("review").alias("kind"),
@@ -130,5 +128,4 @@ def embed_corpus(
         .select(F.lit("term").alias("kind"), F.col("term").alias("key"), F.col("term").alias("input"))
     )
     p = prompts.select(F.lit("prompt").alias("kind"), F.col("aspect").alias("key"), F.col("prompt").alias("input"))
-    corpus = r.unionByName(terms).unionByName(p)
-    return corpus.withColumn("text_embedding", encoder(F.col("input")))
+    return r.unionByName(terms).unionByName(p)

@@ -25,8 +25,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookpulse.functions import labels, lists, text
-from bookpulse.functions.columns import let
+from bookpulse.functions import labels
 from bookpulse.operators import cleaning, metrics, scoring, taxonomy
 from bookpulse.plans.pipeline import ANCHORS, MIN_RATINGS, THRESHOLD, Sources
 from bookpulse.sources import feed
@@ -57,16 +56,7 @@ def review_facts(deliveries: DataFrame, src: Sources) -> DataFrame:
     as often as it is listed.
     """
     latest = feed.current_reviews(deliveries).select("review_id", "Id", "Title", "User_id", "score", "loaded_at")
-    authors = let(
-        lists.fill_unknown_list(F.col("clean_authors_list")),
-        lambda a: F.when((F.size(a) > 0) & ~lists.has_unknown(a), a),
-    )
-    terms = F.filter(F.transform("categories_list", text.clean_category_term), lambda t: t != "")
-    catalog = cleaning.prepare_catalog(src.catalog()).select("Title", authors.alias("authors"), terms.alias("terms"))
-    catalog = catalog.withColumn("ok", F.col("authors").isNotNull() & (F.size("terms") > 0))
-    # one row per title, so that the join multiplies no review
-    listed = lambda c: F.flatten(F.collect_list(F.when(F.col("ok"), F.col(c)))).alias(c)
-    titles = catalog.groupBy("Title").agg(F.count("*").alias("rows"), listed("authors"), listed("terms"))
+    titles = cleaning.credited_titles(src.catalog())
     aspects = scoring.aspect_scores(
         src.review_vectors.join(latest.select("review_id"), "review_id", "left_semi"), src.aspect_prompts
     )

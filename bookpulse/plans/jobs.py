@@ -8,17 +8,20 @@ replaces them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookpulse.functions import labels, lists, text, vectors
 from bookpulse.operators import audit, cleaning, interview, metrics, scoring, taxonomy
-from bookpulse.operators import activity, complaints, encoders, neighbours, title_match
+from bookpulse.operators import activity, author_spellings, complaints, encoders, mart_history, neighbours, title_match
 from bookpulse.operators.vector_index import VectorIndex
+from bookpulse.operators.vector_store import VectorStore
 from bookpulse.plans.pipeline import ANALYZED_COLUMNS, Enrichment, Marts, Sources, marts_stage
 from bookpulse.sources import exports, feed
 from bookpulse.sources.publication import Publication
-from bookpulse.sources.tables import Workspace, state_folder, table_path
+from bookpulse.sources.tables import Workspace, shared_root, state_folder, table_path
 
 DEFAULT_AUTHOR = "imre valdacott"
 DEFAULT_GENRE = "fiction"
@@ -490,6 +493,20 @@ def author_genre_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.author_genre_metrics(metrics.coerce_metrics(analyzed))
 
 
+def unify_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes which spelling stands for each author name; the author mart over merged names."""
+    run = Enrichment(spark, data_dir, "unify_authors")
+    spellings = run.persist(author_spellings.author_spellings(metrics.author_pairs(run.analyzed())), "author_spellings")
+    return author_spellings.unified_author_metrics(metrics.coerce_metrics(run.analyzed()), spellings)
+
+
+def author_mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the author mart as it stood at the end of each month."""
+    src = Sources(spark, data_dir)
+    history = mart_history.author_mart_history(src.book_reviews, cleaning.credited_titles(src.catalog()))
+    return Workspace(spark, "author_mart_history", data_dir).save(history, "history")
+
+
 def aspect_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Enrichment(spark, data_dir, "aspect_satisfaction")
     return metrics.aspect_satisfaction(run.analyzed(), run.marts().stacked())
@@ -642,11 +659,21 @@ def train_rating_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.train_and_score(scored)
 
 
-def embed_text(spark: SparkSession, data_dir: str, encoder: encoders.Encoder | None = None) -> DataFrame:
-    """Vectors of reviews, terms and prompts by the caller's encoder, or by feature hashing."""
+def embed_text(
+    spark: SparkSession, data_dir: str, encoder: encoders.Encoder | None = None, version: str | None = None
+) -> DataFrame:
+    """Vectors of reviews, terms and prompts by the caller's encoder, or by feature hashing.
+
+    With a ``version`` that names the encoder, vectors are kept, and a text is
+    encoded once for all data folders and runs.
+    """
     src = Sources(spark, data_dir)
-    encoder = encoder or encoders.hashing_encoder()
-    return encoders.embed_corpus(src.current_reviews(), src.book_catalog, src.aspect_prompts, encoder)
+    inputs = encoders.corpus_inputs(src.current_reviews(), src.book_catalog, src.aspect_prompts)
+    if encoder is None:
+        encoder, version = encoders.hashing_encoder(), "feature hashing, 32 values"
+    if version is None:
+        return inputs.withColumn("text_embedding", encoder(F.col("input")))
+    return VectorStore(spark, os.path.join(shared_root(spark), "bookpulse", "vectors"), version).encode(inputs, "input", encoder)
 
 
 def backfill_vectors(spark: SparkSession, data_dir: str, encoder: encoders.Encoder | None = None) -> DataFrame:
