@@ -27,7 +27,7 @@ def test_directory_splits_only_full_buckets(spark):
     keys = spark.range(4000).select(
         F.when(F.col("id") % 2 == 0, F.shiftrightunsigned(F.xxhash64("id"), 4)).otherwise(F.xxhash64("id")).alias("key")
     )
-    directory, depth = bucket_directory(keys, capacity=500)
+    directory, depth = bucket_directory(keys, 4000, capacity=500)
     slots = directory.count()
     buckets = keys.join(directory, directory_slot("key", depth) == directory["slot"]).groupBy("bucket").count().collect()
     assert sum(r["count"] for r in buckets) == 4000
@@ -60,3 +60,22 @@ def test_different_texts_under_one_id_all_stay(spark, run):
     docs = spark.createDataFrame([(1, "a"), (1, "b"), (1, "B"), (2, "a"), (1, "c")], "doc_id long, text string")
     kept = [(r["doc_id"], r["text"].lower()) for r in remove_copies(docs, run).collect()]
     assert sorted(kept) == [(1, "b"), (1, "c"), (2, "a")]
+
+
+def test_columns_with_clashing_names_stay(spark, run):
+    rows = [(1, "a", "mine", "x"), (2, "A", "yours", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _text string, _kept_text string")
+    assert [tuple(r) for r in remove_copies(docs, run).collect()] == rows[1:]
+
+
+def test_large_and_small_groups_are_looked_up(spark, run):
+    # a third of all rows are copies of one text, and most other groups are too small to be hot
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(F.floor(F.col("id") / 6).cast("string")).alias("text")
+    )
+    found = copy_groups(docs, run)
+    assert found.count() == 6000
+    assert found.where("kept").count() == 1001
+    hot = found.where("doc_id % 3 = 0").select("keep_id", "group_size").distinct().collect()
+    assert [tuple(r) for r in hot] == [(5997, 2000)]
+    assert found.where("doc_id % 3 <> 0 AND (group_size <> 4 OR keep_id <> floor(doc_id / 6) * 6 + 5)").count() == 0
