@@ -5,9 +5,8 @@ and not after the delivery's loaded_at; other rows are ignored).  It
 arrives with its earliest delivery.  A review counts for its day when it
 arrives at most ``allowance`` after the day ends, otherwise it is late.
 
-The stream keeps, per (day, review), the earliest arrival in its state store
-and emits changed pairs per micro-batch to a changelog.  Counts are derived
-from the pairs, so they do not depend on arrival order or batch split.  A
+Each micro-batch is reduced to the earliest arrival per (day, review) and
+logged.  Counts are derived from the logged pairs, so they do not depend on arrival order or batch split.  A
 day is final once the stream has seen a delivery later than the day's end
 plus the allowance; ``final`` marks it.
 """
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 
 from bookpulse.sources.feed import valid_time
 from bookpulse.sources.tables import Workspace, state_folder, table_path, write_table
-from bookpulse.streaming.source import changelog_writer, read_changes, review_stream, run_until_caught_up
+from bookpulse.streaming.source import log_changes, read_changes, review_stream
 
 ALLOWANCE_DAYS = 3
 
@@ -35,16 +34,16 @@ PAIR_SCHEMA = T.StructType(
 )
 
 
-def review_days(stream: DataFrame) -> DataFrame:
+def review_days(feed: DataFrame) -> DataFrame:
     """(day, review_id, loaded_at) of deliveries with a valid review time."""
     t = valid_time(F.col("time"), F.col("loaded_at"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(t) / 86400).cast("int"))
-    return stream.filter(t.isNotNull()).select(day.alias("day"), "review_id", "loaded_at")
+    return feed.filter(t.isNotNull()).select(day.alias("day"), "review_id", "loaded_at")
 
 
-def earliest_arrivals(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: earliest arrival per (day, review_id)."""
-    return review_days(stream).groupBy("day", "review_id").agg(F.min("loaded_at").alias("arrival"))
+def earliest_arrivals(batch: DataFrame) -> DataFrame:
+    """Earliest arrival per (day, review_id)."""
+    return review_days(batch).groupBy("day", "review_id").agg(F.min("loaded_at").alias("arrival"))
 
 
 def day_counts(pairs: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFrame:
@@ -72,17 +71,7 @@ def day_counts(pairs: DataFrame, allowance_days: int = ALLOWANCE_DAYS) -> DataFr
 
 def daily_review_counts(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None) -> DataFrame:
     """Run the stream until caught up; write and return the day counts."""
-    checkpoint = os.path.join(folder, "_checkpoint")
-    changes = os.path.join(folder, "changes")
-    query = (
-        earliest_arrivals(review_stream(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changes))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
+    changes = log_changes(review_stream(spark, source, max_files_per_trigger), earliest_arrivals, folder)
     path = os.path.join(folder, "daily_counts")
     write_table(day_counts(read_changes(spark, changes, PAIR_SCHEMA)), path)
     return spark.read.parquet(path)

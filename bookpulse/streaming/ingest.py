@@ -1,11 +1,9 @@
 """Streaming ingestion: a deduplicated table of current reviews.
 
-The stream keeps, per review_id, the delivery with the greatest loaded_at in
-its state store (copies collapse, late rows are kept).  In update mode each
-micro-batch emits only reviews whose current version changed; the sink
-appends them to a changelog folder per batch id, and the current table is
-the latest version per review over the changelog.  Progress and state live
-in the checkpoint, so a restart neither loses nor doubles a review.
+Each micro-batch is reduced to the delivery with the greatest loaded_at per
+review_id (copies collapse, late rows are kept) and logged.  The current table
+is the latest version per review over the log.  The checkpoint holds which
+files were read, so a restart neither loses nor doubles a review.
 """
 
 from __future__ import annotations
@@ -13,12 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookpulse.sources.feed import current_reviews
 from bookpulse.sources.tables import Workspace, state_folder, table_path, write_table
-from bookpulse.streaming.source import changelog_writer, read_changes, review_stream, run_until_caught_up
+from bookpulse.streaming.source import log_changes, read_changes, review_stream
 
 CURRENT_COLUMNS = ["review_id", "Id", "User_id", "score", "summary", "text", "loaded_at"]
 
@@ -35,27 +32,9 @@ CURRENT_SCHEMA = T.StructType(
 )
 
 
-def latest_versions(stream: DataFrame, columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
-    """Streaming aggregate: the greatest-loaded_at delivery per review_id."""
-    payload = F.struct(*[c for c in columns if c != "review_id"])
-    return (
-        stream.groupBy("review_id")
-        .agg(F.max_by(payload, F.col("loaded_at")).alias("_v"))
-        .select("review_id", "_v.*")
-    )
-
-
-def start_ingest(spark: SparkSession, source: str, checkpoint: str, changes: str, max_files_per_trigger=None):
-    """Start the ingestion stream; it stops once caught up with the source."""
-    stream = review_stream(spark, source, max_files_per_trigger)
-    return (
-        latest_versions(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changes))
-        .trigger(availableNow=True)
-        .start()
-    )
+def latest_versions(batch: DataFrame) -> DataFrame:
+    """The delivery with the greatest loaded_at per review_id."""
+    return current_reviews(batch.select(*CURRENT_COLUMNS))
 
 
 def current_table(spark: SparkSession, changes: str) -> DataFrame:
@@ -65,9 +44,7 @@ def current_table(spark: SparkSession, changes: str) -> DataFrame:
 
 def stream_current_reviews(spark: SparkSession, source: str, folder: str, max_files_per_trigger=None) -> DataFrame:
     """Run the stream until caught up, then compact the current table."""
-    checkpoint = os.path.join(folder, "_checkpoint")
-    changes = os.path.join(folder, "changes")
-    run_until_caught_up(start_ingest(spark, source, checkpoint, changes, max_files_per_trigger))
+    changes = log_changes(review_stream(spark, source, max_files_per_trigger), latest_versions, folder)
     path = os.path.join(folder, "reviews")
     write_table(current_table(spark, changes), path)
     return spark.read.parquet(path)

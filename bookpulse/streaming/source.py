@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,17 +32,26 @@ def batch_folder(changes: str, batch_id: int) -> str:
     return os.path.join(changes, f"batch={batch_id:09d}")
 
 
-def changelog_writer(changes: str):
-    """foreachBatch sink writing each micro-batch to its own folder.
+def log_changes(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], folder: str) -> str:
+    """Log what ``reduce`` leaves of each micro-batch until caught up; returns the log's folder.
 
-    A replayed batch id overwrites the same folder, so restarts after a
-    failure never duplicate rows.
+    Each micro-batch has a folder of its own, which a replay overwrites, so a
+    restart neither loses nor doubles rows.  The stream itself remembers no
+    rows, however long it runs: readers merge the log by key.
     """
+    changes = os.path.join(folder, "batches")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, batch_folder(changes, batch_id))
-
-    return write
+        write_table(reduce(batch), batch_folder(changes, batch_id))
+
+    query = (
+        stream.writeStream.option("checkpointLocation", os.path.join(folder, "_progress"))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    return changes
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -265,3 +265,14 @@ def test_a_review_arrives_once_however_often_its_day_is_corrected(spark):
     earlier = pairs.where("day = '2024-05-10'").withColumn("arrival", F.to_timestamp(F.lit("2024-05-03")))
     found = {r["day"]: (r["reviews"], r["late_reviews"]) for r in day_counts(pairs.union(earlier)).collect()}
     assert found == {"2024-05-10": (1, 0), "2024-05-02": (1, 1)}
+
+
+def test_streams_keep_no_rows_in_their_state(spark, sf001, tmp_path):
+    from bookpulse.streaming.daily import daily_review_counts
+
+    source = table_path(sf001, "book_reviews")
+    for name, run in (("current", stream_current_reviews), ("daily", daily_review_counts)):
+        folder = tmp_path / name
+        first = sorted(map(str, run(spark, source, str(folder)).collect()))
+        assert first and not (folder / "_progress" / "state").exists()
+        assert sorted(map(str, run(spark, source, str(folder)).collect())) == first
