@@ -24,6 +24,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"[A-Za-z][A-Za-z0-9_-]{7,}"
 SPAN = "array<struct<start: long, kind: int, end: long>>"
 KINDS = ("assign", "access", "hex", "random")
+#: Matches whose places are added up together.
+BLOCK = 256
 
 
 def find_all(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -> Column:
@@ -39,7 +41,7 @@ def find_all(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -
         F.transform(matches, F.length).alias("width"),
         F.transform(judged, keep or (lambda m: F.lit(True))).alias("ok"),
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("found"))
+    none = F.array().cast(SPAN)
 
     def step(state: Column, row: Column) -> Column:
         begin = state["at"] + row["gap"]
@@ -48,9 +50,27 @@ def find_all(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -
         found = F.when(row["ok"], F.concat(state["found"], F.array(span).cast(SPAN))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(rows, start, step, lambda s: s["found"])).otherwise(
-        F.array().cast(SPAN)
+    def in_block(block: Column) -> Column:
+        start = F.struct(block["at"].alias("at"), none.alias("found"))
+        return F.aggregate(block["rows"], start, step, lambda s: s["found"])
+
+    return F.when(text.rlike(pattern), F.flatten(F.transform(let(rows, blocks), in_block))).otherwise(none)
+
+
+def blocks(rows: Column) -> Column:
+    """``rows`` (``gap``, ``width``) in blocks, each with the place in the text ``at`` which it begins.
+
+    Adding to an array copies it, so only short ones are built match by match:
+    a text with very many matches costs little more than their number.
+    """
+    cut = F.transform(F.sequence(F.lit(1), F.greatest(F.size(rows), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(rows, i, BLOCK))
+    width = lambda block: F.aggregate(block, F.lit(0).cast("long"), lambda n, r: n + r["gap"] + r["width"])
+    ends = lambda cut: F.aggregate(
+        cut,
+        F.array(F.lit(0).cast("long")),
+        lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + width(block))),
     )
+    return let(cut, lambda c: F.arrays_zip(F.slice(ends(c), 1, F.size(c)).alias("at"), c.alias("rows")))
 
 
 def pair_counts(strings: DataFrame) -> dict[tuple[int, int], int]:
