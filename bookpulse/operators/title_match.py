@@ -1,22 +1,62 @@
 """Titles that differ by typing errors or a subtitle, matched by their shared character triples.
 
-Two sets that share much also share one of their rarest members.  So only
-titles with a common rare triple are compared, and how many of its triples a
-title has to offer for that follows from the least similarity asked for.
+Titles of one catalogue are built from the same words, so hardly a triple is
+rare enough to tell them apart.  Both sides are therefore parted into blocks,
+and each pair of blocks meets in one task, which lists the titles of every
+triple once and counts from these lists what a title shares with the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookpulse.functions import text
 
+#: Texts of either side that meet in one task, at most about.
+LEFT_TOGETHER = 2048
+RIGHT_TOGETHER = 32_768
+
+
+def triples(s: str) -> np.ndarray:
+    """The distinct sequences of three characters, each as one number; none for shorter texts."""
+    c = np.frombuffer(s.encode("utf-32-le"), np.uint32).astype(np.int64)
+    # a character takes at most 21 bits
+    return np.unique(c[:-2] << 42 | c[1:-1] << 21 | c[2:])
+
+
+def compare_blocks(least: float):
+    """The task that finds the similar pairs between some texts ``l`` and some texts ``r``."""
 
-def triples(s: Column) -> Column:
-    """The distinct sequences of three characters; none for shorter texts."""
-    starts = F.when(F.length(s) >= 3, F.sequence(F.lit(1), F.length(s) - 2))
-    return F.array_distinct(F.transform(starts, lambda i: F.substring(s, i, F.lit(3))))
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            sets = [triples(s) for s in right["r"]]
+            sizes = np.array([len(s) for s in sets])
+            members = np.concatenate(sets)
+            order = np.argsort(members, kind="stable")
+            known, starts = np.unique(members[order], return_index=True)
+            holders = np.split(np.repeat(np.arange(len(sets)), sizes)[order], starts[1:])
+            place = dict(zip(known.tolist(), holders))
+            for s in left["l"]:
+                mine = triples(s)
+                lists = [place[t] for t in mine.tolist() if t in place]
+                if not lists:
+                    continue
+                shared = np.bincount(np.concatenate(lists), minlength=len(sets))
+                # what is shared is at least that share of this text's own triples
+                near = np.flatnonzero(shared >= max(1, len(mine) * least - 1e-6))
+                similarity = shared[near] / (len(mine) + sizes[near] - shared[near])
+                near, similarity = near[similarity >= least], similarity[similarity >= least]
+                if len(near):
+                    found.append(pd.DataFrame({"l": s, "r": right["r"].to_numpy()[near], "similarity": similarity}))
+        return pd.concat(found) if found else pd.DataFrame({"l": [], "r": [], "similarity": []})
+
+    return compare
 
 
 def similar_texts(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
@@ -24,26 +64,20 @@ def similar_texts(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
 
     The similarity is the number of triples in both over that in either.
     """
-    sides = left.select("l", F.lit(None).cast("string").alias("r")).unionByName(
-        right.select(F.lit(None).cast("string").alias("l"), "r")
-    )
-    grams = sides.distinct().select("l", "r", F.explode(triples(F.coalesce("l", "r"))).alias("gram"))
-    frequency = grams.groupBy("gram").agg(F.count("*").alias("n"))
-    members = F.sort_array(F.collect_list(F.struct("n", "gram")))["gram"]
-    sets = grams.join(frequency, "gram").groupBy("l", "r").agg(members.alias("grams"))
-    # a little less than the share, so that rounding up never asks for one triple too many
-    needed = F.ceil(F.size("grams") * F.lit(least) - 1e-9).cast("int")
-    sets = sets.withColumn("size", F.size("grams")).withColumn("rare", F.slice("grams", 1, F.size("grams") - needed + 1))
-
-    def side(name: str) -> DataFrame:
-        mine = sets.where(F.col(name).isNotNull())
-        return mine.select(name, F.col("size").alias(f"size_{name}"), F.explode("rare").alias("gram"))
-
-    near = (F.col("size_r") >= F.col("size_l") * least - 1e-9) & (F.col("size_l") >= F.col("size_r") * least - 1e-9)
-    pairs = side("l").join(side("r"), "gram").where(near).select("l", "r").distinct()
-    shared = F.size(F.array_intersect(triples(F.col("l")), triples(F.col("r"))))
-    either = F.size(F.array_union(triples(F.col("l")), triples(F.col("r"))))
-    return pairs.withColumn("similarity", shared / either).where(F.col("similarity") >= least)
+    left = left.select("l").where(F.length("l") >= 3).distinct().checkpoint()
+    right = right.select("r").where(F.length("r") >= 3).distinct().checkpoint()
+    n_left, n_right = math.ceil(left.count() / LEFT_TOGETHER), math.ceil(right.count() / RIGHT_TOGETHER)
+
+    def own(name: str, blocks: int) -> F.Column:
+        return F.pmod(F.xxhash64(name), F.lit(max(1, blocks))).cast("int")
+
+    def every(blocks: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(max(1, blocks) - 1)))
+
+    left = left.select("l", own("l", n_left).alias("i"), every(n_right).alias("j"))
+    right = right.select("r", every(n_left).alias("i"), own("r", n_right).alias("j"))
+    pairs = left.groupBy("i", "j").cogroup(right.groupBy("i", "j"))
+    return pairs.applyInPandas(compare_blocks(least), "l string, r string, similarity double")
 
 
 def recover_by_similar_title(current: DataFrame, lookup: DataFrame, least: float = 0.5) -> DataFrame:

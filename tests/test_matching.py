@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from bookpulse.operators import title_match
 from bookpulse.operators.audit import author_lookup, find_author_names
 from bookpulse.operators.title_match import recover_by_similar_title
 from bookpulse.plans import jobs
@@ -42,6 +43,19 @@ def test_similar_titles_equal_all_pairs_on_made_up_titles(spark, least):
     assert found == all_pairs(titles + titles[:2], {t: f"['{i}']" for i, t in enumerate(known)}, least)
 
 
+def test_titles_of_the_same_few_words_are_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(title_match, "LEFT_TOGETHER", 10)
+    monkeypatch.setattr(title_match, "RIGHT_TOGETHER", 15)
+    # made-up titles in which no triple is rare
+    titles = [f"The {a} {b} of {c}" for a in ("Salt", "Iron", "Glass") for b in ("Map", "Tide") for c in ("Lope", "Pelo", "Vetelo", "Lovete")]
+    known = {t.replace("The ", "A "): f"['{i}']" for i, t in enumerate(titles * 2)}
+    reviews = spark.createDataFrame([(t,) for t in titles], "Title string")
+    lookup = spark.createDataFrame(list(known.items()), "Title string, authors_gabarito string")
+    found = [tuple(r) for r in recover_by_similar_title(reviews, lookup, 0.5).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == all_pairs(titles, known, 0.5)
+
+
 def test_similar_titles_equal_all_pairs(spark, sf001):
     src = Sources(spark, sf001)
     reviews = [r[0] for r in src.current_reviews().select("Title").collect()]
