@@ -188,6 +188,18 @@ def test_equal_vectors_tie_by_id_in_large_blocks():
         assert found[one] == [c for c in copies if c != one][:5]
 
 
+def test_a_vector_is_placed_once_however_many_cells_its_search_reaches():
+    rng = np.random.default_rng(5)
+    centers, v = rng.normal(size=(50, 8)), rng.normal(size=(1500, 8)).astype(np.float32)
+    rows = pd.DataFrame({"review_id": np.arange(len(v)), "v": list(v)})
+    (placed,) = neighbours._reach(centers, 20)([rows])
+    assert placed["review_id"].tolist() == rows["review_id"].tolist()
+    close = -((v[:, None] - centers) ** 2).sum(axis=2)
+    assert (placed["cell"] == close.argmax(axis=1)).all()
+    reached = neighbours._closeness(v, centers) >= placed["reach"].to_numpy()[:, None]
+    assert (reached.sum(axis=1) == 20).all()
+
+
 @pytest.mark.parametrize("n", [600, 6000])
 def test_ann_recall_holds_as_the_table_grows(spark, n):
     table, m = random_unit_table(spark, n, dim=6, seed=3)
