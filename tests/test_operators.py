@@ -200,6 +200,19 @@ def test_a_vector_is_placed_once_however_many_cells_its_search_reaches():
     assert (reached.sum(axis=1) == 20).all()
 
 
+def test_vectors_travel_to_few_blocks(spark):
+    table, _ = random_unit_table(spark, 20_000, dim=4)
+    points = table.select("review_id", F.col("text_embedding").alias("v"))
+    met = neighbours._meet(
+        points,
+        points,
+        lambda q, d: pd.DataFrame({"review_id": [len(q)], "neighbour_id": [len(d)], "similarity": [0.0]}),
+        neighbours.BLOCK_ROWS,
+    ).toPandas()
+    assert (met["review_id"] * met["neighbour_id"]).sum() == 20_000**2  # every pair meets once
+    assert met[["review_id", "neighbour_id"]].sum().sum() <= 10 * 20_000
+
+
 @pytest.mark.parametrize("n", [600, 6000])
 def test_ann_recall_holds_as_the_table_grows(spark, n):
     table, m = random_unit_table(spark, n, dim=6, seed=3)
