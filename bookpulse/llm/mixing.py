@@ -8,6 +8,7 @@ with probabilities proportional to their cell's weight.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -24,77 +25,137 @@ NONE = "(none)"
 CELLS_TOGETHER = 200_000
 #: Hashed word frequencies that describe a text's content.
 WIDTH = 1024
-#: Topics of a language, and about how many of its documents they are learned from.
+#: Topics of a language, and how many searches for them run side by side.
 TOPICS = 4
-LEARNED_FROM = 2000
+STARTS = 4
+#: Documents whose directions a task holds at once.
+ROWS_TOGETHER = 2000
+#: Sums over documents are added up in whole steps of this size, so their order doesn't matter.
+STEP = 2.0**-20
 
 
-def word_frequencies(text: str | None) -> tuple[int, np.ndarray]:
-    """The number of words, and how often they fall on each of ``WIDTH`` hashes."""
+def word_frequencies(text: str | None) -> tuple[int, bytes, bytes]:
+    """The number of words, which of ``WIDTH`` hashes they fall on, and how often on each; see :func:`unpack`."""
     words = (text or "").encode().lower().split()
     hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
-    return len(words), np.bincount(hashes % WIDTH, minlength=WIDTH).astype(np.float32)
-
-
-def directions(frequencies: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Rows of length 1 (or 0) in which rare words count more and repeats less."""
-    rows = np.sqrt(frequencies) * rarity
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-
-
-def cluster(rows: np.ndarray, k: int, starts: int = 10, turns: int = 30) -> np.ndarray:
-    """At most ``k`` centres of ``rows`` by spherical k-means, the largest cluster first; the best of some starts."""
-    random, best = np.random.default_rng(7), (-np.inf, rows[:1])
-    for _ in range(starts):
-        centres = rows[[random.integers(len(rows))]]
-        while len(centres) < k:
-            far = np.clip(1 - (rows @ centres.T).max(axis=1), 0, None).astype(np.float64)
-            if far.max() < 1e-5:
-                break
-            centres = np.vstack([centres, rows[random.choice(len(rows), p=far / far.sum())]])
-        for _ in range(turns):
-            near = (rows @ centres.T).argmax(axis=1)
-            sums = np.stack([rows[near == c].sum(axis=0) for c in range(len(centres))])
-            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        near = rows @ centres.T
-        held = np.bincount(near.argmax(axis=1), minlength=len(centres))
-        best = max(best, (float(near.max(axis=1).sum()), centres[np.argsort(-held, kind="stable")]), key=lambda x: x[0])
-    return best[1]
-
-
-def learn_topics(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """For each value of ``lang`` the words' rarity and the topics' centres.
-
-    They are learned from about ``LEARNED_FROM`` documents of each language,
-    chosen by a hash, so their cost doesn't grow with the corpus.
-    """
-    counts = docs.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.xxhash64("doc_id", "text")
-    share = F.least(F.lit(1.0), LEARNED_FROM / F.col("n"))
-    sample = docs.join(F.broadcast(counts), "lang").where(F.pmod(draw, F.lit(1 << 20)) < share * (1 << 20))
+    found = np.bincount(hashes % WIDTH, minlength=WIDTH)
+    places = np.flatnonzero(found)
+    return len(words), places.astype(np.int16).tobytes(), found[places].astype(np.float32).tobytes()
+
+
+def unpack(places: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and their frequencies, of one document or of several joined."""
+    return np.frombuffer(places, np.int16), np.frombuffer(counts, np.float32)
+
+
+def directions(docs: pd.DataFrame, rarity: np.ndarray) -> np.ndarray:
+    """A row of length 1 for each document with words, in which rare words count more and repeats less."""
+    rows = np.zeros((len(docs), WIDTH), np.float32)
+    row = np.repeat(np.arange(len(docs)), docs["places"].map(len) // 2)
+    places, counts = unpack(b"".join(docs["places"]), b"".join(docs["counts"]))
+    rows[row, places] = np.sqrt(counts)
+    rows *= rarity
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def by_language(batches: Iterator[pd.DataFrame], rarity: dict[str, np.ndarray]) -> Iterator[tuple]:
+    """Some documents of one language at a time: the language, their rows and their directions."""
+    for batch in batches:
+        for lang, docs in batch.groupby("lang"):
+            for at in range(0, len(docs), ROWS_TOGETHER):
+                part = docs.iloc[at : at + ROWS_TOGETHER]
+                yield lang, part, directions(part, rarity[lang])
+
 
-    def count(batches):
+def word_rarity(words: DataFrame) -> dict[str, np.ndarray]:
+    """For each language how rare the words of each hash are among all of its documents."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[str, np.ndarray] = {}
         for batch in batches:
-            found = [word_frequencies(t)[1] for t in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "draw": batch["draw"], "found": found})
-
-    def learn(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        rows = np.stack(parts.sort_values("draw")["found"])
-        rows = rows[rows.any(axis=1)]
-        if not len(rows):
-            return pd.DataFrame({"lang": [], "rarity": [], "centres": []}, dtype=object)
-        rarity = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))) + 0.01
-        centres = cluster(directions(rows, rarity), TOPICS)
-        return pd.DataFrame({"lang": [key[0]], "rarity": [rarity], "centres": [centres.ravel()]})
-
-    counted = sample.select("lang", "text", draw.alias("draw")).mapInPandas(
-        count, "lang string, draw long, found array<float>"
-    )
-    learned = counted.groupBy("lang").applyInPandas(learn, "lang string, rarity array<float>, centres array<float>")
-    return {
-        r["lang"]: (np.array(r["rarity"], np.float32), np.array(r["centres"], np.float32).reshape(-1, WIDTH))
-        for r in learned.collect()
-    }
+            for lang, docs in batch.groupby("lang"):
+                places = np.frombuffer(b"".join(docs["places"]), np.int16)
+                held = np.append(np.bincount(places, minlength=WIDTH), len(docs))
+                found[lang] = found.get(lang, 0) + held
+        for lang, held in found.items():
+            yield pd.DataFrame({"lang": lang, "place": np.arange(WIDTH + 1), "n": held})
+
+    counted = words.select("lang", "places").mapInPandas(count, "lang string, place int, n long")
+    counts: dict[str, np.ndarray] = {}
+    for r in counted.groupBy("lang", "place").agg(F.sum("n").alias("n")).collect():
+        counts.setdefault(r["lang"], np.zeros(WIDTH + 1))[r["place"]] = r["n"]
+    return {lang: (np.log((1 + n[-1]) / (1 + n[:-1])) + 0.01).astype(np.float32) for lang, n in counts.items()}
+
+
+def draw_centres(words: DataFrame, rarity: dict, centres: dict[str, list[np.ndarray]], turn: int) -> DataFrame:
+    """One more centre for each language and start: a document, likelier the farther it is from those before."""
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for lang, docs, rows in by_language(batches, rarity):
+            for start, known in enumerate(centres[lang]):
+                far = 1 - (rows @ known.T).max(axis=1, initial=0)
+                ids = docs["draw"].to_numpy().astype(np.uint64) + np.uint64(turn * STARTS + start)
+                luck = (pd.util.hash_array(ids) + 1.0) / 2.0**64
+                wait = np.where(far > 1e-5, -np.log(luck) / np.maximum(far, 1e-5), np.inf)
+                first = wait.argmin()
+                if np.isfinite(wait[first]):
+                    yield pd.DataFrame({"lang": [lang], "start": start, "wait": wait[first], "centre": [rows[first]]})
+
+    drawn = words.mapInPandas(draw, "lang string, start int, wait double, centre array<float>")
+    return drawn.groupBy("lang", "start").agg(F.min_by("centre", "wait").alias("centre"))
+
+
+def sum_topics(words: DataFrame, rarity: dict, centres: dict[str, list[np.ndarray]]) -> DataFrame:
+    """``sums`` over the documents nearest to each centre: their number, their closeness and their directions."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+        for lang, _, rows in by_language(batches, rarity):
+            for start, known in enumerate(centres[lang]):
+                near = rows @ known.T
+                member = (near.argmax(axis=1)[:, None] == np.arange(len(known))).astype(np.float32)
+                found = np.column_stack([member.sum(axis=0), (near * member).sum(axis=0), member.T @ rows])
+                sums[lang, start] = sums.get((lang, start), 0.0) + found.astype(np.float64)
+        for (lang, start), found in sums.items():
+            steps = np.rint(found / STEP).astype(np.int64)
+            yield pd.DataFrame({"lang": lang, "start": start, "centre": np.arange(len(steps)), "sums": list(steps)})
+
+    def total(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, np.sum(parts["sums"].to_numpy(), axis=0))], columns=["lang", "start", "centre", "sums"])
+
+    schema = "lang string, start int, centre int, sums array<long>"
+    return words.mapInPandas(add, schema).groupBy("lang", "start", "centre").applyInPandas(total, schema)
+
+
+def learn_topics(words: DataFrame, turns: int = 30, gain: float = 1e-3) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each value of ``lang`` the words' rarity and the topics' centres, the largest topic first.
+
+    Spherical k-means over all documents (``lang``, ``places``, ``counts``,
+    ``draw``).  Only sums for each centre leave the tasks.  Centres move until
+    no start's closeness grows by more than the share ``gain``; the start with
+    the greatest closeness counts.
+    """
+    rarity = word_rarity(words)
+    centres = {lang: [np.empty((0, WIDTH), np.float32)] * STARTS for lang in rarity}
+    for turn in range(TOPICS if rarity else 0):
+        for r in draw_centres(words, rarity, centres, turn).collect():
+            known = centres[r["lang"]]
+            known[r["start"]] = np.vstack([known[r["start"]], np.array(r["centre"], np.float32)])
+    held = {lang: [np.zeros(len(c)) for c in starts] for lang, starts in centres.items()}
+    close = {lang: np.zeros(STARTS) for lang in centres}
+    for _ in range(turns if rarity else 0):
+        before, close = close, {lang: np.zeros(STARTS) for lang in centres}
+        for r in sum_topics(words, rarity, centres).collect():
+            lang, start, centre = r["lang"], r["start"], r["centre"]
+            n, closeness, *sums = np.array(r["sums"]) * STEP
+            held[lang][start][centre] = n
+            close[lang][start] += closeness
+            if n:
+                centres[lang][start][centre] = sums / np.linalg.norm(sums)
+        if all((close[lang] <= before[lang] * (1 + gain)).all() for lang in close):
+            break
+    best = {lang: int(close[lang].argmax()) for lang in centres}
+    return {lang: (rarity[lang], centres[lang][k][np.argsort(-held[lang][k], kind="stable")]) for lang, k in best.items()}
 
 
 def describe(docs: DataFrame, run: RunFolder) -> DataFrame:
@@ -103,25 +164,30 @@ def describe(docs: DataFrame, run: RunFolder) -> DataFrame:
     Where ``docs`` has no ``topic``, the documents of each language are parted
     by content: into clusters of similar vocabulary, as large as they come.
     """
-    named = [F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c) for c in DIMENSIONS if c in docs.columns]
-    docs = docs.select("doc_id", "text", *named)
-    topics = {} if "topic" in docs.columns else learn_topics(docs)
 
-    @F.pandas_udf("n long, topic string")
-    def look(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("n_tokens long, places binary, counts binary")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(word_frequencies, texts), columns=["n_tokens", "places", "counts"])
+
+    named = [F.coalesce(F.col(c).cast("string"), F.lit(NONE)).alias(c) for c in DIMENSIONS if c in docs.columns]
+    counted = docs.select("doc_id", *named, F.xxhash64("doc_id", "text").alias("draw"), count("text").alias("w"))
+    words = run.save(counted.select("*", "w.*").drop("w"), "words")
+    if "topic" in docs.columns:
+        return words.select("doc_id", *DIMENSIONS, "n_tokens")
+    topics = learn_topics(words.where("n_tokens > 0").select("lang", "places", "counts", "draw"))
+
+    @F.pandas_udf("string")
+    def nearest(languages: pd.Series, places: pd.Series, counts: pd.Series) -> pd.Series:
         found = []
-        for text, lang in zip(texts, languages):
-            n, frequencies = word_frequencies(text)
-            nearest = 0
-            if n and lang in topics:
+        for lang, *packed in zip(languages, places, counts):
+            topic, (at, n) = 0, unpack(*packed)
+            if len(at):
                 rarity, centres = topics[lang]
-                nearest = int((centres @ (np.sqrt(frequencies) * rarity)).argmax())
-            found.append((n, f"{lang} {nearest}"))
-        return pd.DataFrame(found, columns=["n", "topic"])
+                topic = int((centres[:, at] @ (np.sqrt(n) * rarity[at])).argmax())
+            found.append(f"{lang} {topic}")
+        return pd.Series(found, dtype=object)
 
-    rows = run.save(docs.withColumn("p", look("text", "lang")).drop("text"), "described")
-    topic = F.col("topic" if "topic" in docs.columns else "p.topic").alias("topic")
-    return rows.select("doc_id", "source", "lang", topic, F.col("p.n").alias("n_tokens"))
+    return words.select("doc_id", "source", "lang", nearest("lang", "places", "counts").alias("topic"), "n_tokens")
 
 
 def tempered_targets(cells: DataFrame, temperature: float) -> dict[str, DataFrame]:

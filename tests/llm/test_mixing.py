@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from bookpulse.llm.mixing import DIMENSIONS, mix, rake, sample_mix, tempered_targets
+from bookpulse.llm.mixing import DIMENSIONS, WIDTH, describe, directions, learn_topics, mix, rake, sample_mix, tempered_targets
 
 
 def test_raked_weights_meet_all_targets(spark, sf01, run):
@@ -34,6 +34,24 @@ def test_topics_follow_content_and_reach_their_targets(spark, run):
     assert rate[2] > 1.3 * rate[0]
 
 
+def test_topics_are_learned_from_every_document(spark, run):
+    # made-up texts: 40 documents with words of their own among 8,000 others
+    texts = [" ".join(f"common{(i + k) % 30}" for k in range(20)) for i in range(8000)]
+    texts += [" ".join(f"rare{(i + k) % 25}" for k in range(20)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.select("*", F.lit("en").alias("lang"), F.lit("web").alias("source")).repartition(5)
+    described = describe(docs, run).toPandas()
+    words = spark.read.parquet(f"{run.path}/words")
+    rarity, centres = learn_topics(words)["en"]
+    rows = words.toPandas()
+    holders = np.bincount(np.frombuffer(b"".join(rows["places"]), np.int16), minlength=WIDTH)
+    assert rarity == pytest.approx(np.log((1 + len(texts)) / (1 + holders)) + 0.01, rel=1e-5)
+    topic = rows["doc_id"].map(described.set_index("doc_id")["topic"])
+    for k, centre in enumerate(centres):
+        mean = directions(rows[topic == f"en {k}"], rarity).mean(axis=0)
+        assert centre @ mean / np.linalg.norm(mean) > 0.999
+
+
 def test_given_targets(spark, run):
     cells = spark.createDataFrame(
         [("a", "x", 90), ("a", "y", 10), ("b", "x", 5), ("b", "y", 5)], "source string, lang string, tokens long"
