@@ -22,6 +22,8 @@ POOL_COLUMNS = [
 ]
 
 ASPECTS = ["aspect_plot", "aspect_style", "aspect_pacing"]
+#: Picked reviews that every task can hold beside its share of the pool.
+PICKS_HELD = 1_000_000
 PICK_COLUMNS = ["review_id", "display_name", "score", "text", "aspect_plot", "aspect_style", "aspect_pacing"]
 
 
@@ -34,6 +36,16 @@ def interview_pool(analyzed: DataFrame) -> DataFrame:
     )
 
 
+def with_reviews(picked: DataFrame, pool: DataFrame) -> DataFrame:
+    """The ``pool`` rows of the picked reviews, beside the columns of ``picked``.
+
+    Picks are few and texts are long, so the picks go to where the texts lie,
+    unless there are too many for every task to hold.
+    """
+    picked = picked.checkpoint()
+    return pool.join(F.broadcast(picked) if picked.count() <= PICKS_HELD else picked, "review_id")
+
+
 def pick_per_author(pool: DataFrame, keep: F.Column, author: str | None = None, k: int = 1) -> DataFrame:
     """Per author, the ``k`` kept reviews with the greatest plot, then style,
     then pacing aspect (compared in that order), then the smallest review_id.
@@ -95,7 +107,7 @@ def interview_shortlist(
     )
     name = text.display_name(F.col("profileName"), F.col("User_id")).alias("display_name")
     return (
-        picked.join(pool, "review_id")
+        with_reviews(picked, pool)
         .dropDuplicates(["author", "side", "rank"])
         .select("author", "side", "rank", "User_id", name, "review_id", "Title", "score", "text", *ASPECTS)
     )

@@ -137,3 +137,19 @@ def test_shortlist_invites_each_reader_once_per_side(spark):
         ("bo", "promoter", 1, "Vi", 3),
     ]
     assert interview.interview_shortlist(df, "bo").count() == 1
+
+
+@pytest.mark.parametrize("pick", [interview.interview_shortlist])
+def test_texts_stay_where_they_lie_when_readers_are_picked(spark, pick):
+    # made-up reviews
+    rows = [(i, ["ann"], "T", f"p{i}", f"u{i}", 1.0, f"text {i}", "negativo", i / 9, 0.0, 0.0) for i in range(9)]
+    types = "long, array<string>, string, string, string, double, string, string, double, double, double".split(", ")
+    pool = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(interview.POOL_COLUMNS, types)))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a pool too large to send around
+    try:
+        found = pick(pool)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert "text 8" in {r["text"] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
