@@ -62,8 +62,7 @@ def pick_per_author(pool: DataFrame, keep: F.Column, author: str | None = None,
     name = text.display_name(F.col("profileName"), F.col("User_id")).alias("display_name")
     details = pool.select("review_id", name, "score", "text", *ASPECTS)
     return (
-        picked.select("author", "review_id")
-        .join(details, "review_id")
+        with_reviews(picked.select("author", "review_id"), details)
         .dropDuplicates(["author", "review_id"])
         .select("author", *PICK_COLUMNS)
     )

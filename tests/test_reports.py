@@ -139,7 +139,7 @@ def test_shortlist_invites_each_reader_once_per_side(spark):
     assert interview.interview_shortlist(df, "bo").count() == 1
 
 
-@pytest.mark.parametrize("pick", [interview.interview_shortlist])
+@pytest.mark.parametrize("pick", [interview.interview_shortlist, interview.detractors])
 def test_texts_stay_where_they_lie_when_readers_are_picked(spark, pick):
     # made-up reviews
     rows = [(i, ["ann"], "T", f"p{i}", f"u{i}", 1.0, f"text {i}", "negativo", i / 9, 0.0, 0.0) for i in range(9)]
