@@ -1,6 +1,8 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from bookpulse.llm import mixing
 from bookpulse.llm.common import read
 
 
@@ -38,3 +40,12 @@ def test_all_stages(spark, sf001):
             assert offset == ends[-1]
             ends.append(offset + length)
         assert ends[-1] <= 2048
+
+
+def test_mixing_learns_topics_from_all_documents(spark, monkeypatch):
+    learned, learn = [], mixing.learn_topics
+    monkeypatch.setattr(mixing, "learn_topics", lambda docs: learned.append(learn(docs)) or learned[-1])
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('word', id % 7, ' text') AS text", "'en' AS lang", "'web' AS source")
+    assert 0 < corpus_pipeline.mix_sources(spark, docs, "").count() < 5000
+    # words that no document holds are as rare as the number of documents allows
+    assert abs(learned[0]["en"][0].max() - np.log(5001) - 0.01) < 1e-4
