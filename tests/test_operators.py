@@ -213,6 +213,21 @@ def test_vectors_travel_to_few_blocks(spark):
     assert met[["review_id", "neighbour_id"]].sum().sum() <= 10 * 20_000
 
 
+def test_vectors_are_not_copied_for_every_block_they_meet(spark):
+    table, m = random_unit_table(spark, 900, dim=6)
+    twice = table.union(table)
+    found = neighbours.similar_reviews(twice, k=5, block_rows=100)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    by_query = {}
+    for r in sorted(found.collect(), key=lambda r: (r.review_id, r.rank)):
+        by_query.setdefault(r.review_id, []).append(r.neighbour_id)
+    nearest = brute_force(m, 5)
+    assert by_query.keys() == nearest.keys()
+    # rows that are copies may take two places in a block
+    assert all(near[0] == nearest[i][0] for i, near in by_query.items())
+
+
 @pytest.mark.parametrize("n", [600, 6000])
 def test_ann_recall_holds_as_the_table_grows(spark, n):
     table, m = random_unit_table(spark, n, dim=6, seed=3)
