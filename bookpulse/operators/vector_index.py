@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookpulse.functions import vectors
+from bookpulse.operators.neighbours import BLOCK_ROWS, _closeness, _meet, _probe_top_k
 from bookpulse.sources.tables import CommitLog, collect_bounded, is_complete, write_complete
 
 MAX_CELLS = 4096
-#: Vectors that one task compares with the queries of their cell.
-CHUNK_ROWS = 8192
 FOUND = "query_id string, cell int, reader string, review_id long, similarity double"
+FOUND_COLUMNS = [column.split()[0] for column in FOUND.split(", ")]
 
 
 def nearest_cells(rows: pd.Series, centres: np.ndarray, take: int) -> np.ndarray:
@@ -34,28 +34,36 @@ def nearest_cells(rows: pd.Series, centres: np.ndarray, take: int) -> np.ndarray
     return np.concatenate(found) if found else np.empty((0, take), int)
 
 
-def best_readers(k: int):
-    """Per query, the ``k`` readers with the most similar reviews among the rows of one chunk."""
+def best_readers(centres: np.ndarray, k: int):
+    """Per query, the ``k`` readers with the most similar reviews among the rows of one block.
+
+    A query (``review_id``, ``v``) is compared with the cells that its ``reach`` takes in.
+    """
+    probe = _probe_top_k(centres.astype(np.float32), k)
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(rows):
-            rows = rows.sort_values("review_id", ignore_index=True)  # equal similarities go by review_id
-            reader, _ = pd.factorize(rows["reader"])
-            data = np.vstack(rows["v"].to_numpy()).astype(np.float64)
-            for query_id, q in zip(queries["query_id"], queries["q"]):
-                similarity = data @ q
-                order = np.argsort(-similarity, kind="stable")
-                _, first = np.unique(reader[order], return_index=True)
-                best = order[np.sort(first)[:k]]
-                top = rows.loc[best, ["cell", "reader", "review_id"]]
-                found.append(top.assign(query_id=query_id, similarity=similarity[best]))
-        names = [c.split()[0] for c in FOUND.split(", ")]
-        return pd.concat(found)[names] if found else pd.DataFrame(columns=names)
+        rows = rows.sort_values("review_id", ignore_index=True)  # equal similarities go by review_id
+        reader, _ = pd.factorize(rows["reader"], use_na_sentinel=False)
+        asked = queries.assign(review_id=-1 - np.arange(len(queries)))
+        found = probe(asked, rows.assign(review_id=rows.index), reader)
+        top = rows.loc[found["neighbour_id"], ["cell", "reader", "review_id"]]
+        query_id = queries["review_id"].to_numpy()[-1 - found["review_id"].to_numpy()]
+        return top.assign(query_id=query_id, similarity=found["similarity"].to_numpy())[FOUND_COLUMNS]
 
     return search
 
 
+def best_of_blocks(k: int):
+    """Picks each query's ``k`` best readers among what several blocks gave."""
+    order = {"query_id": True, "similarity": False, "review_id": True}
+
+    def pick(found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values(list(order), ascending=list(order.values()))
+        return found.drop_duplicates(["query_id", "reader"]).groupby("query_id").head(k)
+
+    return pick
+
+
 class VectorIndex:
     """The index in ``folder``: centres, batches of vectors by cell, and how many cells to search.
 
@@ -191,18 +199,24 @@ class VectorIndex:
         return once.withColumn("rank", rank).where(F.col("rank") <= k)
 
     def _candidates(self, asked: DataFrame, data: DataFrame, centres: np.ndarray, probes: int, k: int) -> DataFrame:
+        centres32 = centres.astype(np.float32)
+
+        def reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 1000):
+                    part = batch.iloc[at : at + 1000]
+                    close = _closeness(np.vstack(part["v"].to_numpy()), centres32)
+                    yield part.assign(reach=np.partition(close, -probes, axis=1)[:, -probes])
+
         def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                near = nearest_cells(batch["q"], centres, probes)
-                rows = batch.loc[batch.index.repeat(near.shape[1])]
-                yield rows.assign(cell=near.ravel())
-
-        wanted = asked.mapInPandas(choose, "query_id string, q array<double>, cell int")
-        cells = [r["cell"] for r in collect_bounded(wanted.select("cell").distinct(), MAX_CELLS, "cells to read")]
-        data = data.where(F.col("cell").isin(cells))
-        sizes = {r["cell"]: r["count"] for r in collect_bounded(data.groupBy("cell").count(), MAX_CELLS, "cell sizes")}
-        chunks = F.get(F.lit([max(1, math.ceil(sizes.get(c, 0) / CHUNK_ROWS)) for c in range(len(centres))]), F.col("cell"))
-        asked_side = wanted.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        data_side = data.withColumn("chunk", F.pmod(F.xxhash64("review_id"), chunks).cast("int"))
-        key = ["cell", "chunk"]
-        return asked_side.groupBy(*key).cogroup(data_side.groupBy(*key)).applyInPandas(best_readers(k), FOUND)
+                yield pd.DataFrame({"cell": np.unique(nearest_cells(batch["v"], centres, probes))})
+
+        probes = min(probes, len(centres))
+        asked = asked.select(F.col("query_id").alias("review_id"), F.col("q").alias("v"))
+        if probes < len(centres):
+            wanted = asked.select("v").mapInPandas(choose, "cell int").distinct()
+            cells = [r["cell"] for r in collect_bounded(wanted, MAX_CELLS, "cells to read")]
+            data = data.where(F.col("cell").isin(cells))
+        asked = asked.mapInPandas(reach, "review_id string, v array<double>, reach float")
+        return _meet(asked, data, best_readers(centres, k), BLOCK_ROWS, best_of_blocks(k), FOUND)

@@ -81,3 +81,14 @@ def test_few_rows(spark, tmp_path):
     none.build(spark.createDataFrame([], ROWS))
     none.tune(asked, 10)
     assert none.search(asked).count() == 0
+
+
+def test_a_query_travels_once_however_many_cells_it_reads(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = made_up(rng, 0, 1200)
+    queries = [(f"q{i}", rng.normal(size=8).tolist()) for i in range(20)]
+    index = VectorIndex(spark, str(tmp_path / "once"))
+    index.build(spark.createDataFrame(rows, ROWS), cell_rows=200)
+    found = index.search(spark.createDataFrame(queries, "query_id string, q array<double>"), probes=6)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert recall(found.collect(), rows, queries) == 1
