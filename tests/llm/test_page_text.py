@@ -55,6 +55,23 @@ def test_short_pages_and_runs_of_copies_lose_a_long_template(spark, run):
     assert [r["text"] for r in main_text(pages, run).orderBy("page_id").collect()] == own
 
 
+def test_marked_teasers_of_the_site_go_and_articles_stay_whole(spark, run):
+    teaser = "<article><h3>Win a trip</h3><p>Take part today</p></article>"
+    story = "<article><h1>Story {0}</h1><p>References</p><p>What happened on day {0} in the old town</p></article>"
+    column = "<div>Column {0}, which its author put outside of any mark, at some length</div>"
+    shared = "<article><p>One report, printed by this site under several of its addresses</p></article><p>Seen {0} times</p>"
+    hosts = {"stories": story + teaser, "columns": teaser + column, "reports": shared, "plain": story}
+    rows = [(f"http://{host}.example.com/{i}", html.format(i)) for host, html in hosts.items() for i in range(5)]
+    pages = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "page_id long, url string, html string")
+    for together in (500, 2):
+        found = {r["url"]: r["text"] for r in main_text(pages, run, together).collect()}
+        for i in range(5):
+            whole = f"Story {i}\n\nReferences\n\nWhat happened on day {i} in the old town"
+            assert found[f"http://stories.example.com/{i}"] == found[f"http://plain.example.com/{i}"] == whole
+            assert found[f"http://columns.example.com/{i}"] == re.sub("<.*?>", "", column).format(i)
+            assert found[f"http://reports.example.com/{i}"] == re.findall("<p>(.*?)</p>", shared)[0]
+
+
 def test_articles_of_the_sample_pages(spark, sf01, run):
     pages = spark.read.parquet(f"{sf01}/pages.parquet")
     html = {r["page_id"]: r["html"] for r in pages.collect()}
