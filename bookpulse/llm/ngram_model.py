op6_lm_scoring: look up each different word and pair once

Symptom: Scoring texts with the trigram model took 1099 CPU seconds per GB (0.51 GB of documents), nearly all in Python; 1090 on 0.10 GB.
Evidence: Profiles showed every word occurrence hashed on its own, word pairs searched twice (as a context and as a pair), facts about words gathered once per pair, and a slow strided copy when counts are packed.
Fix: Texts are split with Arrow and each different word of a portion is hashed once; a pair's entry serves both uses; facts are read once per different word; the place of followers is stored for one in 4 pairs instead of 16, in 32 bits.
Effect: at 0.6 GB of input CPU 1129 -> 792 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 39 -> 24 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 15050 -> 10114 s, shuffle 11.29 -> 11.29 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 221 -> 153 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 460 -> 326 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,10 +17,12 @@ import json
 import os
 import uuid
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -28,20 +30,21 @@ from pyspark.sql import functions as F
 
 from bookpulse.llm.common import RunFolder
 
-_hash = partial(xxhash.xxh64_intdigest, seed=0)
 #: No word holds white space, so this never meets one.
-END = np.array([_hash(b"\n")], np.uint64)
+END = np.array([xxhash.xxh64_intdigest(b"\n")], np.uint64)
 #: Characters of training text for each shard of the model.
 SHARD_CHARACTERS = 16_000_000
 #: Characters that a task counts or scores at a time.
 COUNTED_CHARACTERS = 16_000_000
 SCORED_CHARACTERS = 4_000_000
+#: Characters of text that are split into words at a time.
+SPLIT_CHARACTERS = 250_000
 #: Word pairs from which facts about words are gathered at a time.
 PAIRS_TOGETHER = 500_000
 #: Shards' files that a worker keeps mapped at a time; each holds a file descriptor.
 MAPPED_FILES = 256
 #: The place of a pair's first follower is stored for one in so many pairs.
-STRIDE = 16
+STRIDE = 4
 #: Pairs with more followers have the sums over these stored.
 MANY_FOLLOWERS = 64
 
@@ -49,14 +52,14 @@ MANY_FOLLOWERS = 64
 def word_keys(text: str | None) -> np.ndarray:
     """Hashes of the text's words, A-Z lower-cased, and of one end token."""
     words = (text or "").encode().lower().split()
-    return np.append(np.fromiter(map(_hash, words), np.uint64, len(words)), END)
+    return np.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), END)
 
 
 def pack_columns(*columns: np.ndarray) -> bytes:
     """Integer columns of one length, the first ascending, as compressed bytes."""
     table = np.stack([np.asarray(c).astype(np.uint64) for c in columns])
     table[0, 1:] = np.diff(table[0])
-    return zstandard.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
 def unpack_columns(data: bytes, columns: int) -> np.ndarray:
@@ -148,6 +151,14 @@ def runs_of(shards: np.ndarray):
     yield from zip(found.tolist(), starts.tolist(), [*starts[1:].tolist(), len(shards)])
 
 
+def before_each(values: np.ndarray, ends: np.ndarray, start) -> np.ndarray:
+    """The value before each one, and ``start`` before the first of each text; ``ends`` are the texts' last places."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[np.append(0, ends[:-1] + 1)] = start
+    return before
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each of ``wanted`` (ascending) is in ``keys`` (ascending), and whether it is there."""
     if not len(keys):
@@ -254,33 +265,38 @@ class TrigramModel:
         Two start tokens stand before every text.
         """
         start = np.uint64(self.words + 1)
-        before = np.empty_like(ids)
-        before[1:] = ids[:-1]
-        firsts = np.append(0, ends[:-1] + 1)
-        before[firsts] = start
-        second = np.empty_like(ids)
-        second[1:] = before[:-1]
-        second[firsts] = start
-        return self.pair_codes(second, before)
-
-    def log_probabilities(self, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after the two before it."""
-        contexts, place = np.unique(self.contexts(ids, ends), return_inverse=True)
-        triples, back = np.unique(place.astype(np.uint64) << np.uint64(32) | ids, return_inverse=True)
-        place, word = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(0xFFFFFFFF)
-        followed, counts = np.zeros((len(contexts), 4)), np.zeros(len(triples))
-        for shard, a, b in runs_of(self.shard_of_pair(contexts)):
-            at, known = self.find_pairs(shard, contexts[a:b])
+        before = before_each(ids, ends, start)
+        return self.pair_codes(before_each(before, ends, start), before)
+
+    def log_probabilities(self, words: np.ndarray, place: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability after the two before it.
+
+        ``words`` are the ids of the different words, and ``place`` says which of them stands where.
+        """
+        ids = words[place]
+        contexts = self.contexts(ids, ends)
+        # A word and the one before it are the next word's context; only at a text's end there is none.
+        last = self.pair_codes(contexts[ends] % self.base, ids[ends])
+        pairs, found = np.unique(np.append(contexts, last), return_inverse=True)
+        context, pair = found[: len(ids)], np.append(found[1 : len(ids)], 0)
+        pair[ends] = found[len(ids) :]
+        triples, back = np.unique(context.astype(np.uint64) << np.uint64(32) | ids, return_inverse=True)
+        context, word = (triples >> np.uint64(32)).astype(np.int64), triples & np.uint64(0xFFFFFFFF)
+        followed, preceded, counts = np.zeros((len(pairs), 4)), np.zeros(len(pairs)), np.zeros(len(triples))
+        for shard, a, b in runs_of(self.shard_of_pair(pairs)):
+            at, known = self.find_pairs(shard, pairs[a:b])
+            preceded[a:b][known] = read_counts(mapped(self.folder, f"preceded-{shard}"), "counts", at[known])
             first, number = np.zeros((2, b - a), np.int64)
             first[known], number[known] = self.followers(shard, at[known])
             followed[a:b][known] = self.follower_sums(shard, at[known], first[known], number[known])
-            i, j = np.searchsorted(place, [a, b])
-            first, number = first[place[i:j] - a], number[place[i:j] - a]
-            pairs = mapped(self.folder, f"pairs-{shard}")
-            at, known = find_within(pairs["third"], first, first + number, word[i:j])
-            counts[i:j][known] = read_counts(pairs, "counts", at[known])
-        low = self.pair_probabilities(contexts[place] % self.base, word)
-        return np.log10(interpolated(counts, followed[place], self.triple_discounts, low))[back]
+            i, j = np.searchsorted(context, [a, b])
+            first, number = first[context[i:j] - a], number[context[i:j] - a]
+            stored = mapped(self.folder, f"pairs-{shard}")
+            at, known = find_within(stored["third"], first, first + number, word[i:j])
+            counts[i:j][known] = read_counts(stored, "counts", at[known])
+        low = np.empty(len(triples))
+        low[back] = self.pair_probabilities(words, place, ends, pair, preceded)[pair]
+        return np.log10(interpolated(counts, followed[context], self.triple_discounts, low))[back]
 
     def followers(self, shard: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the followers of pairs start in their shard, and how many there are."""
@@ -302,21 +318,23 @@ class TrigramModel:
         sums[many] = pairs["sums"].reshape(-1, 4)[np.searchsorted(pairs["summed"], at[many])]
         return sums
 
-    def pair_probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Each word's probability after one word, from how many different words precede the pair."""
-        wanted, place = np.unique(self.pair_codes(before, word), return_inverse=True)
-        first = np.empty_like(wanted)
-        first[place] = before
-        word = wanted % self.base
-        facts = self.word_facts(first)
-        counts = np.where(word == self.end, facts[:, 5], 0)
-        for shard, a, b in runs_of(self.shard_of_pair(wanted)):
-            at, known = self.find_pairs(shard, wanted[a:b])
-            counts[a:b][known] = read_counts(mapped(self.folder, f"preceded-{shard}"), "counts", at[known])
-        different = self.word_facts(word)[:, 4]
+    def pair_probabilities(
+        self, words: np.ndarray, place: np.ndarray, ends: np.ndarray, pair: np.ndarray, preceded: np.ndarray
+    ) -> np.ndarray:
+        """For each pair, its second word's probability after the first, from how many different words precede the pair.
+
+        ``pair`` says which pair each word ends, and ``preceded`` what is stored of the pairs.
+        """
+        start, words = len(words), np.append(words, np.uint64(self.words + 1))
+        facts = self.word_facts(words)
+        different = facts[:, 4]
         low = np.maximum(different - self.word_discounts[np.minimum(different, 3).astype(int)], 0)
         low = (low / max(self.pair_types, 1)) + self.spread / (self.words + 1)
-        return interpolated(counts, facts[:, :4], self.pair_discounts, low)[place]
+        # two starts are a pair that ends with no word
+        first, second = np.full((2, len(preceded)), start)
+        first[pair], second[pair] = before_each(place, ends, start), place
+        counts = np.where(words[second] == self.end, facts[first, 5], preceded)
+        return interpolated(counts, facts[first, :4], self.pair_discounts, low[second])
 
     def word_facts(self, ids: np.ndarray) -> np.ndarray:
         """What is known of words, in six columns.
@@ -344,10 +362,32 @@ def _portions(texts: pd.Series, characters: int):
         yield portion
 
 
-def _texts_together(texts: pd.Series):
-    """Word keys of many texts in one array, and where each text ends."""
-    keys = [word_keys(t) for t in texts]
-    return np.concatenate(keys), np.cumsum([len(k) for k in keys]) - 1
+def _different_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the different words of many texts, which of them stands where, and how many each text has.
+
+    Each different word is hashed once.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts.fillna(""), pa.large_string())))
+    words, text = lists.flatten(), pc.list_parent_indices(lists)
+    # white space at either end of a text leaves an empty word there
+    real = pc.not_equal(words, "")
+    words, text = words.filter(real).dictionary_encode(), text.filter(real).to_numpy()
+    keys = word_keys(" ".join(words.dictionary.to_numpy(zero_copy_only=False)))
+    lengths = np.bincount(text, minlength=len(texts)) + 1
+    place = np.full(lengths.sum(), len(keys) - 1, np.int32)
+    place[np.arange(len(text)) + text] = words.indices
+    return keys, place, lengths
+
+
+def _texts_together(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words of many texts, which of them stands where, and where each text ends.
+
+    Texts are split some at a time, and a key comes again for each time that its word is met.
+    """
+    keys, places, lengths = zip(*(_different_words(t) for t in _portions(texts, SPLIT_CHARACTERS)))
+    starts = np.cumsum([0, *map(len, keys[:-1])])
+    place = np.concatenate([p + np.int32(start) for p, start in zip(places, starts)])
+    return np.concatenate(keys), place, np.cumsum(np.concatenate(lengths)) - 1
 
 
 def _dealt(shards: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
@@ -378,7 +418,8 @@ def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
     def count_words(batches):
         for batch in batches:
             for texts in _portions(batch["text"], COUNTED_CHARACTERS):
-                keys, counts = np.unique(_texts_together(texts)[0], return_counts=True)
+                keys, place, _ = _texts_together(texts)
+                keys, (counts,) = summed([np.stack([keys, np.bincount(place, minlength=len(keys)).astype(np.uint64)])])
                 yield _dealt(model.shard_of_key(keys), keys, counts)
 
     def store_words(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
@@ -408,8 +449,8 @@ def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
     def count_triples(batches):
         for batch in batches:
             for texts in _portions(batch["text"], COUNTED_CHARACTERS):
-                keys, ends = _texts_together(texts)
-                ids = model.word_ids(keys)[0]
+                keys, place, ends = _texts_together(texts)
+                ids = model.word_ids(keys)[0][place]
                 contexts, place = np.unique(model.contexts(ids, ends), return_inverse=True)
                 triples, counts = np.unique(place.astype(np.uint64) << np.uint64(32) | ids, return_counts=True)
                 before = contexts[(triples >> np.uint64(32)).astype(np.int64)]
@@ -427,7 +468,7 @@ def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
         arrays = {
             "buckets": np.searchsorted(contexts, buckets * model.base).astype(np.uint32),
             "second": (contexts % model.base).astype(np.uint32),
-            "first followers": (np.cumsum(number) - number)[::STRIDE].astype(np.uint64),
+            "first followers": (np.cumsum(number) - number)[::STRIDE].astype(np.uint32),
             "summed": many,
             "sums": sums_by_count(place, counts, len(contexts))[many].ravel(),
             "third": word.astype(np.uint32),
@@ -457,11 +498,11 @@ def train(texts: DataFrame, run: RunFolder) -> TrigramModel:
         second = codes % model.base
         shift = model.pair_codes(np.zeros_like(second), second) // model.base
         first = (codes // model.base + model.base - shift) % model.base
-        one, none = np.ones_like(codes), np.zeros_like(codes)
-        ends = np.where(second == model.end, counts, 0)
-        before = np.stack([first, counts, counts == 1, counts == 2, counts > 2, none, ends]).astype(np.uint64)
-        words, facts = summed([before, np.stack([second, none, none, none, none, one, none])])
-        return _dealt(model.shard_of_id(words), words, *facts)
+        words, place = np.unique(np.append(first, second), return_inverse=True)
+        first, after = place[: len(codes)], place[len(codes) :]
+        different = np.bincount(after, minlength=len(words))
+        ends = np.bincount(first, np.where(second == model.end, counts, 0), len(words))
+        return _dealt(model.shard_of_id(words), words, *sums_by_count(first, counts, len(words)).T, different, ends)
 
     def store_facts(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         words, facts = summed([unpack_columns(d, 7) for d in parts["data"]])
@@ -505,18 +546,18 @@ def score_texts(docs: DataFrame, model: TrigramModel) -> DataFrame:
         return pd.concat([score_portion(t) for t in _portions(texts, SCORED_CHARACTERS)], ignore_index=True)
 
     def score_portion(texts: pd.Series) -> pd.DataFrame:
-        keys, ends = _texts_together(texts)
+        keys, place, ends = _texts_together(texts)
         starts = np.append(0, ends[:-1] + 1)
         if model.tokens:
-            ids, counts = model.word_ids(keys)
-            scores = model.log_probabilities(ids, ends)
+            words, counts = model.word_ids(keys)
+            scores = model.log_probabilities(words, place, ends)
         else:
-            counts, scores = np.zeros(len(keys), np.int64), np.zeros(len(keys))
-        base = np.log10((counts + 1) / (model.tokens + model.words + 1))
+            counts, scores = np.zeros(len(keys), np.int64), np.zeros(len(place))
+        base = np.log10((counts + 1) / (model.tokens + model.words + 1))[place]
         return pd.DataFrame(
             {
                 "n_tokens": ends - starts + 1,
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
+                "n_known": np.add.reduceat((counts > 0).astype(np.int64)[place], starts),
                 "base_score": np.add.reduceat(base, starts),
                 "score": np.add.reduceat(scores, starts),
             }

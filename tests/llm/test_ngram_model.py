@@ -3,10 +3,20 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from bookpulse.llm.common import fold
-from bookpulse.llm.ngram_model import END, discounts, pack_columns, score_texts, train, unpack_columns, word_keys
+from bookpulse.llm.ngram_model import (
+    END,
+    _texts_together,
+    discounts,
+    pack_columns,
+    score_texts,
+    train,
+    unpack_columns,
+    word_keys,
+)
 
 TEXTS = ["a b a b c", "a b d", "B a c c", "", "d d d a b", "c a b a", "e f g", "e g"]
 
@@ -92,6 +102,15 @@ def test_odd_rows(spark, odd_docs, run):
     assert {(r["lm"]["n_known"], r["lm"]["score"]) for r in untrained} == {(0, 0.0)}
 
 
+def test_each_different_word_is_hashed_once():
+    texts = [" a B\tb\n", None, "", "  ", "\x0ba\x0cÉ é\r\r\na", "a\x1cb a\x85b a\x00 a\u00a0b", "A b c" * 50, None]
+    keys, place, ends = _texts_together(pd.Series(texts))
+    alone = [word_keys(t) for t in texts]
+    assert keys[place].tolist() == np.concatenate(alone).tolist()
+    assert ends.tolist() == (np.cumsum([len(k) for k in alone]) - 1).tolist()
+    assert len(keys) == len(set(keys.tolist()))
+
+
 def test_packed_columns_return():
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 63, 500, dtype=np.uint64))
     table = unpack_columns(pack_columns(keys, np.arange(500)), 2)
