op7_nearest_neighbours: sort ids along the curves, not vectors

Symptom: On 10,256 vectors the search took 3834 CPU seconds per GB of input (1873 in the JVM, 1467 in Python, 60 in garbage collection) and shuffled 348 MB.
Evidence: Stage times showed the 40 copies of every vector, one for each curve, shuffled three times, sorted, written to Parquet and read again, though the order on a curve needs only ids.
Fix: Each curve stores curve, key and id; the vectors are joined once their blocks are known, so their copies are shuffled once, for the search itself.
Effect: at 0.6 GB of input CPU 379 -> 358 s, shuffle 2.55 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 0.22 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 2933 -> 1697 s, shuffle 25.91 -> 10.19 GB, spill 0.00 -> 0.00 GB, read 16.22 -> 2.14 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 179 -> 271 MB; with hot keys, at 0.6 GB of input CPU 456 -> 236 s, shuffle 2.10 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.18 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -149,8 +149,6 @@ def nearest_neighbours(
     shifts = random.uniform(size=(curves, axes.shape[2]))
     values, ranks = projected_ranks(points, axes), np.linspace(0, 1, RANK_STEPS + 1)
 
-    columns = ["curve", "key", "vec_id", "embedding", "asked"]
-
     def place(batches):
         for batch in batches:
             points = np.stack(batch["embedding"]).astype(np.float64)
@@ -160,12 +158,11 @@ def nearest_neighbours(
                 unit = np.stack([np.interp(line, known, ranks) for line, known in lines], axis=1)
                 # from 0..1, shifted within a cube of twice the size
                 cells = ((unit + shifts[curve]) / 2 * ((1 << DEPTH) - 1)).astype(np.int64)
-                yield batch.assign(curve=curve, key=hilbert_index(cells, DEPTH))[columns]
+                yield pd.DataFrame({"curve": curve, "key": hilbert_index(cells, DEPTH), "vec_id": batch["vec_id"]})
 
-    # the copies keep the type of the vectors: single precision takes half the room
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    on_curves = vectors.mapInPandas(place, f"curve int, key long, vec_id long, embedding {kind}, asked boolean")
-    ranked = save_ranked(on_curves, ["curve"], ["key", "vec_id"], run, "curves")
+    on_curves = points.select("vec_id", "embedding").mapInPandas(place, "curve int, key long, vec_id long")
+    # only ids are sorted and stored for every curve; the vectors follow once their blocks are known
+    ranked = save_ranked(on_curves, ["curve"], ["key", "vec_id"], run, "curves").join(vectors, "vec_id")
     block = F.floor(F.col("rank") / block_rows)
     first, last = (F.floor(F.greatest(F.lit(0), F.col("rank") + d) / block_rows) for d in (-window, window))
     same = [F.col(c).alias(c) for c in ("curve", "vec_id", "embedding")]

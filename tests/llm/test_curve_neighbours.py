@@ -71,3 +71,13 @@ def test_odd_vectors(spark, run):
     assert found == exact(rows, every=10)
     assert nearest_neighbours(table.limit(0), run).count() == 0
     assert nearest_neighbours(table.where("vec_id < 3"), run, query_every=1).count() == 6
+
+
+def test_curves_are_stored_without_vectors(spark, run):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(50)]
+    table = spark.createDataFrame([*rows, *rows[:5]], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(table, run, query_every=10).count() == 50
+    stored = spark.read.parquet(f"{run.path}/curves")
+    assert stored.count() == 40 * 50
+    assert "embedding" not in stored.columns
