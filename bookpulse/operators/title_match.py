@@ -89,7 +89,9 @@ def recover_by_similar_title(current: DataFrame, lookup: DataFrame, least: float
     known = lookup.select(F.col("Title").alias("catalog_title"), "authors_gabarito")
     titles = current.where("Title IS NOT NULL").groupBy("Title").agg(F.count("*").alias("reviews"))
     lacking = titles.join(known, titles["Title"] == known["catalog_title"], "left_anti")
-    lacking, known = lacking.withColumn("l", text.spelled(F.col("Title"))), known.withColumn("r", text.spelled(F.col("catalog_title")))
+    # Both are read again to name the pairs; without checkpoints all reviews would be shuffled a second time.
+    lacking = lacking.withColumn("l", text.spelled(F.col("Title"))).checkpoint()
+    known = known.withColumn("r", text.spelled(F.col("catalog_title"))).checkpoint()
     pairs = similar_texts(lacking, known, least)
     return lacking.join(pairs, "l").join(known, "r").select(
         "Title", "catalog_title", "reviews", "authors_gabarito", "similarity"

@@ -65,6 +65,11 @@ def test_similar_titles_equal_all_pairs(spark, sf001):
     assert set(found) == all_pairs(reviews, lookup, 0.5)
 
 
+def test_reviews_are_read_once_to_match_titles(spark, sf001):
+    # all that is left to do when the result is read starts from the titles, not from the tables
+    assert jobs.recover_authors_by_similar_title(spark, sf001).inputFiles() == []
+
+
 def test_author_names(spark):
     rows = [("A", "['J. R. Tor', 'Ana Vel']"), ("B", "['j. r. tor']"), ("C", "['J. R. Tor']"), ("A", "['J. R. Tor']"), ("D", None)]
     catalog = spark.createDataFrame(rows, "Title string, authors string")
